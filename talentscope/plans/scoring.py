@@ -65,3 +65,104 @@ def rescore_by_current_repo_name(spark: SparkSession, base_dir: str) -> DataFram
     """AI events scored under each repository's current name."""
     raw = S.filter_month_range(archive(spark, base_dir))
     return C.rescore_by_current_name(raw, table(spark, base_dir, "repos"))
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names).  It states the
+# same rules independently of the Spark plan, with plain keyword alternations, and is used
+# by the tests to check the jobs above.
+# ---------------------------------------------------------------------------------------
+
+def _alternation(words) -> str:
+    return "|".join(w.replace(".", "\\.") for w in words)
+
+
+def _weight_case(column: str) -> str:
+    from talentscope.config import DEFAULT_CONFIG as cfg
+
+    whens = " ".join(f"WHEN '{t}' THEN {w}" for t, w in cfg.weights)
+    return f"CASE {column} {whens} ELSE {cfg.default_weight} END"
+
+
+def _tier_case(key: str) -> str:
+    from talentscope.config import DEFAULT_CONFIG as cfg
+
+    whens = " ".join(f"WHEN regexp_matches({key}, '{_alternation(t.keywords)}') THEN '{t.name}'"
+                     for t in cfg.tiers)
+    return f"CASE {whens} ELSE '{cfg.base_tier}' END"
+
+
+def _multiplier_case(tier: str) -> str:
+    from talentscope.config import DEFAULT_CONFIG as cfg
+
+    whens = " ".join(f"WHEN '{t.name}' THEN {t.multiplier}" for t in cfg.tiers)
+    return f"CAST(CASE {tier} {whens} ELSE {cfg.base_multiplier} END AS DOUBLE)"
+
+
+def _keyword_filter(key: str) -> str:
+    from talentscope.config import DEFAULT_CONFIG as cfg
+
+    return f"regexp_matches({key}, '{_alternation(cfg.all_keywords())}')"
+
+
+# UTC yyyyMM of a TIMESTAMPTZ column, independent of the DuckDB session time zone.
+def _utc_month(col: str) -> str:
+    return f"strftime(make_timestamp(epoch_us({col})), '%Y%m')"
+
+
+# The enriched AI events as a CTE named ``ai``.
+AI_EVENTS_CTE = f"""ai AS (
+  SELECT *, {_multiplier_case('repo_tier')} AS repo_multiplier,
+         event_weight * {_multiplier_case('repo_tier')} AS event_score
+  FROM (
+    SELECT event_id, actor.login AS username, "type" AS event_type, repo.name AS repo_name,
+           created_at, shard, {_utc_month('created_at')} AS month,
+           actor.id AS actor_id, repo.id AS repo_id, lower(repo.name) AS repo_key,
+           CAST({_weight_case('"type"')} AS INTEGER) AS event_weight,
+           {_tier_case('lower(repo.name)')} AS repo_tier
+    FROM archive_events
+    WHERE shard BETWEEN '202101' AND '202603' AND {_keyword_filter('lower(repo.name)')}
+  ) t
+)"""
+
+ENRICHED_EVENTS_SQL = f"""WITH {AI_EVENTS_CTE}
+SELECT event_id, username, event_type, repo_name, created_at, shard, month, actor_id, repo_id,
+       repo_key, event_weight, repo_tier, repo_multiplier, event_score FROM ai"""
+
+SCORED_EVENTS_SQL = f"""WITH {AI_EVENTS_CTE}
+SELECT username, event_type, repo_name, created_at, event_score FROM ai
+ORDER BY created_at ASC NULLS FIRST"""
+
+
+def _keyword_values() -> str:
+    from talentscope.config import DEFAULT_CONFIG as cfg
+
+    groups, tiers = cfg.keyword_groups(), cfg.tier_keywords()
+    return ", ".join(f"('{k}', {groups[k]}, {str(k in tiers).lower()})" for k in cfg.all_keywords())
+
+
+def _keyword_list() -> str:
+    from talentscope.config import DEFAULT_CONFIG as cfg
+
+    return "[" + ", ".join(f"'{k}'" for k in cfg.all_keywords()) + "]"
+
+
+REPO_NAME_CLASSIFICATION_SQL = f"""
+SELECT repo_name, repo_key, {_keyword_filter('repo_key')} AS is_ai,
+       {_tier_case('repo_key')} AS repo_tier, {_multiplier_case(_tier_case('repo_key'))} AS repo_multiplier,
+       list_sort(list_filter({_keyword_list()}, lambda k: contains(repo_key, k))) AS matched_keywords,
+       event_count
+FROM (SELECT repo.name AS repo_name, lower(repo.name) AS repo_key, count(*) AS event_count
+      FROM archive_events WHERE repo.name IS NOT NULL GROUP BY repo.name) t"""
+
+KEYWORD_HIT_COUNTS_SQL = f"""WITH {AI_EVENTS_CTE},
+kw AS (SELECT * FROM (VALUES {_keyword_values()}) v(keyword, group_id, is_tier_keyword)),
+hits AS (SELECT kw.keyword, count(*) AS event_count, count(DISTINCT ai.repo_name) AS repo_count,
+                count(DISTINCT ai.username) AS user_count, sum(ai.event_score) AS total_score
+         FROM ai JOIN kw ON contains(ai.repo_key, kw.keyword) GROUP BY kw.keyword)
+SELECT kw.keyword, CAST(kw.group_id AS INTEGER) AS group_id, kw.is_tier_keyword,
+       CAST(coalesce(event_count, 0) AS BIGINT) AS event_count,
+       CAST(coalesce(repo_count, 0) AS BIGINT) AS repo_count,
+       CAST(coalesce(user_count, 0) AS BIGINT) AS user_count,
+       coalesce(total_score, 0.0) AS total_score
+FROM kw LEFT JOIN hits USING (keyword)"""

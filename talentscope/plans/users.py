@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from talentscope.operators import users as U
 from talentscope.plans.common import ai_events
+from talentscope.plans.scoring import AI_EVENTS_CTE
 
 
 def user_scores(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -46,3 +47,94 @@ def user_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rising_users(spark: SparkSession, base_dir: str) -> DataFrame:
     return U.rising_users(U.user_monthly_scores(ai_events(spark, base_dir)))
+
+
+# Reference SQL (DuckDB), used by the tests to check the jobs above.
+
+_USER_MONTHLY_CTE = """um AS (
+  SELECT username, month, sum(event_score) AS monthly_score, count(*) AS event_count,
+         count(DISTINCT repo_name) AS repo_count
+  FROM ai WHERE username IS NOT NULL AND created_at IS NOT NULL GROUP BY username, month)"""
+
+USER_SCORES_SQL = f"""WITH {AI_EVENTS_CTE}
+SELECT username, sum(event_score) AS total_score, count(*) AS event_count,
+       count(DISTINCT repo_name) AS repo_count, count(DISTINCT month) AS active_months,
+       min(created_at) AS first_seen, max(created_at) AS last_seen
+FROM ai WHERE username IS NOT NULL GROUP BY username"""
+
+USER_TIERS_SQL = f"""WITH {AI_EVENTS_CTE}
+SELECT username,
+       CASE WHEN count_if(repo_tier = 'ELITE') > 0 THEN 'ELITE'
+            WHEN count_if(repo_tier = 'AGENTIC') > 0 THEN 'AGENTIC'
+            WHEN count_if(repo_tier = 'BUILDER') > 0 THEN 'BUILDER'
+            WHEN count_if(repo_tier = 'VIBE') > 0 THEN 'VIBE' ELSE 'BASE' END AS user_tier,
+       count_if(repo_tier = 'ELITE') AS elite_events, count_if(repo_tier = 'AGENTIC') AS agentic_events,
+       count_if(repo_tier = 'BUILDER') AS builder_events, count_if(repo_tier = 'VIBE') AS vibe_events,
+       count_if(repo_tier = 'BASE') AS base_events
+FROM ai WHERE username IS NOT NULL GROUP BY username"""
+
+USER_MONTHLY_SCORES_SQL = f"""WITH {AI_EVENTS_CTE}, {_USER_MONTHLY_CTE}
+SELECT * FROM um"""
+
+MONTHLY_LEADERBOARD_SQL = f"""WITH {AI_EVENTS_CTE}, {_USER_MONTHLY_CTE}
+SELECT month, CAST(rank AS INTEGER) AS rank, username, monthly_score, event_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY month ORDER BY monthly_score DESC, username) AS rank
+  FROM um) t WHERE rank <= 10"""
+
+USER_SCORES_BY_ACTOR_SQL = f"""WITH {AI_EVENTS_CTE}
+SELECT actor_id,
+       max(CASE WHEN username IS NOT NULL AND created_at IS NOT NULL
+                THEN {{'t': created_at, 'u': username}} END).u AS latest_login,
+       count(DISTINCT username) AS logins_seen, sum(event_score) AS total_score,
+       count(*) AS event_count, count(DISTINCT repo_id) AS repo_count,
+       min(created_at) AS first_seen, max(created_at) AS last_seen
+FROM ai WHERE actor_id IS NOT NULL GROUP BY actor_id"""
+
+USER_REPO_CONTRIBUTIONS_SQL = f"""WITH {AI_EVENTS_CTE}
+SELECT username, repo_name, count(*) AS event_count, sum(event_score) AS total_score,
+       count(DISTINCT event_type) AS event_types, min(created_at) AS first_seen,
+       max(created_at) AS last_seen
+FROM ai WHERE username IS NOT NULL GROUP BY username, repo_name"""
+
+USER_SCORE_PERCENTILES_SQL = f"""WITH {AI_EVENTS_CTE},
+us AS (SELECT username, sum(event_score) AS total_score FROM ai
+       WHERE username IS NOT NULL GROUP BY username)
+SELECT username, total_score, CAST(rank() OVER (ORDER BY total_score DESC) AS BIGINT) AS score_rank,
+       CASE WHEN count(*) OVER () = 1 THEN 0.0
+            ELSE (rank() OVER (ORDER BY total_score DESC) - 1) / (count(*) OVER () - 1) END AS percent_rank,
+       rank() OVER (ORDER BY total_score DESC) / count(*) OVER () AS top_percent
+FROM us"""
+
+RISING_USERS_SQL = f"""WITH {AI_EVENTS_CTE}, {_USER_MONTHLY_CTE},
+j AS (SELECT a.username, a.month, a.monthly_score, coalesce(b.monthly_score, 0.0) AS prev_score
+      FROM um a LEFT JOIN um b ON a.username = b.username
+       AND strftime(CAST(strptime(a.month, '%Y%m') - INTERVAL 1 MONTH AS DATE), '%Y%m') = b.month)
+SELECT month, CAST(rank AS INTEGER) AS rank, username, monthly_score, prev_score, delta FROM (
+  SELECT *, monthly_score - prev_score AS delta,
+         row_number() OVER (PARTITION BY month ORDER BY monthly_score - prev_score DESC, username) AS rank
+  FROM j) t WHERE rank <= 20"""
+
+USER_ACTIVE_STREAKS_SQL = f"""WITH {AI_EVENTS_CTE}, {_USER_MONTHLY_CTE},
+m AS (SELECT username, month, CAST(substr(month, 1, 4) AS INTEGER) * 12 + CAST(substr(month, 5, 2) AS INTEGER) AS idx FROM um),
+g AS (SELECT *, idx - row_number() OVER (PARTITION BY username ORDER BY idx) AS grp FROM m),
+r AS (SELECT username, grp, count(*) AS len, min(idx) AS s_idx, min(month) AS s, max(month) AS e
+      FROM g GROUP BY username, grp)
+SELECT username, sum(len) AS active_months,
+       arg_max(len, len * 100000 - s_idx) AS longest_streak,
+       arg_max(s, len * 100000 - s_idx) AS streak_start,
+       arg_max(e, len * 100000 - s_idx) AS streak_end,
+       arg_max(len, e) AS current_streak
+FROM r GROUP BY username"""
+
+USER_SESSIONS_SQL = f"""WITH {AI_EVENTS_CTE},
+e AS (SELECT username, repo_name, event_score, created_at FROM ai
+      WHERE username IS NOT NULL AND created_at IS NOT NULL),
+f AS (SELECT *, CASE WHEN epoch_us(created_at) - lag(epoch_us(created_at)) OVER w <= 1800000000
+                     THEN 0 ELSE 1 END AS new_s
+      FROM e WINDOW w AS (PARTITION BY username ORDER BY created_at)),
+s AS (SELECT *, sum(new_s) OVER (PARTITION BY username ORDER BY created_at, new_s DESC
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_index FROM f)
+SELECT username, CAST(session_index AS BIGINT) AS session_index, min(created_at) AS session_start,
+       max(created_at) AS session_end, count(*) AS event_count, sum(event_score) AS total_score,
+       count(DISTINCT repo_name) AS repo_count
+FROM s GROUP BY username, session_index"""
