@@ -138,3 +138,21 @@ SELECT username, CAST(session_index AS BIGINT) AS session_index, min(created_at)
        max(created_at) AS session_end, count(*) AS event_count, sum(event_score) AS total_score,
        count(DISTINCT repo_name) AS repo_count
 FROM s GROUP BY username, session_index"""
+
+
+def monthly_scoring_refresh(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                            shards_per_run: int = 24) -> DataFrame:
+    """Incremental monthly scoring, run delivery by delivery until no shard is pending.
+
+    Each run picks up to ``shards_per_run`` unprocessed shards in ascending order, as a
+    scheduled job would after each delivery, and upserts the user-month table.
+    """
+    from talentscope.operators import incremental as I
+    from talentscope.session import scratch_path
+    from talentscope.sources.archive import table_path
+
+    state = out_dir or scratch_path(spark, "monthly_scoring_refresh")
+    path = table_path(base_dir, "archive_events")
+    while I.refresh_monthly_scores(spark, path, state, max_shards=shards_per_run):
+        pass
+    return I.read_user_monthly(spark, state)
