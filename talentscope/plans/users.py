@@ -156,3 +156,17 @@ def monthly_scoring_refresh(spark: SparkSession, base_dir: str, out_dir: str | N
     while I.refresh_monthly_scores(spark, path, state, max_shards=shards_per_run):
         pass
     return I.read_user_monthly(spark, state)
+
+
+def contributor_rank(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users ranked by PageRank in the weighted user-repository graph of AI activity."""
+    from talentscope.operators import graph
+
+    return graph.contributor_rank(ai_events(spark, base_dir))
+
+
+def repo_communities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """AI repositories grouped into components linked by shared human contributors."""
+    from talentscope.operators import graph
+
+    return graph.repo_communities(ai_events(spark, base_dir))
