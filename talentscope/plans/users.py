@@ -170,3 +170,17 @@ def repo_communities(spark: SparkSession, base_dir: str) -> DataFrame:
     from talentscope.operators import graph
 
     return graph.repo_communities(ai_events(spark, base_dir))
+
+
+def user_similarity_topk(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each human user's ten most similar users by Jaccard of their AI repository sets."""
+    from talentscope.operators import similarity
+
+    return similarity.jaccard_top_k(similarity.human_repo_memberships(ai_events(spark, base_dir)))
+
+
+def similar_users_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """MinHash-banded neighbours for users with at least three AI repositories."""
+    from talentscope.operators import similarity
+
+    return similarity.minhash_neighbours(similarity.human_repo_memberships(ai_events(spark, base_dir)))
