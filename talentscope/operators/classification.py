@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -81,6 +81,11 @@ def _standalone_pattern(keywords) -> str:
     return f"(?<![a-z0-9])(?:{alts})(?![a-z0-9])"
 
 
+def standalone_keyword(key: Column, config: ScoringConfig = DEFAULT_CONFIG) -> Column:
+    """True when some keyword occurs in ``key`` with no letter or digit right before or after it."""
+    return key.rlike(_standalone_pattern(config.all_keywords()))
+
+
 def false_positive_candidates(events: DataFrame, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
     """Kept names whose every keyword occurrence is embedded in a longer word."""
     per_name = events.groupBy("repo_name").agg(

@@ -77,3 +77,24 @@ def filter_review_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
 def review_queue(spark: SparkSession, base_dir: str) -> DataFrame:
     return V.review_queue(R.repo_scores(ai_events(spark, base_dir)),
                           table(spark, base_dir, "repo_reviews"))
+
+
+def ai_repo_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Probability that each repository is about AI, learned from standing review verdicts.
+
+    Trained on labelled repositories whose id is not a multiple of 5; those multiples are
+    held out for evaluation.  Features never include the verdicts themselves.
+    """
+    from talentscope.operators import models
+
+    raw = archive(spark, base_dir)
+    seen = (raw.where(F.col("repo.id").isNotNull() & F.col("repo.name").isNotNull())
+            .groupBy(F.col("repo.id").alias("repo_id"))
+            .agg(F.collect_set("repo.name").alias("names")))
+    repos = table(spark, base_dir, "repos")
+    feats = models.repo_features(repos, seen)
+    verdicts = V.review_verdict_latest(table(spark, base_dir, "repo_reviews"))
+    labels = (verdicts.where(F.col("verdict").isin("ai", "not_ai"))
+              .select("repo_id", (F.col("verdict") == "ai").cast("double").alias("label")))
+    model = models.train_repo_classifier(feats, labels)
+    return models.repo_ai_probability(model, feats)

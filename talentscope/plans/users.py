@@ -184,3 +184,20 @@ def similar_users_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     from talentscope.operators import similarity
 
     return similarity.minhash_neighbours(similarity.human_repo_memberships(ai_events(spark, base_dir)))
+
+
+def user_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Engagement personas: k-means over each user's technology-group profile and volume."""
+    from talentscope.operators import categories, models
+
+    ev = ai_events(spark, base_dir)
+    scores = U.user_scores(ev)
+    profile = categories.category_user_profile(categories.repo_category_tags(ev), scores)
+    return models.user_personas(profile, scores)
+
+
+def next_month_activity_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each user's forecast AI score for the month after the data ends."""
+    from talentscope.operators import models
+
+    return models.forecast_next_month(U.user_monthly_scores(ai_events(spark, base_dir)))
