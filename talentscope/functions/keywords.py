@@ -110,9 +110,12 @@ def tier_rank(tier_name: Column, config: ScoringConfig = DEFAULT_CONFIG) -> Colu
 
 
 def tier_from_rank(rank: Column, config: ScoringConfig = DEFAULT_CONFIG) -> Column:
-    """Inverse of :func:`tier_rank`."""
-    order = config.tier_order()
-    return F.element_at(F.array(*[F.lit(n) for n in order]), (rank + 1).cast("int"))
+    """Inverse of :func:`tier_rank`; a null rank gives null."""
+    expr = None
+    for i, name in enumerate(config.tier_order()):
+        cond = rank == F.lit(i)
+        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
+    return expr
 
 
 def matched_keywords(key: Column, config: ScoringConfig = DEFAULT_CONFIG) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from talentscope.plans import scoring, users
+from talentscope.plans import scoring, trends, users
 from tests.conftest import data_dir, duck_for, duck_rows, spark_rows
 
 CASES = {
@@ -23,6 +23,25 @@ CASES = {
     "rising_users": (users.rising_users, users.RISING_USERS_SQL),
     "user_active_streaks": (users.user_active_streaks, users.USER_ACTIVE_STREAKS_SQL),
     "user_sessions": (users.user_sessions, users.USER_SESSIONS_SQL),
+    "repo_category_tags": (trends.repo_category_tags, trends.REPO_CATEGORY_TAGS_SQL),
+    "category_monthly_activity": (trends.category_monthly_activity,
+                                  trends.CATEGORY_MONTHLY_ACTIVITY_SQL),
+    "category_user_profile": (trends.category_user_profile, trends.CATEGORY_USER_PROFILE_SQL),
+    "user_primary_category": (trends.user_primary_category, trends.USER_PRIMARY_CATEGORY_SQL),
+    "category_cooccurrence": (trends.category_cooccurrence, trends.CATEGORY_COOCCURRENCE_SQL),
+    "category_growth": (trends.category_growth, trends.CATEGORY_GROWTH_SQL),
+    "tier_monthly_activity": (trends.tier_monthly_activity, trends.TIER_MONTHLY_ACTIVITY_SQL),
+    "event_type_mix_monthly": (trends.event_type_mix_monthly, trends.EVENT_TYPE_MIX_MONTHLY_SQL),
+    "user_tier_by_month": (trends.user_tier_by_month, trends.USER_TIER_BY_MONTH_SQL),
+    "monthly_tier_counts": (trends.monthly_tier_counts, trends.MONTHLY_TIER_COUNTS_SQL),
+    "tier_transitions": (trends.tier_transitions, trends.TIER_TRANSITIONS_SQL),
+    "daily_active_users": (trends.daily_active_users, trends.DAILY_ACTIVE_USERS_SQL),
+    "rolling_28d_active_users": (trends.rolling_28d_active_users,
+                                 trends.ROLLING_28D_ACTIVE_USERS_SQL),
+    "activity_heatmap": (trends.activity_heatmap, trends.ACTIVITY_HEATMAP_SQL),
+    "bot_activity_share": (trends.bot_activity_share, trends.BOT_ACTIVITY_SHARE_SQL),
+    "new_users_monthly": (trends.new_users_monthly, trends.NEW_USERS_MONTHLY_SQL),
+    "cohort_retention": (trends.cohort_retention, trends.COHORT_RETENTION_SQL),
 }
 
 
@@ -35,4 +54,6 @@ def test_matches_reference_sql(spark, name, scale):
     got = spark_rows(df)
     want = duck_rows(duck_for(folder), sql, df.columns)
     assert len(got) == len(want)
-    assert got == want
+    missing = [r for r in want if r not in set(got)][:5]
+    extra = [r for r in got if r not in set(want)][:5]
+    assert got == want, f"missing {missing} extra {extra}"
