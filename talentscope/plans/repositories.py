@@ -9,6 +9,7 @@ from talentscope.operators import repos as R
 from talentscope.operators import reviews as V
 from talentscope.operators import scoring as S
 from talentscope.plans.common import ai_events, archive, table
+from talentscope.plans.scoring import AI_EVENTS_CTE, AI_EVENTS_RAW_CTE, _tier_case
 
 
 def repo_scores(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -98,3 +99,97 @@ def ai_repo_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
               .select("repo_id", (F.col("verdict") == "ai").cast("double").alias("label")))
     model = models.train_repo_classifier(feats, labels)
     return models.repo_ai_probability(model, feats)
+
+
+# Reference SQL (DuckDB), used by the tests to check the jobs above.
+
+_TIER_RANK = ("CASE {c} WHEN 'ELITE' THEN 0 WHEN 'AGENTIC' THEN 1 WHEN 'BUILDER' THEN 2 "
+              "WHEN 'VIBE' THEN 3 ELSE 4 END")
+_TIER_NAME = ("CASE {c} WHEN 0 THEN 'ELITE' WHEN 1 THEN 'AGENTIC' WHEN 2 THEN 'BUILDER' "
+              "WHEN 3 THEN 'VIBE' WHEN 4 THEN 'BASE' END")
+
+_REPO_SCORES_BODY = f"""rs AS (
+  SELECT repo_id, coalesce(max(CASE WHEN created_at IS NOT NULL THEN {{'t': created_at, 'n': repo_name}} END).n,
+                           max(repo_name)) AS latest_name,
+         count(*) AS event_count, count(DISTINCT username) AS user_count,
+         count(DISTINCT repo_name) AS names_seen, sum(event_score) AS total_score,
+         min(created_at) AS first_seen, max(created_at) AS last_seen
+  FROM ai GROUP BY repo_id)"""
+
+REPO_SCORES_SQL = f"""WITH {AI_EVENTS_CTE}, {_REPO_SCORES_BODY}
+SELECT repo_id, latest_name, {_tier_case('lower(latest_name)')} AS repo_tier, event_count, user_count,
+       names_seen, total_score, first_seen, last_seen FROM rs"""
+
+TOP_REPOS_MONTHLY_SQL = f"""WITH {AI_EVENTS_CTE},
+m AS (SELECT month, repo_name, sum(event_score) AS total_score, count(*) AS event_count,
+             count(DISTINCT username) AS user_count
+      FROM ai WHERE created_at IS NOT NULL GROUP BY month, repo_name)
+SELECT month, CAST(rank AS INTEGER) AS rank, repo_name, total_score, event_count, user_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY month ORDER BY total_score DESC, repo_name) AS rank FROM m)
+WHERE rank <= 10"""
+
+EMERGING_REPOS_SQL = f"""WITH {AI_EVENTS_CTE},
+g AS (SELECT repo_name,
+             coalesce(sum(CASE WHEN month BETWEEN '202510' AND '202512' THEN event_score END), 0.0) AS prior_score,
+             coalesce(sum(CASE WHEN month BETWEEN '202601' AND '202603' THEN event_score END), 0.0) AS recent_score,
+             count(DISTINCT CASE WHEN month BETWEEN '202601' AND '202603' THEN username END) AS recent_users
+      FROM ai WHERE created_at IS NOT NULL GROUP BY repo_name)
+SELECT CAST(rank AS INTEGER) AS rank, repo_name, prior_score, recent_score, growth, recent_users FROM (
+  SELECT *, recent_score - prior_score AS growth,
+         row_number() OVER (ORDER BY recent_score - prior_score DESC, repo_name) AS rank
+  FROM g WHERE recent_score > 0) WHERE rank <= 50"""
+
+REPO_STAR_GROWTH_SQL = f"""WITH {AI_EVENTS_CTE},
+s AS (SELECT repo_name, month, count(*) AS stars, count(DISTINCT username) AS stargazers
+      FROM ai WHERE event_type = 'WatchEvent' AND created_at IS NOT NULL GROUP BY repo_name, month)
+SELECT *, CAST(sum(stars) OVER (PARTITION BY repo_name ORDER BY month) AS BIGINT) AS cumulative_stars FROM s"""
+
+OWNER_SCORES_SQL = f"""WITH {AI_EVENTS_CTE}
+SELECT split_part(repo_key, '/', 1) AS owner, count(DISTINCT repo_key) AS repo_count,
+       count(*) AS event_count, count(DISTINCT username) AS user_count, sum(event_score) AS total_score,
+       {_TIER_NAME.format(c='min(' + _TIER_RANK.format(c='repo_tier') + ')')} AS top_tier
+FROM ai GROUP BY 1"""
+
+ORG_TALENT_SCORES_SQL = f"""WITH {AI_EVENTS_RAW_CTE}
+SELECT org_id, max({{'h': created_at IS NOT NULL, 't': created_at, 'l': org_login}}).l AS org_login,
+       count(DISTINCT repo_id) AS repo_count, count(DISTINCT actor_id) AS user_count,
+       count(*) AS event_count, count_if(lower(username) LIKE '%[bot]') AS bot_events,
+       sum(event_score) AS total_score
+FROM ai WHERE org_id IS NOT NULL GROUP BY org_id"""
+
+RELEASE_CADENCE_SQL = f"""WITH {AI_EVENTS_CTE},
+r AS (SELECT DISTINCT ON (event_id) * FROM ai WHERE event_type = 'ReleaseEvent' AND created_at IS NOT NULL)
+SELECT repo_name, count(*) AS release_count, min(created_at) AS first_release, max(created_at) AS last_release,
+       CASE WHEN count(*) > 1 THEN (epoch_us(max(created_at)) - epoch_us(min(created_at))) / 86400e6 / (count(*) - 1) END
+         AS mean_days_between,
+       count_if(created_at >= TIMESTAMPTZ '2026-01-01 00:00:00+00' AND created_at < TIMESTAMPTZ '2026-04-01 00:00:00+00')
+         AS releases_last_90d
+FROM r GROUP BY repo_name"""
+
+PUSH_COMMIT_VOLUME_SQL = f"""WITH {AI_EVENTS_RAW_CTE},
+p AS (SELECT DISTINCT ON (event_id) * FROM ai
+      WHERE event_type = 'PushEvent' AND username IS NOT NULL AND created_at IS NOT NULL)
+SELECT username, month, count(*) AS pushes,
+       CAST(coalesce(sum(TRY_CAST(json_extract(TRY_CAST(payload AS JSON), '$.size') AS BIGINT)), 0) AS BIGINT) AS commits,
+       CAST(coalesce(sum(TRY_CAST(json_extract(TRY_CAST(payload AS JSON), '$.distinct_size') AS BIGINT)), 0) AS BIGINT) AS distinct_commits,
+       count(DISTINCT repo_name) AS repo_count
+FROM p GROUP BY username, month"""
+
+REVIEW_VERDICT_LATEST_SQL = """
+WITH r AS (SELECT *, lower(trim(verdict)) AS v FROM repo_reviews)
+SELECT repo_id,
+       max({'t': reviewed_at, 'p': CASE v WHEN 'not_ai' THEN 3 WHEN 'unsure' THEN 2 WHEN 'ai' THEN 1 ELSE 0 END, 'v': v}).v AS verdict,
+       max(reviewed_at) AS reviewed_at, count(*) AS review_count, count(DISTINCT v) > 1 AS disagreement
+FROM r GROUP BY repo_id"""
+
+SCORED_EVENTS_REVIEW_FILTERED_SQL = f"""WITH {AI_EVENTS_CTE}, rv AS ({REVIEW_VERDICT_LATEST_SQL})
+SELECT username, event_type, repo_name, created_at, event_score FROM ai
+WHERE repo_id NOT IN (SELECT repo_id FROM rv WHERE verdict = 'not_ai') OR repo_id IS NULL
+ORDER BY created_at NULLS FIRST"""
+
+REVIEW_QUEUE_SQL = f"""WITH {AI_EVENTS_CTE}, {_REPO_SCORES_BODY},
+q AS (SELECT repo_id, latest_name, {_tier_case('lower(latest_name)')} AS repo_tier, event_count, total_score
+      FROM rs WHERE repo_id NOT IN (SELECT repo_id FROM repo_reviews))
+SELECT repo_tier, CAST(rank AS INTEGER) AS rank, repo_id, latest_name, event_count, total_score FROM (
+  SELECT *, row_number() OVER (PARTITION BY repo_tier ORDER BY event_count DESC, repo_id) AS rank FROM q)
+WHERE rank <= 25"""

@@ -110,8 +110,9 @@ def _utc_month(col: str) -> str:
     return f"strftime(make_timestamp(epoch_us({col})), '%Y%m')"
 
 
-# The enriched AI events as a CTE named ``ai``.
-AI_EVENTS_CTE = f"""ai AS (
+def _ai_cte(extra: str = "") -> str:
+    """The enriched AI events as a CTE named ``ai`` (``extra``: more raw select items)."""
+    return f"""ai AS (
   SELECT *, {_multiplier_case('repo_tier')} AS repo_multiplier,
          event_weight * {_multiplier_case('repo_tier')} AS event_score
   FROM (
@@ -119,12 +120,16 @@ AI_EVENTS_CTE = f"""ai AS (
            created_at, shard, {_utc_month('created_at')} AS month,
            actor.id AS actor_id, repo.id AS repo_id, lower(repo.name) AS repo_key,
            CAST({_weight_case('"type"')} AS INTEGER) AS event_weight,
-           {_tier_case('lower(repo.name)')} AS repo_tier
+           {_tier_case('lower(repo.name)')} AS repo_tier{extra}
     FROM archive_events
     WHERE shard BETWEEN '202101' AND '202603' AND {_keyword_filter('lower(repo.name)')}
   ) t
 )"""
 
+
+AI_EVENTS_CTE = _ai_cte()
+AI_EVENTS_RAW_CTE = _ai_cte(", org.id AS org_id, org.login AS org_login, payload")
+
 ENRICHED_EVENTS_SQL = f"""WITH {AI_EVENTS_CTE}
 SELECT event_id, username, event_type, repo_name, created_at, shard, month, actor_id, repo_id,
        repo_key, event_weight, repo_tier, repo_multiplier, event_score FROM ai"""

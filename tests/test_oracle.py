@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from talentscope.plans import scoring, trends, users
+from talentscope.plans import repositories, scoring, trends, users
 from tests.conftest import data_dir, duck_for, duck_rows, spark_rows
 
 CASES = {
@@ -42,6 +42,19 @@ CASES = {
     "bot_activity_share": (trends.bot_activity_share, trends.BOT_ACTIVITY_SHARE_SQL),
     "new_users_monthly": (trends.new_users_monthly, trends.NEW_USERS_MONTHLY_SQL),
     "cohort_retention": (trends.cohort_retention, trends.COHORT_RETENTION_SQL),
+    "repo_scores": (repositories.repo_scores, repositories.REPO_SCORES_SQL),
+    "top_repos_monthly": (repositories.top_repos_monthly, repositories.TOP_REPOS_MONTHLY_SQL),
+    "emerging_repos": (repositories.emerging_repos, repositories.EMERGING_REPOS_SQL),
+    "repo_star_growth": (repositories.repo_star_growth, repositories.REPO_STAR_GROWTH_SQL),
+    "owner_scores": (repositories.owner_scores, repositories.OWNER_SCORES_SQL),
+    "org_talent_scores": (repositories.org_talent_scores, repositories.ORG_TALENT_SCORES_SQL),
+    "release_cadence": (repositories.release_cadence, repositories.RELEASE_CADENCE_SQL),
+    "push_commit_volume": (repositories.push_commit_volume, repositories.PUSH_COMMIT_VOLUME_SQL),
+    "review_verdict_latest": (repositories.review_verdict_latest,
+                              repositories.REVIEW_VERDICT_LATEST_SQL),
+    "scored_events_review_filtered": (repositories.scored_events_review_filtered,
+                                      repositories.SCORED_EVENTS_REVIEW_FILTERED_SQL),
+    "review_queue": (repositories.review_queue, repositories.REVIEW_QUEUE_SQL),
 }
 
 
