@@ -49,3 +49,57 @@ def actor_login_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def repo_name_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return Q.repo_name_history(archive(spark, base_dir), table(spark, base_dir, "repos"))
+
+
+# Reference SQL (DuckDB), used by the tests to check the jobs above.
+
+def _utc_month(col: str) -> str:
+    return f"strftime(make_timestamp(epoch_us({col})), '%Y%m')"
+
+
+def _midx(col: str) -> str:
+    return f"(CAST(substr({col}, 1, 4) AS INTEGER) * 12 + CAST(substr({col}, 5, 2) AS INTEGER))"
+
+
+LATE_ARRIVALS_SQL = f"""
+SELECT event_id, shard, {_utc_month('created_at')} AS event_month,
+       CAST({_midx('shard')} - {_midx(_utc_month('created_at'))} AS INTEGER) AS months_late, created_at
+FROM archive_events
+WHERE created_at IS NOT NULL AND {_utc_month('created_at')} <> shard"""
+
+ARCHIVE_QUALITY_BY_SHARD_SQL = f"""
+SELECT shard, count(*) AS rows, count(DISTINCT event_id) AS distinct_events,
+       count(*) - count(DISTINCT event_id) AS duplicate_rows,
+       count_if("type" IS NULL) AS null_type, count_if(actor IS NULL) AS null_actor,
+       count_if(actor.login IS NULL) AS null_login, count_if(repo.name IS NULL) AS null_repo_name,
+       count_if(created_at IS NULL) AS null_created_at, count_if(payload IS NULL) AS null_payload,
+       count_if(created_at IS NOT NULL AND {_utc_month('created_at')} <> shard) AS late_rows,
+       count_if("type" IS NOT NULL AND "type" NOT IN ('ReleaseEvent', 'PullRequestReviewEvent',
+                'DeploymentEvent', 'PullRequestEvent', 'CheckRunEvent', 'PushEvent', 'WorkflowRunEvent',
+                'MemberEvent', 'IssuesEvent', 'IssueCommentEvent', 'ForkEvent', 'WatchEvent')) AS unweighted_type,
+       count_if(lower(actor.login) LIKE '%[bot]') AS bot_rows
+FROM archive_events GROUP BY shard"""
+
+ACTOR_LOGIN_HISTORY_SQL = """
+WITH s AS (
+  SELECT actor.id AS actor_id, actor.login AS login, created_at AS t, 1 AS e, 0 AS p FROM archive_events
+  WHERE actor.id IS NOT NULL AND actor.login IS NOT NULL
+  UNION ALL
+  SELECT actor_id, login, snapshot_at, 0, 1 FROM profiles WHERE actor_id IS NOT NULL AND login IS NOT NULL),
+g AS (SELECT actor_id, login, min(t) AS first_seen, max(t) AS last_seen,
+             CAST(sum(e) AS BIGINT) AS event_sightings, CAST(sum(p) AS BIGINT) AS profile_sightings
+      FROM s GROUP BY actor_id, login)
+SELECT actor_id, login, first_seen, last_seen, event_sightings, profile_sightings,
+       login = max({'h': last_seen IS NOT NULL, 't': last_seen, 'l': login}) OVER (PARTITION BY actor_id).l AS is_latest,
+       count(*) OVER (PARTITION BY actor_id, lower(login)) AS case_variants
+FROM g"""
+
+REPO_NAME_HISTORY_SQL = """
+SELECT e.repo_id, e.repo_name, r.full_name AS current_name, e.first_seen, e.last_seen, e.event_count,
+       coalesce(e.repo_name = r.full_name, false) AS is_current
+FROM (SELECT repo.id AS repo_id, repo.name AS repo_name, min(created_at) AS first_seen,
+             max(created_at) AS last_seen, count(*) AS event_count
+      FROM archive_events WHERE repo.name IS NOT NULL GROUP BY 1, 2) e
+LEFT JOIN repos r ON r.repo_id = e.repo_id"""
+
+DEDUP_ARCHIVE_EVENTS_SQL = """SELECT DISTINCT ON (event_id) * FROM archive_events"""

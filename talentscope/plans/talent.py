@@ -123,3 +123,45 @@ def current_profiles_upsert(spark: SparkSession, base_dir: str, out_dir: str | N
         merged.write.mode("overwrite").parquet(path)
         current = spark.read.parquet(path)
     return P.current_profile_view(current)
+
+
+# Reference SQL (DuckDB), used by the tests to check the jobs above.
+
+_NORM = "trim(regexp_replace(lower(nfc_normalize({c})), '\\s+', ' ', 'g'))"
+
+LOCATION_COUNTRY_RESOLUTION_SQL = f"""
+WITH latest AS (SELECT actor_id, max({{'t': snapshot_at, 'l': login, 'loc': location}}) AS b
+                FROM profiles GROUP BY actor_id),
+n AS (SELECT actor_id, b.l AS login, b.loc AS location, {_NORM.format(c='b.loc')} AS loc FROM latest),
+c AS (SELECT actor_id, 0 AS pos, loc AS alias FROM n WHERE loc IS NOT NULL
+      UNION ALL
+      SELECT actor_id, generate_subscripts(string_split(loc, ','), 1) AS pos,
+             trim(unnest(string_split(loc, ','))) AS alias
+      FROM n WHERE loc IS NOT NULL),
+hit AS (SELECT actor_id, arg_min(p.country_code, c.pos) AS country_code
+        FROM c JOIN place_names p ON p.alias = c.alias GROUP BY actor_id)
+SELECT n.actor_id, n.login, n.location, coalesce(k.country_code, 'UNKNOWN') AS country_code,
+       coalesce(k.country_name, 'UNKNOWN') AS country, coalesce(k.region, 'UNKNOWN') AS region
+FROM n LEFT JOIN hit USING (actor_id) LEFT JOIN countries k ON k.country_code = hit.country_code"""
+
+PROFILE_HISTORY_SCD2_SQL = """
+WITH s AS (SELECT DISTINCT actor_id, snapshot_at, login, company, location FROM profiles),
+c AS (SELECT *, row_number() OVER w = 1
+                OR login IS DISTINCT FROM lag(login) OVER w
+                OR company IS DISTINCT FROM lag(company) OVER w
+                OR location IS DISTINCT FROM lag(location) OVER w AS chg
+      FROM s WINDOW w AS (PARTITION BY actor_id ORDER BY snapshot_at)),
+v AS (SELECT * FROM c WHERE chg)
+SELECT actor_id, row_number() OVER w AS version, login, company, location, snapshot_at AS valid_from,
+       lead(snapshot_at) OVER w AS valid_to, lead(snapshot_at) OVER w IS NULL AS is_current
+FROM v WINDOW w AS (PARTITION BY actor_id ORDER BY snapshot_at)"""
+
+CURRENT_PROFILES_UPSERT_SQL = """
+SELECT actor_id, b.login, b.account_type, b.name, b.company, b.location, b.bio, b.followers,
+       b.public_repos, b.hireable, b.account_created_at, b.snapshot_at, snapshot_count
+FROM (SELECT actor_id, max({'snapshot_at': snapshot_at, 'login': login, 'account_type': account_type,
+             'name': name, 'company': company, 'location': location, 'bio': bio, 'followers': followers,
+             'public_repos': public_repos, 'hireable': hireable,
+             'account_created_at': account_created_at}) AS b,
+             count(DISTINCT snapshot_at) AS snapshot_count
+      FROM profiles GROUP BY actor_id) t"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from talentscope.plans import repositories, scoring, trends, users
+from talentscope.plans import archive_jobs, repositories, scoring, talent, trends, users
 from tests.conftest import data_dir, duck_for, duck_rows, spark_rows
 
 CASES = {
@@ -55,6 +55,17 @@ CASES = {
     "scored_events_review_filtered": (repositories.scored_events_review_filtered,
                                       repositories.SCORED_EVENTS_REVIEW_FILTERED_SQL),
     "review_queue": (repositories.review_queue, repositories.REVIEW_QUEUE_SQL),
+    "late_arrivals": (archive_jobs.late_arrivals, archive_jobs.LATE_ARRIVALS_SQL),
+    "archive_quality_by_shard": (archive_jobs.archive_quality_by_shard,
+                                 archive_jobs.ARCHIVE_QUALITY_BY_SHARD_SQL),
+    "actor_login_history": (archive_jobs.actor_login_history, archive_jobs.ACTOR_LOGIN_HISTORY_SQL),
+    "repo_name_history": (archive_jobs.repo_name_history, archive_jobs.REPO_NAME_HISTORY_SQL),
+    "dedup_archive_events": (archive_jobs.dedup_archive_events,
+                             archive_jobs.DEDUP_ARCHIVE_EVENTS_SQL),
+    "location_country_resolution": (talent.location_country_resolution,
+                                    talent.LOCATION_COUNTRY_RESOLUTION_SQL),
+    "profile_history_scd2": (talent.profile_history_scd2, talent.PROFILE_HISTORY_SCD2_SQL),
+    "current_profiles_upsert": (talent.current_profiles_upsert, talent.CURRENT_PROFILES_UPSERT_SQL),
 }
 
 
