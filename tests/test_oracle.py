@@ -78,6 +78,7 @@ def test_matches_reference_sql(spark, name, scale):
     got = spark_rows(df)
     want = duck_rows(duck_for(folder), sql, df.columns)
     assert len(got) == len(want)
-    missing = [r for r in want if r not in set(got)][:5]
-    extra = [r for r in got if r not in set(want)][:5]
+    got_set, want_set = set(got), set(want)
+    missing = [r for r in want if r not in got_set][:5]
+    extra = [r for r in got if r not in want_set][:5]
     assert got == want, f"missing {missing} extra {extra}"
