@@ -32,7 +32,7 @@ def ingest_raw_archive(spark: SparkSession, base_dir: str, out_dir: str | None =
     out = out_dir or scratch_path(spark, "ingest_raw_archive")
     accepted, quarantine = os.path.join(out, "accepted"), os.path.join(out, "quarantine")
     raw_json.ingest_raw_archive(table(spark, base_dir, "raw_lines"), accepted, quarantine)
-    return spark.read.parquet(accepted).select(*raw_json.ACCEPTED_COLUMNS)
+    return raw_json.read_accepted(spark, accepted)
 
 
 def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from talentscope.session import scratch_path
-from talentscope.sources.archive import ARCHIVE_COLUMNS, RAW_LINES_SCHEMA, table_path
+from talentscope.sources.archive import (ARCHIVE_COLUMNS, RAW_LINES_SCHEMA, scan_monthly_archive,
+                                         table_path)
 from talentscope.streaming import jobs as J
 
 
@@ -35,7 +36,7 @@ def streaming_scored_events(spark: SparkSession, base_dir: str, out_dir: str | N
 def streaming_dedup_events(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     sink, ckpt = _dirs(spark, "streaming_dedup_events", out_dir)
     J.start_dedup_events(_archive(spark, base_dir), sink, ckpt)
-    return spark.read.parquet(sink).select(*ARCHIVE_COLUMNS)
+    return scan_monthly_archive(spark, sink).select(*ARCHIVE_COLUMNS)
 
 
 def streaming_user_monthly_scores(spark: SparkSession, base_dir: str,

@@ -22,6 +22,14 @@ ACCEPTED_COLUMNS = [
     "repo_name", "org_login", "payload", "created_at", "shard",
 ]
 REJECTED_COLUMNS = ["source_file", "line_no", "reason", "line"]
+ACCEPTED_SCHEMA = ("source_file string, line_no bigint, event_id bigint, type string, actor_id bigint, "
+                   "actor_login string, repo_id bigint, repo_name string, org_login string, "
+                   "payload string, created_at timestamp, shard string")
+
+
+def read_accepted(spark, path: str):
+    """The accepted table written by the ingest, with ``shard`` kept a string."""
+    return spark.read.schema(ACCEPTED_SCHEMA).parquet(path).select(*ACCEPTED_COLUMNS)
 
 _TS_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2})$"
 _TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ssXXX"

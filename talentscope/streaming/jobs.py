@@ -104,7 +104,7 @@ def start_raw_ingest(lines: DataFrame, accepted_sink: str, quarantine_sink: str,
 
 
 def read_ingested(spark: SparkSession, accepted_sink: str) -> DataFrame:
-    return spark.read.parquet(accepted_sink).select(*raw_json.ACCEPTED_COLUMNS)
+    return raw_json.read_accepted(spark, accepted_sink)
 
 
 # --- continuously updated aggregates --------------------------------------------------
