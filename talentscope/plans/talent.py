@@ -165,3 +165,72 @@ FROM (SELECT actor_id, max({'snapshot_at': snapshot_at, 'login': login, 'account
              'account_created_at': account_created_at}) AS b,
              count(DISTINCT snapshot_at) AS snapshot_count
       FROM profiles GROUP BY actor_id) t"""
+
+# Users matched to their profile snapshot by case-insensitive login, with resolved places.
+_MATCH_CTES = f"""snap AS (
+  SELECT lower(login) AS lk,
+         max({{'t': snapshot_at, 'neg': -actor_id, 'actor_id': actor_id, 'company': company,
+               'location': location, 'followers': followers, 'hireable': hireable}}) AS b
+  FROM profiles WHERE login IS NOT NULL GROUP BY lower(login)),
+sn AS (SELECT lk, b.actor_id AS actor_id, b.company AS company, b.followers AS followers,
+              b.hireable AS hireable, {_NORM.format(c='b.location')} AS loc FROM snap),
+cand AS (SELECT lk, 0 AS pos, loc AS alias FROM sn WHERE loc IS NOT NULL
+         UNION ALL
+         SELECT lk, generate_subscripts(string_split(loc, ','), 1), trim(unnest(string_split(loc, ',')))
+         FROM sn WHERE loc IS NOT NULL),
+hit AS (SELECT lk, arg_min(p.country_code, cand.pos) AS cc FROM cand
+        JOIN place_names p ON p.alias = cand.alias GROUP BY lk),
+place AS (SELECT sn.lk, sn.actor_id, sn.company, sn.followers, sn.hireable,
+                 coalesce(k.country_name, 'UNKNOWN') AS country, coalesce(k.region, 'UNKNOWN') AS region
+          FROM sn LEFT JOIN hit USING (lk) LEFT JOIN countries k ON k.country_code = hit.cc)"""
+
+_USER_BASE_CTES = """us AS (SELECT username, sum(event_score) AS total_score, count(*) AS event_count,
+                  count(DISTINCT month) AS active_months
+           FROM ai WHERE username IS NOT NULL GROUP BY username),
+ut AS (SELECT username, CASE WHEN count_if(repo_tier = 'ELITE') > 0 THEN 'ELITE'
+                             WHEN count_if(repo_tier = 'AGENTIC') > 0 THEN 'AGENTIC'
+                             WHEN count_if(repo_tier = 'BUILDER') > 0 THEN 'BUILDER'
+                             WHEN count_if(repo_tier = 'VIBE') > 0 THEN 'VIBE' ELSE 'BASE' END AS user_tier
+       FROM ai WHERE username IS NOT NULL GROUP BY username),
+located AS (SELECT us.*, ut.user_tier, pl.actor_id, pl.company, pl.followers, pl.hireable,
+                   coalesce(pl.country, 'UNKNOWN') AS country, coalesce(pl.region, 'UNKNOWN') AS region
+            FROM us JOIN ut USING (username) LEFT JOIN place pl ON pl.lk = lower(us.username))"""
+
+
+def _with_ai():
+    from talentscope.plans.scoring import AI_EVENTS_CTE
+
+    return f"WITH {AI_EVENTS_CTE}, {_MATCH_CTES}, {_USER_BASE_CTES}"
+
+
+ACTIVITY_BY_LOCATION_SQL = f"""{_with_ai()}
+SELECT region, country, count(*) AS user_count, sum(total_score) AS total_score
+FROM located GROUP BY region, country"""
+
+COUNTRY_TIER_DISTRIBUTION_SQL = f"""{_with_ai()}
+SELECT country, user_tier, any_value(region) AS region, count(*) AS user_count,
+       sum(total_score) AS total_score
+FROM located GROUP BY country, user_tier"""
+
+REGION_MONTHLY_TREND_SQL = f"""{_with_ai()},
+um AS (SELECT username, month, sum(event_score) AS monthly_score, count(*) AS event_count
+       FROM ai WHERE username IS NOT NULL AND created_at IS NOT NULL GROUP BY username, month)
+SELECT um.month, l.region, count(*) AS user_count, sum(um.monthly_score) AS monthly_score,
+       sum(um.event_count) AS event_count
+FROM um JOIN located l USING (username) GROUP BY um.month, l.region"""
+
+TOP_USERS_BY_COUNTRY_SQL = f"""{_with_ai()}
+SELECT country, CAST(rank AS INTEGER) AS rank, username, total_score, user_tier FROM (
+  SELECT *, row_number() OVER (PARTITION BY country ORDER BY total_score DESC, username) AS rank
+  FROM located WHERE country <> 'UNKNOWN') WHERE rank <= 10"""
+
+COMPANY_TALENT_SUMMARY_SQL = f"""{_with_ai()},
+c AS (SELECT *, nullif(regexp_replace(regexp_replace(regexp_replace(
+                 trim(lower(nfc_normalize(company))), '^@', ''), ' (inc|ltd)\\.?$', ''), '\\s+', '', 'g'), '')
+                 AS norm
+      FROM located)
+SELECT norm AS company, count(*) AS user_count, count_if(user_tier = 'ELITE') AS elite,
+       count_if(user_tier = 'AGENTIC') AS agentic, count_if(user_tier = 'BUILDER') AS builder,
+       count_if(user_tier = 'VIBE') AS vibe, count_if(user_tier = 'BASE') AS base,
+       sum(total_score) AS total_score
+FROM c WHERE norm IS NOT NULL GROUP BY norm"""

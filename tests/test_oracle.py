@@ -66,6 +66,12 @@ CASES = {
                                     talent.LOCATION_COUNTRY_RESOLUTION_SQL),
     "profile_history_scd2": (talent.profile_history_scd2, talent.PROFILE_HISTORY_SCD2_SQL),
     "current_profiles_upsert": (talent.current_profiles_upsert, talent.CURRENT_PROFILES_UPSERT_SQL),
+    "activity_by_location": (talent.activity_by_location, talent.ACTIVITY_BY_LOCATION_SQL),
+    "country_tier_distribution": (talent.country_tier_distribution,
+                                  talent.COUNTRY_TIER_DISTRIBUTION_SQL),
+    "region_monthly_trend": (talent.region_monthly_trend, talent.REGION_MONTHLY_TREND_SQL),
+    "top_users_by_country": (talent.top_users_by_country, talent.TOP_USERS_BY_COUNTRY_SQL),
+    "company_talent_summary": (talent.company_talent_summary, talent.COMPANY_TALENT_SUMMARY_SQL),
 }
 
 
