@@ -18,8 +18,10 @@ def test_scoring_scan_is_pruned_and_stays_in_the_jvm(spark):
     assert "PushedFilters: [IsNotNull(shard), IsNotNull(repo.name), GreaterThanOrEqual(shard,202101)" in text
     assert "LessThanOrEqual(shard,202603)" in text
     scan = [line for line in text.splitlines() if "FileScan parquet" in line][0]
-    assert "payload" not in scan and "org" not in scan
-    assert "ReadSchema: struct<type:string,actor:struct<login:string>,repo:struct<name:string>" in scan
+    read_schema = scan[scan.index("ReadSchema:"):]
+    assert read_schema.startswith(
+        "ReadSchema: struct<type:string,actor:struct<login:string>,repo:struct<name:string>,"
+        "created_at:timestamp,shard:string>")
     assert "EvalPython" not in text and "PythonUDF" not in text
 
 
