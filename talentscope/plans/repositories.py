@@ -9,7 +9,8 @@ from talentscope.operators import repos as R
 from talentscope.operators import reviews as V
 from talentscope.operators import scoring as S
 from talentscope.plans.common import ai_events, archive, table
-from talentscope.plans.scoring import AI_EVENTS_CTE, AI_EVENTS_RAW_CTE, _tier_case
+from talentscope.plans.scoring import (AI_EVENTS_CTE, AI_EVENTS_RAW_CTE, _keyword_filter,
+                                      _multiplier_case, _tier_case, _weight_case)
 
 
 def repo_scores(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -193,3 +194,52 @@ q AS (SELECT repo_id, latest_name, {_tier_case('lower(latest_name)')} AS repo_ti
 SELECT repo_tier, CAST(rank AS INTEGER) AS rank, repo_id, latest_name, event_count, total_score FROM (
   SELECT *, row_number() OVER (PARTITION BY repo_tier ORDER BY event_count DESC, repo_id) AS rank FROM q)
 WHERE rank <= 25"""
+
+MERGED_PULL_REQUESTS_SQL = f"""WITH {AI_EVENTS_RAW_CTE},
+p AS (SELECT DISTINCT ON (event_id) *, TRY_CAST(payload AS JSON) AS j FROM ai
+      WHERE event_type = 'PullRequestEvent' AND username IS NOT NULL),
+q AS (SELECT username, json_extract_string(j, '$.action') AS action,
+             TRY_CAST(json_extract(j, '$.pull_request.merged') AS BOOLEAN) AS merged,
+             TRY_CAST(json_extract(j, '$.pull_request.additions') AS BIGINT) AS additions,
+             TRY_CAST(json_extract(j, '$.pull_request.deletions') AS BIGINT) AS deletions FROM p)
+SELECT username, count(*) AS pr_events, count_if(coalesce(action = 'opened', false)) AS opened,
+       count_if(coalesce(action = 'closed' AND merged, false)) AS merged,
+       count_if(coalesce(action = 'closed' AND coalesce(NOT merged, true), false)) AS closed_unmerged,
+       CAST(coalesce(sum(CASE WHEN action = 'closed' AND merged THEN coalesce(additions, 0) END), 0) AS BIGINT) AS additions,
+       CAST(coalesce(sum(CASE WHEN action = 'closed' AND merged THEN coalesce(deletions, 0) END), 0) AS BIGINT) AS deletions
+FROM q GROUP BY username"""
+
+FORK_ROOT_ATTRIBUTION_SQL = f"""WITH RECURSIVE {AI_EVENTS_CTE},
+ids AS (SELECT repo_id, parent_id, full_name FROM repos),
+walk(repo_id, cur, depth) AS (
+  SELECT repo_id, repo_id, 0 FROM ids
+  UNION ALL
+  SELECT w.repo_id, i.parent_id, w.depth + 1 FROM walk w JOIN ids i ON i.repo_id = w.cur
+  WHERE i.parent_id IS NOT NULL AND i.parent_id IN (SELECT repo_id FROM ids)),
+roots AS (SELECT repo_id, arg_max(cur, depth) AS root_id FROM walk GROUP BY repo_id),
+e AS (SELECT ai.*, coalesce(r.root_id, ai.repo_id) AS root_id FROM ai LEFT JOIN roots r USING (repo_id))
+SELECT e.root_id, any_value(i.full_name) AS root_name, count(DISTINCT e.repo_id) AS repos_in_tree,
+       count(*) AS event_count, count_if(e.repo_id <> e.root_id) AS fork_events, sum(e.event_score) AS total_score
+FROM e LEFT JOIN ids i ON i.repo_id = e.root_id GROUP BY e.root_id"""
+
+FILTER_REVIEW_AGREEMENT_SQL = f"""WITH rv AS ({REVIEW_VERDICT_LATEST_SQL}),
+seen AS (SELECT repo.id AS repo_id, max(repo.name) AS seen_name FROM archive_events
+         WHERE repo.id IS NOT NULL GROUP BY repo.id),
+n AS (SELECT s.repo_id, lower(coalesce(r.full_name, s.seen_name)) AS k, rv.verdict
+      FROM seen s JOIN rv USING (repo_id) LEFT JOIN repos r USING (repo_id)
+      WHERE rv.verdict IN ('ai', 'not_ai'))
+SELECT {_tier_case('k')} AS repo_tier, coalesce({_keyword_filter('k')}, false) AS kept, verdict,
+       count(*) AS repo_count
+FROM n GROUP BY 1, 2, 3"""
+
+RESCORE_BY_CURRENT_REPO_NAME_SQL = f"""
+WITH e AS (SELECT a.event_id, a.actor.login AS username, a."type" AS event_type, a.repo.id AS repo_id,
+                  a.repo.name AS original_name, coalesce(r.full_name, a.repo.name) AS current_name,
+                  a.created_at
+           FROM archive_events a LEFT JOIN repos r ON r.repo_id = a.repo.id
+           WHERE a.shard BETWEEN '202101' AND '202603'),
+k AS (SELECT *, lower(current_name) AS key FROM e)
+SELECT event_id, username, event_type, repo_id, original_name, current_name, created_at,
+       {_tier_case('key')} AS repo_tier,
+       CAST({_weight_case('event_type')} AS DOUBLE) * {_multiplier_case(_tier_case('key'))} AS event_score
+FROM k WHERE {_keyword_filter('key')}"""

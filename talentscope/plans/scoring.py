@@ -171,3 +171,16 @@ SELECT kw.keyword, CAST(kw.group_id AS INTEGER) AS group_id, kw.is_tier_keyword,
        CAST(coalesce(user_count, 0) AS BIGINT) AS user_count,
        coalesce(total_score, 0.0) AS total_score
 FROM kw LEFT JOIN hits USING (keyword)"""
+
+def _all_keywords():
+    from talentscope.config import DEFAULT_CONFIG as cfg
+
+    return cfg.all_keywords()
+
+
+FALSE_POSITIVE_CANDIDATES_SQL = f"""WITH {AI_EVENTS_CTE},
+n AS (SELECT repo_name, repo_key, count(*) AS event_count, sum(event_score) AS total_score
+      FROM ai GROUP BY repo_name, repo_key)
+SELECT repo_name, list_sort(list_filter({_keyword_list()}, lambda k: contains(repo_key, k))) AS matched_keywords,
+       event_count, total_score
+FROM n WHERE NOT regexp_matches(repo_key, '(^|[^a-z0-9])({_alternation(sorted(_all_keywords(), key=lambda k: (-len(k), k)))})($|[^a-z0-9])')"""

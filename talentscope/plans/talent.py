@@ -234,3 +234,27 @@ SELECT norm AS company, count(*) AS user_count, count_if(user_tier = 'ELITE') AS
        count_if(user_tier = 'VIBE') AS vibe, count_if(user_tier = 'BASE') AS base,
        sum(total_score) AS total_score
 FROM c WHERE norm IS NOT NULL GROUP BY norm"""
+
+
+def _primary_ctes() -> str:
+    from talentscope.plans.trends import _PROFILE_CTE, _TAGS_CTE
+
+    return f"""{_TAGS_CTE}, {_PROFILE_CTE.replace('us AS (', 'us2 AS (', 1)},
+prim AS (SELECT username, arg_max(category, total_score * 1000 - category_id) AS primary_category
+         FROM prof GROUP BY username)"""
+
+
+USER_PROFILE_ENRICHED_SQL = f"""{_with_ai()}, {_primary_ctes()}
+SELECT l.username, l.actor_id, l.total_score, l.event_count, l.active_months, l.user_tier,
+       p.primary_category, l.company, l.followers, l.hireable, l.country, l.region
+FROM located l LEFT JOIN prim p USING (username)"""
+
+HIREABLE_TALENT_POOL_SQL = f"""{_with_ai()}, {_primary_ctes()}
+SELECT l.username, l.user_tier, l.total_score, p.primary_category, l.country, l.company
+FROM located l LEFT JOIN prim p USING (username)
+WHERE l.user_tier IN ('ELITE', 'AGENTIC', 'BUILDER') AND l.hireable"""
+
+COUNTRY_CATEGORY_MATRIX_SQL = f"""{_with_ai()}, {_primary_ctes()}
+SELECT l.country, p.category_id, any_value(p.category) AS category, count(*) AS user_count,
+       sum(p.total_score) AS total_score
+FROM prof p JOIN located l USING (username) GROUP BY l.country, p.category_id"""

@@ -270,3 +270,18 @@ FROM a JOIN s USING (cohort)"""
 APPROX_DISTINCT_USERS_MONTHLY_EXACT_SQL = f"""WITH {AI_EVENTS_CTE}
 SELECT month, count(DISTINCT username) AS exact_users, count(*) AS exact_events
 FROM ai WHERE username IS NOT NULL AND created_at IS NOT NULL GROUP BY month"""
+
+TALENT_DASHBOARD_MONTHLY_SQL = f"""WITH {AI_EVENTS_CTE}, {_TAGS_CTE}, {_UM_CTE}, {_TBM_CTE},
+cm AS (SELECT month, category_id, any_value(category) AS category, sum(event_score) AS total_score
+       FROM tags WHERE created_at IS NOT NULL GROUP BY month, category_id),
+topc AS (SELECT month, arg_max(category, total_score * 1000 - category_id) AS top_category
+         FROM cm GROUP BY month),
+topu AS (SELECT month, arg_min(username, rk) AS top_user FROM (
+           SELECT month, username, row_number() OVER (PARTITION BY month ORDER BY monthly_score DESC, username) AS rk
+           FROM um) GROUP BY month),
+base AS (SELECT um.month, count(*) AS active_users, count_if(t.is_new) AS new_users,
+                CAST(sum(um.event_count) AS BIGINT) AS events, sum(um.monthly_score) AS total_score,
+                count_if(t.month_tier = 'ELITE') AS elite_users
+         FROM um JOIN tbm t USING (username, month) GROUP BY um.month)
+SELECT base.*, topc.top_category, topu.top_user
+FROM base LEFT JOIN topc USING (month) LEFT JOIN topu USING (month)"""

@@ -55,6 +55,14 @@ CASES = {
     "scored_events_review_filtered": (repositories.scored_events_review_filtered,
                                       repositories.SCORED_EVENTS_REVIEW_FILTERED_SQL),
     "review_queue": (repositories.review_queue, repositories.REVIEW_QUEUE_SQL),
+    "merged_pull_requests": (repositories.merged_pull_requests,
+                             repositories.MERGED_PULL_REQUESTS_SQL),
+    "fork_root_attribution": (repositories.fork_root_attribution,
+                              repositories.FORK_ROOT_ATTRIBUTION_SQL),
+    "filter_review_agreement": (repositories.filter_review_agreement,
+                                repositories.FILTER_REVIEW_AGREEMENT_SQL),
+    "rescore_by_current_repo_name": (scoring.rescore_by_current_repo_name,
+                                     repositories.RESCORE_BY_CURRENT_REPO_NAME_SQL),
     "late_arrivals": (archive_jobs.late_arrivals, archive_jobs.LATE_ARRIVALS_SQL),
     "archive_quality_by_shard": (archive_jobs.archive_quality_by_shard,
                                  archive_jobs.ARCHIVE_QUALITY_BY_SHARD_SQL),
@@ -72,6 +80,13 @@ CASES = {
     "region_monthly_trend": (talent.region_monthly_trend, talent.REGION_MONTHLY_TREND_SQL),
     "top_users_by_country": (talent.top_users_by_country, talent.TOP_USERS_BY_COUNTRY_SQL),
     "company_talent_summary": (talent.company_talent_summary, talent.COMPANY_TALENT_SUMMARY_SQL),
+    "user_profile_enriched": (talent.user_profile_enriched, talent.USER_PROFILE_ENRICHED_SQL),
+    "hireable_talent_pool": (talent.hireable_talent_pool, talent.HIREABLE_TALENT_POOL_SQL),
+    "country_category_matrix": (talent.country_category_matrix, talent.COUNTRY_CATEGORY_MATRIX_SQL),
+    "talent_dashboard_monthly": (trends.talent_dashboard_monthly,
+                                 trends.TALENT_DASHBOARD_MONTHLY_SQL),
+    "false_positive_candidates": (scoring.false_positive_candidates,
+                                  scoring.FALSE_POSITIVE_CANDIDATES_SQL),
 }
 
 
