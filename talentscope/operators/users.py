@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from talentscope.config import DEFAULT_CONFIG, ScoringConfig
-from talentscope.functions import keywords as K
 from talentscope.functions.timekeys import month_index
 from talentscope.operators.ranking import competition_rank_desc, top_k_per_group
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,9 +29,8 @@ def compact_archive_shards(spark: SparkSession, base_dir: str, out_dir: str | No
 def ingest_raw_archive(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fetched JSON lines turned into the sharded archive layout; rejects quarantined."""
     out = out_dir or scratch_path(spark, "ingest_raw_archive")
-    accepted, quarantine = os.path.join(out, "accepted"), os.path.join(out, "quarantine")
-    raw_json.ingest_raw_archive(table(spark, base_dir, "raw_lines"), accepted, quarantine)
-    return raw_json.read_accepted(spark, accepted)
+    raw_json.ingest_raw_archive(table(spark, base_dir, "raw_lines"), out)
+    return raw_json.read_ingested_outcome(spark, out, "accepted")
 
 
 def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:

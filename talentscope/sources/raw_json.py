@@ -14,8 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talentscope.functions.timekeys import utc_month
-from talentscope.session import checkpoint_root
-from talentscope.sources.sinks import write_sharded
 
 ACCEPTED_COLUMNS = [
     "source_file", "line_no", "event_id", "type", "actor_id", "actor_login", "repo_id",
@@ -78,17 +76,31 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select(*REJECTED_COLUMNS)
 
 
-def ingest_raw_archive(lines: DataFrame, out_path: str, quarantine_path: str) -> None:
-    """Write accepted lines as a ``shard``-partitioned table and rejects to a quarantine table.
+def ingest_raw_archive(lines: DataFrame, out_path: str) -> None:
+    """Parse once and write accepted and rejected lines in a single pass.
 
-    Both writes use dynamic partition overwrite (rejects are partitioned by source file),
-    so rerunning over the same files replaces the same partitions and leaves others
-    untouched.  The parse runs once: the parsed lines are checkpointed to the shared
-    checkpoint folder before the two writes read them.
+    The output is one Parquet dataset partitioned by ``outcome`` and ``shard``:
+    ``outcome=accepted/shard=yyyyMM`` holds the archive-layout rows and
+    ``outcome=quarantine`` the rejected lines with their file, line number, reason and
+    text (the text is kept only for rejects).  Dynamic partition overwrite makes a rerun
+    over the same files replace the same partitions and leave the others untouched.
     """
-    checkpoint_root(lines.sparkSession)
-    parsed = parse_raw_lines(lines).checkpoint()
-    write_sharded(accepted_lines(parsed), out_path)
-    (rejected_lines(parsed).repartition("source_file").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("source_file")
-     .parquet(quarantine_path))
+    parsed = parse_raw_lines(lines)
+    accepted = F.col("reason").isNull()
+    out = parsed.select(
+        *[c for c in ACCEPTED_COLUMNS if c != "shard"], "reason",
+        F.when(~accepted, F.col("line")).alias("line"),
+        F.when(accepted, F.lit("accepted")).otherwise(F.lit("quarantine")).alias("outcome"),
+        F.when(accepted, F.col("shard")).alias("shard"))
+    (out.repartition("outcome", "shard").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("outcome", "shard")
+     .parquet(out_path))
+
+
+def read_ingested_outcome(spark, out_path: str, outcome: str):
+    """``accepted`` rows in the archive layout, or ``quarantine`` rows with reasons."""
+    path = f"{out_path.rstrip('/')}/outcome={outcome}"
+    if outcome == "accepted":
+        return read_accepted(spark, path)
+    schema = ACCEPTED_SCHEMA + ", reason string, line string"
+    return spark.read.schema(schema).parquet(path).select(*REJECTED_COLUMNS)

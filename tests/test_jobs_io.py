@@ -16,6 +16,7 @@ from talentscope.operators import incremental
 from talentscope.operators import users as U
 from talentscope.plans import archive_jobs, scoring, streams
 from talentscope.plans.common import ai_events, table
+from talentscope.sources import raw_json
 from talentscope.sources.archive import ARCHIVE_SCHEMA
 from tests.conftest import data_dir, normalize_rows, spark_rows
 
@@ -80,7 +81,8 @@ def test_ingest_matches_python_rules_and_reruns(spark):
     rows = {(r.source_file, r.line_no, r.event_id, r.shard) for r in got.collect()}
     assert rows == want
     accepted = got.count()
-    quarantine = spark.read.parquet(os.path.join(out, "quarantine"))
+    quarantine = raw_json.read_ingested_outcome(spark, out, "quarantine")
+    assert quarantine.where("reason IS NULL OR line IS NULL").count() == 0
     assert quarantine.count() + accepted == len(lines)
     again = archive_jobs.ingest_raw_archive(spark, folder, out)
     assert again.count() == accepted
@@ -161,3 +163,25 @@ def test_extract_is_the_kept_subset(spark):
     raw = collections.Counter(normalize_rows(spark.read.schema(ARCHIVE_SCHEMA).parquet(
         os.path.join(folder, "archive_events.parquet")).collect()))
     assert all(raw[r] >= n for r, n in counts.items())
+
+
+def test_streaming_raw_ingest_matches_batch(spark):
+    folder = data_dir(SF)
+    got = spark_rows(streams.streaming_raw_ingest(spark, folder))
+    want = spark_rows(archive_jobs.ingest_raw_archive(spark, folder, tempfile.mkdtemp(prefix="ing-")))
+    assert got == want
+
+
+def test_streaming_hourly_counts_match_batch(spark):
+    from talentscope.functions.timekeys import utc_hour_start
+    from talentscope.operators.categories import repo_category_tags
+
+    folder = data_dir(SF)
+    got = spark_rows(streams.streaming_hourly_category_counts(spark, folder))
+    tags = repo_category_tags(ai_events(spark, folder)).where(F.col("created_at").isNotNull())
+    want = spark_rows(tags.groupBy(utc_hour_start(F.col("created_at")).alias("hour_start"),
+                                   F.col("category_id").cast("int").alias("category_id")).agg(
+        F.count(F.lit(1)).alias("event_count"),
+        F.count_distinct("username").alias("user_count"),
+        F.sum("event_score").alias("total_score")))
+    assert got == want
