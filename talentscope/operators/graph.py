@@ -27,7 +27,7 @@ def user_repo_weights(events: DataFrame) -> DataFrame:
 
 
 def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-                      max_iter: int = 300, check_every: int = 10) -> DataFrame:
+                      max_iter: int = 300, check_every: int = 5) -> DataFrame:
     """PageRank of an undirected weighted bipartite graph ``(username, repo_name, w)``.
 
     Nodes are ``(kind, name)`` with kind 0 for users and 1 for repositories; each node
@@ -56,13 +56,12 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-1
     while done_rounds < max_iter:
         block_start = ranks
         for _ in range(min(check_every, max_iter - done_rounds)):
-            contrib = (und.join(ranks.withColumnRenamed("kind", "sk").withColumnRenamed("name", "src"),
-                                ["sk", "src"])
-                       .groupBy(F.col("dk").alias("kind"), F.col("dst").alias("name"))
-                       .agg(F.sum(F.col("r") * F.col("p")).alias("_s")))
-            ranks = (nodes.join(contrib, ["kind", "name"], "left")
-                     .select("kind", "name",
-                             (F.lit(base) + F.lit(damping) * F.coalesce("_s", F.lit(0.0))).alias("r")))
+            # Every node has an edge of positive weight, so every node receives mass
+            # from a neighbour each round and the aggregate covers all nodes.
+            ranks = (und.join(ranks.withColumnRenamed("kind", "sk").withColumnRenamed("name", "src"),
+                              ["sk", "src"])
+                     .groupBy(F.col("dk").alias("kind"), F.col("dst").alias("name"))
+                     .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("r") * F.col("p"))).alias("r")))
             done_rounds += 1
         ranks = ranks.checkpoint()
         delta = (ranks.join(block_start.withColumnRenamed("r", "_old"), ["kind", "name"])
