@@ -1,11 +1,10 @@
 """Graph views of AI activity: contributor centrality and repository communities.
 
-Both are iterative DataFrame jobs over an edge table that is written once to the shared
-checkpoint folder.  Each round is a join of the edges with the current node values and a
-partially aggregated ``groupBy`` on the target node, so a hub (a very busy repository)
-contributes pre-aggregated partial sums rather than all of its edges to one task.
-Lineage is cut with reliable ``checkpoint()`` every few rounds, so a lost executor
-recomputes at most those rounds.
+Both are iterative DataFrame jobs over an edge table.  Each round is a join of the edges
+with per-node values and a partially aggregated ``groupBy``, so a hub (a very busy
+repository) contributes pre-aggregated partial results rather than all of its edges to
+one task.  Lineage is cut with reliable ``checkpoint()`` to the shared checkpoint folder,
+so a lost executor recomputes at most a few rounds.
 """
 
 from __future__ import annotations
@@ -81,38 +80,65 @@ def contributor_rank(events: DataFrame) -> DataFrame:
     return ranked.select("username", "rank_score", "position")
 
 
-def repo_communities(events: DataFrame, check_every: int = 3) -> DataFrame:
+def _symmetric(e: DataFrame) -> DataFrame:
+    return (e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
+             .where(F.col("u") != F.col("v")).distinct())
+
+
+def _large_star(e: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the least node of its closed neighbourhood."""
+    m = e.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    return e.where(F.col("v") > F.col("u")).join(m, "u").select(
+        F.col("v").alias("u"), F.col("m").alias("v"))
+
+
+def _small_star(e: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the least of them."""
+    low = e.where(F.col("v") <= F.col("u"))
+    m = low.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    moved = low.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return moved.unionByName(m.select("u", F.col("m").alias("v")))
+
+
+def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 200) -> DataFrame:
+    """``(node, label)``: the least node of each node's connected component.
+
+    Alternates large-star and small-star steps until the edge set stops changing, which
+    takes O(log n) rounds; each step is a partial aggregate and a join, so a hub's edges
+    are spread over tasks rather than collected.  Lineage is cut after every step.
+    """
+    checkpoint_root(edges.sparkSession)
+    e = _symmetric(edges.select(F.col("u"), F.col("v"))).checkpoint()
+    for _ in range(max_rounds):
+        large = _symmetric(_large_star(e)).checkpoint()
+        small = _symmetric(_small_star(large)).checkpoint()
+        changed = (small.join(e, ["u", "v"], "left_anti").limit(1).count()
+                   + e.join(small, ["u", "v"], "left_anti").limit(1).count())
+        e = small
+        if changed == 0:
+            break
+    label = e.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("label"))
+    return (nodes.select(F.col("node").alias("u")).join(label, "u", "left")
+            .select(F.col("u").alias("node"), F.coalesce("label", F.col("u")).alias("label")))
+
+
+def repo_communities(events: DataFrame) -> DataFrame:
     """Connected components of repositories linked through shared non-bot users.
 
-    Min-label propagation over the user-repository graph: each repository starts with its
-    own name; each round a user takes the least label of their repositories and each
-    repository the least label of its users.  Converges to the least repository name of
-    each component.
+    Users and repositories are nodes of one graph; repository nodes are prefixed so that
+    they sort before user nodes, which makes each component's least node its least
+    repository name (binary order).  Repositories touched only by bots or null users are
+    single-node components.
     """
-    checkpoint_root(events.sparkSession)
-    repos = events.where(F.col("repo_name").isNotNull()).select("repo_name").distinct()
+    repo_node = F.concat(F.lit("0|"), F.col("repo_name"))
+    user_node = F.concat(F.lit("1|"), F.col("username"))
+    repos = (events.where(F.col("repo_name").isNotNull())
+             .select(repo_node.alias("node")).distinct())
     links = (events.where(F.col("username").isNotNull() & F.col("repo_name").isNotNull()
                           & ~is_bot_login(F.col("username")))
-             .select("username", "repo_name").distinct().checkpoint())
-    labels = repos.select("repo_name", F.col("repo_name").alias("label")).checkpoint()
-    i = 0
-    while True:
-        i += 1
-        user_min = (links.join(labels, "repo_name").groupBy("username")
-                    .agg(F.min("label").alias("ul")))
-        repo_min = (links.join(user_min, "username").groupBy("repo_name")
-                    .agg(F.min("ul").alias("rl")))
-        new = (labels.join(repo_min, "repo_name", "left")
-               .select("repo_name", F.least("label", F.coalesce("rl", "label")).alias("label")))
-        if i % check_every == 0:
-            new = new.checkpoint()
-            changed = (new.join(labels.withColumnRenamed("label", "_old"), "repo_name")
-                       .where(F.col("label") != F.col("_old")).limit(1).count())
-            labels = new
-            if changed == 0:
-                break
-        else:
-            labels = new
+             .select(user_node.alias("u"), repo_node.alias("v")).distinct())
+    labels = connected_components(links, repos)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
-        "repo_name", F.col("label").alias("component_id"), "component_size")
+        F.expr("substring(node, 3)").alias("repo_name"),
+        F.expr("substring(label, 3)").alias("component_id"), "component_size")
