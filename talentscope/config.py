@@ -8,7 +8,7 @@ changes code.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 # Inclusive range of archive shards (``yyyyMM``) that the scoring jobs read.
 MONTH_START = "202101"
@@ -164,7 +164,6 @@ class ScoringConfig:
     base_tier: str = BASE_TIER
     base_multiplier: float = BASE_MULTIPLIER
     taxonomy: tuple[KeywordGroup, ...] = TAXONOMY
-    extra: dict = field(default_factory=dict, compare=False, hash=False)
 
     def __post_init__(self):
         for kw in self.all_keywords():
