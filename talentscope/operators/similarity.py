@@ -18,11 +18,11 @@ Exact top-k (:func:`jaccard_top_k`)
     whose set size admits such a Jaccard added and scored.  The result is exact.
 
 Approximate neighbours (:func:`minhash_neighbours`)
-    MinHash signatures from ``xxhash64`` (one seed per hash) are cut into bands; users
-    agreeing on all rows of a band share a bucket.  Within a bucket each user is paired
-    with the next ``bucket_window`` members in name order, which keeps a huge bucket of
-    near-identical users linear instead of quadratic.  Candidates are then scored
-    exactly, so the reported estimate is the true Jaccard.
+    Users with identical sets are collapsed into classes, and MinHash signatures from
+    ``xxhash64`` (one seed per hash) over the distinct sets are cut into bands; sets
+    agreeing on all rows of a band share a bucket.  Small buckets pair all their sets;
+    oversized buckets are split with more MinHash rows rather than truncated.  Candidate
+    set pairs are then scored exactly, so the reported estimate is the true Jaccard.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from talentscope.functions.text import is_bot_login
 from talentscope.operators.ranking import top_k_per_group
+from talentscope.session import checkpoint_root
 
 
 def human_repo_memberships(events: DataFrame) -> DataFrame:
@@ -107,27 +108,92 @@ def jaccard_top_k(memb: DataFrame, k: int = 10, heavy_threshold: int = 1000) ->
     return final.select("username", F.col("rank").cast("int"), "neighbour", "shared_repos", "jaccard")
 
 
+def _minhash(memb: DataFrame, seeds: list[int]) -> DataFrame:
+    """Per user, the minimum ``xxhash64(seed, repo)`` for each seed (one MinHash row each)."""
+    return memb.groupBy("username").agg(*[
+        F.min(F.xxhash64(F.lit(seed), F.col("repo_name"))).alias(f"_h{seed}") for seed in seeds])
+
+
+def _bucket_pairs(buckets: DataFrame) -> DataFrame:
+    """All pairs within each ``(band, bucket)`` (callers keep buckets small)."""
+    other = buckets.select("band", "bucket", F.col("username").alias("neighbour"))
+    return (buckets.join(other, ["band", "bucket"])
+            .where(F.col("username") < F.col("neighbour")).select("username", "neighbour"))
+
+
 def minhash_neighbours(memb: DataFrame, min_repos: int = 3, bands: int = 20, rows: int = 3,
-                       min_jaccard: float = 0.4, k: int = 10, bucket_window: int = 50) -> DataFrame:
-    """Approximate neighbours among users with at least ``min_repos`` repositories."""
+                       min_jaccard: float = 0.4, k: int = 10, max_bucket: int = 256,
+                       split_rows: int = 2, max_splits: int = 6) -> DataFrame:
+    """Approximate neighbours among users with at least ``min_repos`` repositories.
+
+    Users with identical repository sets form a class.  For a user, members of one class
+    all have the same Jaccard, so only the first ``k`` names of each class (``k + 1`` of
+    the user's own class) can enter the user's top ``k``; the rest are never paired.
+    LSH then runs over the distinct sets only: a band bucket of at most ``max_bucket``
+    sets pairs all of them, and a larger bucket is split by ``split_rows`` further MinHash
+    rows, up to ``max_splits`` times.  Sets still sharing an oversized bucket after that
+    agree on ``rows + split_rows * max_splits`` MinHash values per band; they are paired
+    with their ``max_bucket`` successors in name order.
+    """
     sets = _sets(memb).where(F.col("_n") >= min_repos)
-    eligible = sets.select("username")
-    m = memb.join(eligible, "username")
-    nh = bands * rows
-    sig = m.groupBy("username").agg(*[
-        F.min(F.xxhash64(F.lit(i), F.col("repo_name"))).alias(f"_h{i}") for i in range(nh)])
+    keyed = sets.withColumn("_key", F.array_sort("_set"))
+    classes = keyed.groupBy("_key").agg(F.min("username").alias("_cls"))
+    members = keyed.join(classes, "_key").select("username", "_cls")
+    reps = classes.select(F.col("_cls").alias("username"))
+    rep_memb = memb.join(reps, "username")
+
+    seeds = list(range(bands * rows))
+    sig = _minhash(rep_memb, seeds)
     buckets = sig.select("username", F.explode(F.array(*[
         F.struct(F.lit(b).alias("band"),
                  F.xxhash64(*[F.col(f"_h{b * rows + j}") for j in range(rows)]).alias("bucket"))
         for b in range(bands)])).alias("_b")).select("username", "_b.band", "_b.bucket")
-    w = Window.partitionBy("band", "bucket").orderBy("username")
-    near = buckets.select("username", "band", "bucket", *[
-        F.lead("username", d).over(w).alias(f"_n{d}") for d in range(1, bucket_window + 1)])
-    pairs = (near.select("username", F.explode(F.array_compact(F.array(*[
-        F.col(f"_n{d}") for d in range(1, bucket_window + 1)]))).alias("neighbour"))
-        .distinct())
-    both = pairs.unionByName(pairs.select(F.col("neighbour").alias("username"),
-                                          F.col("username").alias("neighbour"))).distinct()
-    scored = _score_pairs(both, sets).where(F.col("jaccard") >= min_jaccard)
-    top = top_k_per_group(scored, ["username"], [F.col("jaccard").desc(), F.col("neighbour").asc()], k)
+
+    checkpoint_root(memb.sparkSession)
+    pair_parts = []
+    next_seed = len(seeds)
+    for _ in range(max_splits + 1):
+        # Each level reads its buckets twice; a checkpoint keeps the plan from doubling.
+        buckets = buckets.checkpoint()
+        size = buckets.groupBy("band", "bucket").agg(F.count(F.lit(1)).alias("_size"))
+        sized = buckets.join(size, ["band", "bucket"])
+        pair_parts.append(_bucket_pairs(sized.where(F.col("_size") <= max_bucket)
+                                        .select("username", "band", "bucket")))
+        big = sized.where(F.col("_size") > max_bucket).select("username", "band", "bucket")
+        if big.limit(1).count() == 0:
+            break
+        # Refine oversized buckets with further MinHash rows for those users only.
+        new_seeds = list(range(next_seed, next_seed + split_rows))
+        next_seed += split_rows
+        extra = _minhash(rep_memb.join(big.select("username").distinct(), "username"), new_seeds)
+        buckets = big.join(extra, "username").select(
+            "username", "band",
+            F.xxhash64("bucket", *[F.col(f"_h{x}") for x in new_seeds]).alias("bucket"))
+    else:
+        w = Window.partitionBy("band", "bucket").orderBy("username")
+        near = buckets.select("username", *[F.lead("username", d).over(w).alias(f"_n{d}")
+                                            for d in range(1, max_bucket + 1)])
+        pair_parts.append(near.select("username", F.explode(F.array_compact(F.array(*[
+            F.col(f"_n{d}") for d in range(1, max_bucket + 1)]))).alias("neighbour")))
+
+    rep_pairs = pair_parts[0]
+    for part in pair_parts[1:]:
+        rep_pairs = rep_pairs.unionByName(part)
+    rep_pairs = rep_pairs.distinct()
+    rep_sets = sets.join(reps, "username")
+    scored = _score_pairs(rep_pairs.unionByName(rep_pairs.select(
+        F.col("neighbour").alias("username"), F.col("username").alias("neighbour"))), rep_sets)
+    similar = scored.where(F.col("jaccard") >= min_jaccard).select(
+        F.col("username").alias("_cls"), F.col("neighbour").alias("_other"), "jaccard")
+
+    first = top_k_per_group(members, ["_cls"], [F.col("username").asc()], k + 1, rank_col="_pos")
+    own = (members.join(first.select("_cls", F.col("username").alias("neighbour")), "_cls")
+           .where(F.col("username") != F.col("neighbour"))
+           .select("username", "neighbour", F.lit(1.0).alias("jaccard")))
+    firsts = first.where(F.col("_pos") <= k).select(F.col("_cls").alias("_other"),
+                                                    F.col("username").alias("neighbour"))
+    cross = (members.join(similar, "_cls").join(firsts, "_other")
+             .select("username", "neighbour", "jaccard"))
+    top = top_k_per_group(own.unionByName(cross), ["username"],
+                          [F.col("jaccard").desc(), F.col("neighbour").asc()], k)
     return top.select("username", "neighbour", F.col("jaccard").alias("est_jaccard"))
