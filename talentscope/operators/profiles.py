@@ -8,6 +8,7 @@ key, so the join is one-to-one and never multiplies event-derived rows.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,6 +61,33 @@ def merge_current_profiles(current: DataFrame | None, batch: DataFrame) -> DataF
     return b.select("actor_id", *[F.col(f"_b.{c}").alias(c) for c in snap_cols], "snapshot_times")
 
 
+def merge_into_current(table_path: str, batch: DataFrame, buckets: int = 64) -> None:
+    """Merge a batch of snapshots into the current-profile table stored at ``table_path``.
+
+    The table is partitioned by a hash bucket of ``actor_id``.  Only the buckets the batch
+    touches are read, merged and rewritten (dynamic partition overwrite, committed after
+    every task has read its input); all other buckets are left as they are.
+    """
+    spark = batch.sparkSession
+    bucket = F.pmod(F.xxhash64("actor_id"), F.lit(buckets)).cast("int")
+    batch = batch.where(F.col("actor_id").isNotNull())
+    touched = [r[0] for r in batch.select(bucket).distinct().collect()]
+    if not touched:
+        return
+    try:
+        current = (spark.read.parquet(table_path).where(F.col("_bucket").isin(*touched))
+                   .drop("_bucket"))
+    except AnalysisException:
+        current = None
+    merged = merge_current_profiles(current, batch).withColumn("_bucket", bucket)
+    (merged.repartition("_bucket").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(table_path))
+
+
+def read_current(spark, table_path: str) -> DataFrame:
+    return spark.read.parquet(table_path).drop("_bucket")
+
+
 def current_profile_view(merged: DataFrame) -> DataFrame:
     """The published current-profile columns of a merged table."""
     return merged.select(

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,21 +107,16 @@ def current_profiles_upsert(spark: SparkSession, base_dir: str, out_dir: str | N
     """Maintain the current-profile table by merging the snapshots in several batches.
 
     The snapshots are split into ``batches`` deterministic slices by a hash of
-    (actor_id, snapshot_at), so batches arrive in no particular time order, and merged
-    one after another into a Parquet table; each merge writes a new table version and
-    the last version is returned.
+    (actor_id, snapshot_at), so batches arrive in no particular time order, and merged one
+    after another into a table bucketed by account; each merge rewrites only the buckets
+    its accounts fall in.
     """
     out = out_dir or scratch_path(spark, "current_profiles")
     profiles = table(spark, base_dir, "profiles")
-    bucket = F.pmod(F.xxhash64("actor_id", "snapshot_at"), F.lit(batches))
-    current = None
+    slice_of = F.pmod(F.xxhash64("actor_id", "snapshot_at"), F.lit(batches))
     for i in range(batches):
-        batch = profiles.where(bucket == i)
-        merged = P.merge_current_profiles(current, batch)
-        path = os.path.join(out, f"v{i:05d}")
-        merged.write.mode("overwrite").parquet(path)
-        current = spark.read.parquet(path)
-    return P.current_profile_view(current)
+        P.merge_into_current(out, profiles.where(slice_of == i))
+    return P.current_profile_view(P.read_current(spark, out))
 
 
 # Reference SQL (DuckDB), used by the tests to check the jobs above.

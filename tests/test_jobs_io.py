@@ -185,3 +185,19 @@ def test_streaming_hourly_counts_match_batch(spark):
         F.count_distinct("username").alias("user_count"),
         F.sum("event_score").alias("total_score")))
     assert got == want
+
+
+def test_profile_merge_ignores_order_batching_and_repeats(spark):
+    from talentscope.operators import profiles as P
+
+    profiles = table(spark, data_dir(SF), "profiles")
+    one = tempfile.mkdtemp(prefix="current-one-")
+    P.merge_into_current(one, profiles)
+    many = tempfile.mkdtemp(prefix="current-many-")
+    slices = [profiles.where(F.pmod(F.xxhash64("snapshot_at"), F.lit(4)) == i) for i in range(4)]
+    for part in reversed(slices):
+        P.merge_into_current(many, part, buckets=8)
+    P.merge_into_current(many, slices[0], buckets=8)  # a repeated batch changes nothing
+    a = spark_rows(P.current_profile_view(P.read_current(spark, one)))
+    b = spark_rows(P.current_profile_view(P.read_current(spark, many)))
+    assert a == b
