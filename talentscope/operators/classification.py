@@ -113,3 +113,24 @@ def rescore_by_current_name(raw_in_range: DataFrame, repos: DataFrame,
     scored = score_events(kept, config, name_column="current_name")
     return scored.select("event_id", "username", "event_type", "repo_id", "original_name",
                          "current_name", "created_at", "repo_tier", "event_score")
+
+
+def keyword_first_seen(events: DataFrame, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+    """First UTC month in which each keyword admitted an event, and that month's activity.
+
+    Keywords without any event are left out.  Per-keyword work runs on distinct
+    (name, month) pairs, never on raw events.
+    """
+    name_month = (events.where(F.col("created_at").isNotNull())
+                  .groupBy("repo_name", "month").agg(F.count(F.lit(1)).alias("_n"),
+                                                     F.sum("event_score").alias("_s")))
+    kw = (name_month.select("repo_name").distinct()
+          .select("repo_name", F.explode(K.matched_keywords(F.lower(F.col("repo_name")), config))
+                  .alias("keyword")))
+    hits = name_month.join(kw, "repo_name")
+    first = hits.groupBy("keyword").agg(F.min("month").alias("first_month"))
+    return (hits.join(first, "keyword").where(F.col("month") == F.col("first_month"))
+            .groupBy("keyword", "first_month").agg(
+                F.sum("_n").alias("first_month_events"),
+                F.count_distinct("repo_name").alias("first_month_repos"),
+                F.sum("_s").alias("first_month_score")))

@@ -223,3 +223,20 @@ def fork_root_attribution(events: DataFrame, repos: DataFrame) -> DataFrame:
     return agg.join(names, "root_id", "left").select(
         "root_id", "root_name", "repos_in_tree", "event_count", "fork_events", "total_score")
 
+
+
+def repo_language_mix(events: DataFrame, repos: DataFrame) -> DataFrame:
+    """Per (UTC month, main repository language): events, users, score and share of the month.
+
+    The language comes from the repository table by id; repositories without a row or a
+    language count under ``UNKNOWN``.
+    """
+    lang = repos.select("repo_id", F.coalesce("language", F.lit("UNKNOWN")).alias("language"))
+    ev = (events.where(F.col("created_at").isNotNull()).join(lang, "repo_id", "left")
+          .withColumn("language", F.coalesce("language", F.lit("UNKNOWN"))))
+    per = ev.groupBy("month", "language").agg(
+        F.count(F.lit(1)).alias("event_count"),
+        F.count_distinct("username").alias("user_count"),
+        F.sum("event_score").alias("total_score"))
+    w = Window.partitionBy("month")
+    return per.withColumn("score_share", F.col("total_score") / F.sum("total_score").over(w))

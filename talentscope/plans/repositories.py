@@ -243,3 +243,16 @@ SELECT event_id, username, event_type, repo_id, original_name, current_name, cre
        {_tier_case('key')} AS repo_tier,
        CAST({_weight_case('event_type')} AS DOUBLE) * {_multiplier_case(_tier_case('key'))} AS event_score
 FROM k WHERE {_keyword_filter('key')}"""
+
+
+def repo_language_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly AI activity by main repository language."""
+    return R.repo_language_mix(ai_events(spark, base_dir), table(spark, base_dir, "repos"))
+
+
+REPO_LANGUAGE_MIX_SQL = f"""WITH {AI_EVENTS_CTE},
+m AS (SELECT ai.month, coalesce(r.language, 'UNKNOWN') AS language, count(*) AS event_count,
+             count(DISTINCT ai.username) AS user_count, sum(ai.event_score) AS total_score
+      FROM ai LEFT JOIN repos r ON r.repo_id = ai.repo_id
+      WHERE ai.created_at IS NOT NULL GROUP BY 1, 2)
+SELECT *, total_score / sum(total_score) OVER (PARTITION BY month) AS score_share FROM m"""

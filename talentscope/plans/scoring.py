@@ -184,3 +184,18 @@ n AS (SELECT repo_name, repo_key, count(*) AS event_count, sum(event_score) AS t
 SELECT repo_name, list_sort(list_filter({_keyword_list()}, lambda k: contains(repo_key, k))) AS matched_keywords,
        event_count, total_score
 FROM n WHERE NOT regexp_matches(repo_key, '(^|[^a-z0-9])({_alternation(sorted(_all_keywords(), key=lambda k: (-len(k), k)))})($|[^a-z0-9])')"""
+
+
+def keyword_first_seen(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First month each taxonomy keyword admitted AI activity, to date emerging technology."""
+    return C.keyword_first_seen(ai_events(spark, base_dir))
+
+
+KEYWORD_FIRST_SEEN_SQL = f"""WITH {AI_EVENTS_CTE},
+kw AS (SELECT unnest({_keyword_list()}) AS keyword),
+h AS (SELECT kw.keyword, ai.month, ai.repo_name, ai.event_score FROM ai
+      JOIN kw ON contains(ai.repo_key, kw.keyword) WHERE ai.created_at IS NOT NULL),
+f AS (SELECT keyword, min(month) AS first_month FROM h GROUP BY keyword)
+SELECT h.keyword, f.first_month, count(*) AS first_month_events,
+       count(DISTINCT h.repo_name) AS first_month_repos, sum(h.event_score) AS first_month_score
+FROM h JOIN f ON h.keyword = f.keyword AND h.month = f.first_month GROUP BY h.keyword, f.first_month"""

@@ -87,6 +87,8 @@ CASES = {
                                  trends.TALENT_DASHBOARD_MONTHLY_SQL),
     "false_positive_candidates": (scoring.false_positive_candidates,
                                   scoring.FALSE_POSITIVE_CANDIDATES_SQL),
+    "keyword_first_seen": (scoring.keyword_first_seen, scoring.KEYWORD_FIRST_SEEN_SQL),
+    "repo_language_mix": (repositories.repo_language_mix, repositories.REPO_LANGUAGE_MIX_SQL),
 }
 
 
