@@ -185,3 +185,19 @@ def user_sessions(events: DataFrame, gap_seconds: int = 1800,
          .alias("repo_count"),
     ).select("username", F.col("session_index").cast("long"), "session_start", "session_end",
              F.col("event_count").cast("long"), "total_score", "repo_count")
+
+
+def user_first_ai_repo(events: DataFrame) -> DataFrame:
+    """Each user's entry point: the repository of their earliest AI event and its tier.
+
+    Ties at the same instant go to the smaller repository name; rows without a time are
+    left out.  A struct minimum keeps this a partially aggregated ``groupBy``.
+    """
+    first = F.min(F.struct("created_at", "repo_name", "repo_tier", "event_type", "month"))
+    return (_with_user(events).where(F.col("created_at").isNotNull())
+            .groupBy("username").agg(first.alias("_f"), F.count(F.lit(1)).alias("event_count"))
+            .select("username", F.col("_f.repo_name").alias("first_repo"),
+                    F.col("_f.repo_tier").alias("first_repo_tier"),
+                    F.col("_f.event_type").alias("first_event_type"),
+                    F.col("_f.created_at").alias("first_seen"),
+                    F.col("_f.month").alias("first_month"), "event_count"))

@@ -201,3 +201,16 @@ def next_month_activity_forecast(spark: SparkSession, base_dir: str) -> DataFram
     from talentscope.operators import models
 
     return models.forecast_next_month(U.user_monthly_scores(ai_events(spark, base_dir)))
+
+
+def user_first_ai_repo(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each user's first AI repository, its tier and when they arrived."""
+    return U.user_first_ai_repo(ai_events(spark, base_dir))
+
+
+USER_FIRST_AI_REPO_SQL = f"""WITH {AI_EVENTS_CTE},
+f AS (SELECT username, min({{'t': created_at, 'r': repo_name, 'tier': repo_tier, 'e': event_type,
+                             'm': month}}) AS f, count(*) AS event_count
+      FROM ai WHERE username IS NOT NULL AND created_at IS NOT NULL GROUP BY username)
+SELECT username, f.r AS first_repo, f.tier AS first_repo_tier, f.e AS first_event_type,
+       f.t AS first_seen, f.m AS first_month, event_count FROM f"""

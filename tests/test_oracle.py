@@ -89,6 +89,7 @@ CASES = {
                                   scoring.FALSE_POSITIVE_CANDIDATES_SQL),
     "keyword_first_seen": (scoring.keyword_first_seen, scoring.KEYWORD_FIRST_SEEN_SQL),
     "repo_language_mix": (repositories.repo_language_mix, repositories.REPO_LANGUAGE_MIX_SQL),
+    "user_first_ai_repo": (users.user_first_ai_repo, users.USER_FIRST_AI_REPO_SQL),
 }
 
 
