@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from talentscope.operators import categories, graph, models, similarity
+from talentscope.operators import incremental as I
 from talentscope.operators import users as U
 from talentscope.plans.common import ai_events
 from talentscope.plans.scoring import AI_EVENTS_CTE
+from talentscope.session import scratch_path
+from talentscope.sources.archive import table_path
 
 
 def user_scores(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -147,10 +151,6 @@ def monthly_scoring_refresh(spark: SparkSession, base_dir: str, out_dir: str | N
     Each run picks up to ``shards_per_run`` unprocessed shards in ascending order, as a
     scheduled job would after each delivery, and upserts the user-month table.
     """
-    from talentscope.operators import incremental as I
-    from talentscope.session import scratch_path
-    from talentscope.sources.archive import table_path
-
     state = out_dir or scratch_path(spark, "monthly_scoring_refresh")
     path = table_path(base_dir, "archive_events")
     while I.refresh_monthly_scores(spark, path, state, max_shards=shards_per_run):
@@ -160,36 +160,26 @@ def monthly_scoring_refresh(spark: SparkSession, base_dir: str, out_dir: str | N
 
 def contributor_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     """Users ranked by PageRank in the weighted user-repository graph of AI activity."""
-    from talentscope.operators import graph
-
     return graph.contributor_rank(ai_events(spark, base_dir))
 
 
 def repo_communities(spark: SparkSession, base_dir: str) -> DataFrame:
     """AI repositories grouped into components linked by shared human contributors."""
-    from talentscope.operators import graph
-
     return graph.repo_communities(ai_events(spark, base_dir))
 
 
 def user_similarity_topk(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each human user's ten most similar users by Jaccard of their AI repository sets."""
-    from talentscope.operators import similarity
-
     return similarity.jaccard_top_k(similarity.human_repo_memberships(ai_events(spark, base_dir)))
 
 
 def similar_users_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """MinHash-banded neighbours for users with at least three AI repositories."""
-    from talentscope.operators import similarity
-
     return similarity.minhash_neighbours(similarity.human_repo_memberships(ai_events(spark, base_dir)))
 
 
 def user_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Engagement personas: k-means over each user's technology-group profile and volume."""
-    from talentscope.operators import categories, models
-
     ev = ai_events(spark, base_dir)
     scores = U.user_scores(ev)
     profile = categories.category_user_profile(categories.repo_category_tags(ev), scores)
@@ -198,8 +188,6 @@ def user_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def next_month_activity_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each user's forecast AI score for the month after the data ends."""
-    from talentscope.operators import models
-
     return models.forecast_next_month(U.user_monthly_scores(ai_events(spark, base_dir)))
 
 
