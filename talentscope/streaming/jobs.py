@@ -44,6 +44,21 @@ def archive_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return file_stream(spark, path, ARCHIVE_SCHEMA, max_files_per_trigger)
 
 
+_STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+_DEFAULT_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+_ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (off the JVM heap) unless another store was chosen.
+
+    The provider is recorded in a query's checkpoint when the query first starts, so a
+    restarted query keeps the store it began with.
+    """
+    if spark.conf.get(_STATE_PROVIDER_KEY, _DEFAULT_PROVIDER) == _DEFAULT_PROVIDER:
+        spark.conf.set(_STATE_PROVIDER_KEY, _ROCKSDB_PROVIDER)
+
+
 def _run(writer, available_now: bool = True) -> StreamingQuery:
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -71,8 +86,9 @@ def start_dedup_events(stream: DataFrame, sink: str, checkpoint: str, available_
     """Emit the first copy of each event id; ids seen in earlier batches are remembered in state.
 
     The state holds every id seen, so the query is exact whatever the delay between
-    copies; use the RocksDB state store provider for archive-scale state.
+    copies; it is kept in RocksDB (see :func:`prefer_rocksdb_state`).
     """
+    prefer_rocksdb_state(stream.sparkSession)
     dedup = stream.dropDuplicates(["event_id"]).select(*ARCHIVE_COLUMNS)
     w = (dedup.writeStream.format("parquet").partitionBy("shard")
          .option("checkpointLocation", checkpoint).option("path", sink))
@@ -110,6 +126,7 @@ def read_ingested(spark: SparkSession, accepted_sink: str) -> DataFrame:
 # --- continuously updated aggregates --------------------------------------------------
 
 def _upsert_batches(agg: DataFrame, sink: str, checkpoint: str, available_now: bool):
+    prefer_rocksdb_state(agg.sparkSession)
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(sink))
@@ -170,6 +187,7 @@ def start_late_event_watermark(stream: DataFrame, sink: str, checkpoint: str,
     Rows older than the watermark when they arrive are dropped; each hour is written
     once, in append mode, when it can no longer change.
     """
+    prefer_rocksdb_state(stream.sparkSession)
     ev = enriched_events(stream, config).where(F.col("created_at").isNotNull())
     agg = (ev.withWatermark("created_at", delay)
            .groupBy(F.window("created_at", "1 hour").alias("w"))
