@@ -34,6 +34,37 @@ def filter_month_range(df: DataFrame, start: str = DEFAULT_CONFIG.month_start,
     return df.where(F.col(column).between(start, end))
 
 
+def normalize_repo_name(df: DataFrame, name_column: str = "repo_name") -> DataFrame:
+    """Add ``repo_key``: the lower-cased name used for matching (the name keeps its case)."""
+    return df.withColumn("repo_key", F.lower(F.col(name_column)))
+
+
+def filter_literal_keyword(df: DataFrame, keyword: str = "llama.cpp") -> DataFrame:
+    """Keep rows whose ``repo_key`` contains ``keyword`` literally (dots are not wildcards)."""
+    return df.where(F.col("repo_key").contains(keyword))
+
+
+def filter_keyword_taxonomy(df: DataFrame, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Keep rows whose ``repo_key`` contains any taxonomy keyword (one trie-factored ``rlike``)."""
+    return df.where(K.is_ai_name(F.col("repo_key"), config))
+
+
+def event_type_weight(df: DataFrame, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Add ``event_weight`` from the exact, case-sensitive event type."""
+    return df.withColumn("event_weight", K.event_weight(F.col("event_type"), config))
+
+
+def repo_tier_multiplier(df: DataFrame, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Add ``repo_tier`` (first matching tier, else the base tier) and ``repo_multiplier``."""
+    return (df.withColumn("repo_tier", K.repo_tier(F.col("repo_key"), config))
+              .withColumn("repo_multiplier", K.tier_multiplier(F.col("repo_tier"), config)))
+
+
+def event_score(df: DataFrame) -> DataFrame:
+    """Add ``event_score`` = weight x multiplier (a multiple of 0.5 between 1 and 150)."""
+    return df.withColumn("event_score", F.col("event_weight") * F.col("repo_multiplier"))
+
+
 def filter_ai_events(raw: DataFrame, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
     """Archive rows in range whose lower-cased repository name contains a keyword.
 
@@ -66,14 +97,10 @@ def project_event_fields(ai_raw: DataFrame, extra: dict | None = None) -> DataFr
 def score_events(events: DataFrame, config: ScoringConfig = DEFAULT_CONFIG,
                  name_column: str = "repo_name") -> DataFrame:
     """Add ``repo_key``, ``event_weight``, ``repo_tier``, ``repo_multiplier``, ``event_score``."""
-    return (
-        events
-        .withColumn("repo_key", F.lower(F.col(name_column)))
-        .withColumn("event_weight", K.event_weight(F.col("event_type"), config))
-        .withColumn("repo_tier", K.repo_tier(F.col("repo_key"), config))
-        .withColumn("repo_multiplier", K.tier_multiplier(F.col("repo_tier"), config))
-        .withColumn("event_score", F.col("event_weight") * F.col("repo_multiplier"))
-    )
+    return (normalize_repo_name(events, name_column)
+            .transform(event_type_weight, config)
+            .transform(repo_tier_multiplier, config)
+            .transform(event_score))
 
 
 def enriched_events(raw: DataFrame, config: ScoringConfig = DEFAULT_CONFIG,

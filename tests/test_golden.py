@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from talentscope import config
 from talentscope.operators import categories, classification, users
+from talentscope.operators import scoring as S
 from talentscope.plans import scoring
 from talentscope.sources.archive import ARCHIVE_SCHEMA
 
@@ -159,3 +160,12 @@ def test_false_positive_candidates_examples(spark):
     got = {r.repo_name: r.matched_keywords
            for r in classification.false_positive_candidates(df).collect()}
     assert got == {"acme/ctrl-panel": ["trl"], "acme/tomb-raider": ["aider"]}
+
+
+def test_step_operators_compose_like_the_filter(spark):
+    names = spark.createDataFrame([(n,) for n, *_ in NAMES], "repo_name string")
+    keyed = S.normalize_repo_name(names)
+    literal = {r.repo_name for r in S.filter_literal_keyword(keyed).collect()}
+    assert literal == {"acme/llama.cpp", "acme/ollama-llama.cpp"}
+    kept = {r.repo_name for r in S.filter_keyword_taxonomy(keyed).collect()}
+    assert kept == {n for n, k, *_ in NAMES if k}
