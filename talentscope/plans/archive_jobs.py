@@ -33,6 +33,12 @@ def ingest_raw_archive(spark: SparkSession, base_dir: str, out_dir: str | None =
     return raw_json.read_ingested_outcome(spark, out, "accepted")
 
 
+def ingest_fetched_files(spark: SparkSession, json_path: str, out_dir: str) -> DataFrame:
+    """Ingest fetched newline-delimited JSON files (plain or gzip) into the archive layout."""
+    raw_json.ingest_raw_archive(raw_json.read_fetched_files(spark, json_path), out_dir)
+    return raw_json.read_ingested_outcome(spark, out_dir, "accepted")
+
+
 def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
     return Q.late_arrivals(archive(spark, base_dir))
 

@@ -10,7 +10,7 @@ line goes to the quarantine with its file, line number and a reason.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from talentscope.functions.timekeys import utc_month
@@ -104,3 +104,17 @@ def read_ingested_outcome(spark, out_path: str, outcome: str):
         return read_accepted(spark, path)
     schema = ACCEPTED_SCHEMA + ", reason string, line string"
     return spark.read.schema(schema).parquet(path).select(*REJECTED_COLUMNS)
+
+
+def read_fetched_files(spark, path: str):
+    """Fetched newline-delimited JSON files (plain or ``.gz``) as ``(file, line_no, line)``.
+
+    A gzip file is one split; a plain file may be split, and its splits are read in
+    offset order, so the ids Spark assigns increase with the position in the file and
+    ``row_number`` over them per file gives 1-based line numbers.
+    """
+    lines = (spark.read.option("lineSep", "\n").text(path)
+             .select(F.input_file_name().alias("file"), F.col("value").alias("line"),
+                     F.monotonically_increasing_id().alias("_pos")))
+    w = Window.partitionBy("file").orderBy("_pos")
+    return lines.select("file", F.row_number().over(w).cast("long").alias("line_no"), "line")

@@ -38,3 +38,25 @@ def test_acceptance_rules(spark):
     assert parsed[7].reason == "not a JSON object" and parsed[8].reason == "not a JSON object"
     assert parsed[9].reason == "missing created_at"
     assert parsed[10].reason == "unparseable created_at"
+
+
+def test_fetched_files_plain_and_gzip(spark):
+    import gzip
+    import os
+    import tempfile
+
+    from talentscope.plans import archive_jobs
+
+    src = tempfile.mkdtemp(prefix="fetched-")
+    good = [line for _, _, line in LINES[:2]]
+    with open(os.path.join(src, "2021-01-31-23.json"), "w") as f:
+        f.write("\n".join(good + [LINES[4][2]]) + "\n")
+    with gzip.open(os.path.join(src, "2021-02-01-0.json.gz"), "wt") as f:
+        f.write("\n".join([LINES[2][2], good[0]]) + "\n")
+    out = tempfile.mkdtemp(prefix="fetched-out-")
+    got = archive_jobs.ingest_fetched_files(spark, src, out).collect()
+    by_file = {(os.path.basename(r.source_file), r.line_no) for r in got}
+    assert by_file == {("2021-01-31-23.json", 1), ("2021-01-31-23.json", 2),
+                       ("2021-02-01-0.json.gz", 2)}
+    quarantine = raw_json.read_ingested_outcome(spark, out, "quarantine").collect()
+    assert sorted(r.reason for r in quarantine) == ["missing created_at", "not a JSON object"]
