@@ -38,3 +38,21 @@ def test_top_k_limits_before_the_shuffle(spark):
 def test_user_rollup_aggregates_partially(spark):
     text = _plan(users.user_scores(spark, data_dir("sf0.01")))
     assert "partial_sum" in text and "EvalPython" not in text
+
+
+def test_partitioned_archive_prunes_shards_and_scores_alike(spark):
+    import os
+    import tempfile
+
+    from talentscope.sources.archive import ARCHIVE_SCHEMA
+    from tests.conftest import spark_rows
+
+    flat = data_dir("sf0.01")
+    folder = tempfile.mkdtemp(prefix="sharded-")
+    (spark.read.schema(ARCHIVE_SCHEMA).parquet(os.path.join(flat, "archive_events.parquet"))
+     .write.partitionBy("shard").parquet(os.path.join(folder, "archive_events")))
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    df = scoring.scored_events(spark, folder)
+    text = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(shard" in text and "202101" in text
+    assert spark_rows(df) == spark_rows(scoring.scored_events(spark, flat))
