@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -119,9 +120,20 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, name)
 
 
+def _read_first(spark: SparkSession, schema, base_dir: str, name: str) -> DataFrame:
+    path = table_path(base_dir, name)
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        # On remote storage the existence check is left to Spark: try ``<name>/`` next.
+        if path.endswith(".parquet"):
+            return spark.read.schema(schema).parquet(os.path.join(base_dir, name))
+        raise
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one of the known tables with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+    return _read_first(spark, SCHEMAS[name], base_dir, name)
 
 
 def scan_monthly_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -130,4 +142,4 @@ def scan_monthly_archive(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_archive(spark: SparkSession, base_dir: str) -> DataFrame:
-    return scan_monthly_archive(spark, table_path(base_dir, "archive_events"))
+    return _read_first(spark, ARCHIVE_SCHEMA, base_dir, "archive_events")
