@@ -155,3 +155,35 @@ def test_classifier_beats_keywords_on_held_out(spark):
     kw_acc = sum(r.kw == r.y for r in rows) / len(rows)
     assert auc >= 0.85 and acc >= kw_acc
     assert pred.count() == table(spark, folder, "repos").count()
+
+
+def test_personas_and_forecast_cover_every_user_once(spark):
+    from talentscope.plans import users as jobs
+
+    folder = data_dir("sf0.01")
+    users = {r.username for r in U.user_scores(ai_events(spark, folder)).collect()}
+    clusters = jobs.user_clusters(spark, folder).collect()
+    assert sorted(r.username for r in clusters) == sorted(users)
+    sizes = collections.Counter(r.cluster_id for r in clusters)
+    assert all(r.cluster_size == sizes[r.cluster_id] for r in clusters)
+    assert all(r.persona is not None for r in clusters)
+    forecast = jobs.next_month_activity_forecast(spark, folder).collect()
+    assert sorted(r.username for r in forecast) == sorted(users)
+    assert all(r.predicted_score >= 0 for r in forecast)
+    assert len({(r.last_month, r.forecast_month) for r in forecast}) == 1
+
+
+def test_watermarked_hours_match_batch_when_nothing_is_late(spark):
+    from talentscope.functions.timekeys import utc_hour_start
+    from talentscope.plans import streams
+
+    folder = data_dir("sf0.01")
+    got = {r.hour_start: (r.event_count, r.total_score)
+           for r in streams.streaming_late_event_watermark(spark, folder).collect()}
+    ev = ai_events(spark, folder).where(F.col("created_at").isNotNull())
+    want = {r.h: (r.n, r.s) for r in ev.groupBy(utc_hour_start(F.col("created_at")).alias("h"))
+            .agg(F.count(F.lit(1)).alias("n"), F.sum("event_score").alias("s")).collect()}
+    # One micro-batch holds everything, so no row is late; hours not yet past the final
+    # watermark are simply not emitted.
+    assert got and set(got) <= set(want)
+    assert all(got[h] == want[h] for h in got)
