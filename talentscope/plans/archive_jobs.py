@@ -107,3 +107,5 @@ FROM (SELECT repo.id AS repo_id, repo.name AS repo_name, min(created_at) AS firs
 LEFT JOIN repos r ON r.repo_id = e.repo_id"""
 
 DEDUP_ARCHIVE_EVENTS_SQL = """SELECT DISTINCT ON (event_id) * FROM archive_events"""
+
+COMPACT_ARCHIVE_SHARDS_SQL = """SELECT * FROM archive_events"""

@@ -186,3 +186,10 @@ f AS (SELECT keyword, min(month) AS first_month FROM h GROUP BY keyword)
 SELECT h.keyword, f.first_month, count(*) AS first_month_events,
        count(DISTINCT h.repo_name) AS first_month_repos, sum(h.event_score) AS first_month_score
 FROM h JOIN f ON h.keyword = f.keyword AND h.month = f.first_month GROUP BY h.keyword, f.first_month"""
+
+AI_EVENT_EXTRACT_SQL = f"""
+SELECT * FROM archive_events
+WHERE shard BETWEEN '202101' AND '202603' AND {_keyword_filter('lower(repo.name)')}"""
+
+EXPORT_SCORED_EVENTS_SQL = f"""WITH {AI_EVENTS_CTE}
+SELECT username, event_type, repo_name, created_at, event_score, shard FROM ai"""

@@ -12,6 +12,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from talentscope.plans.archive_jobs import DEDUP_ARCHIVE_EVENTS_SQL
+from talentscope.plans.scoring import AI_EVENTS_CTE
+from talentscope.plans.trends import _TAGS_CTE
+from talentscope.plans.users import USER_MONTHLY_SCORES_SQL
 from talentscope.session import scratch_path
 from talentscope.sources.archive import (ARCHIVE_COLUMNS, RAW_LINES_SCHEMA, scan_monthly_archive,
                                          table_path)
@@ -67,3 +71,18 @@ def streaming_raw_ingest(spark: SparkSession, base_dir: str, out_dir: str | None
     J.start_raw_ingest(lines, accepted, os.path.join(out, "quarantine"),
                        os.path.join(out, "checkpoint"))
     return J.read_ingested(spark, accepted)
+
+
+# Reference SQL (DuckDB): the final sink content equals these batch results.
+STREAMING_SCORED_EVENTS_SQL = f"""WITH {AI_EVENTS_CTE}
+SELECT event_id, username, event_type, repo_name, created_at, shard, event_score FROM ai"""
+
+STREAMING_DEDUP_EVENTS_SQL = DEDUP_ARCHIVE_EVENTS_SQL
+
+STREAMING_USER_MONTHLY_SCORES_SQL = USER_MONTHLY_SCORES_SQL
+
+STREAMING_HOURLY_CATEGORY_COUNTS_SQL = f"""WITH {AI_EVENTS_CTE}, {_TAGS_CTE}
+SELECT make_timestamp(epoch_us(created_at) - epoch_us(created_at) % 3600000000) AS hour_start,
+       category_id, count(*) AS event_count, count(DISTINCT username) AS user_count,
+       sum(event_score) AS total_score
+FROM tags WHERE created_at IS NOT NULL GROUP BY 1, 2"""

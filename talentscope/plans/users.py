@@ -202,3 +202,5 @@ f AS (SELECT username, min({{'t': created_at, 'r': repo_name, 'tier': repo_tier,
       FROM ai WHERE username IS NOT NULL AND created_at IS NOT NULL GROUP BY username)
 SELECT username, f.r AS first_repo, f.tier AS first_repo_tier, f.e AS first_event_type,
        f.t AS first_seen, f.m AS first_month, event_count FROM f"""
+
+MONTHLY_SCORING_REFRESH_SQL = USER_MONTHLY_SCORES_SQL

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from talentscope.plans import archive_jobs, repositories, scoring, talent, trends, users
+from talentscope.plans import archive_jobs, repositories, scoring, streams, talent, trends, users
 from tests.conftest import data_dir, duck_for, duck_rows, spark_rows
 
 CASES = {
@@ -90,6 +90,18 @@ CASES = {
     "keyword_first_seen": (scoring.keyword_first_seen, scoring.KEYWORD_FIRST_SEEN_SQL),
     "repo_language_mix": (repositories.repo_language_mix, repositories.REPO_LANGUAGE_MIX_SQL),
     "user_first_ai_repo": (users.user_first_ai_repo, users.USER_FIRST_AI_REPO_SQL),
+    "ai_event_extract": (scoring.ai_event_extract, scoring.AI_EVENT_EXTRACT_SQL),
+    "export_scored_events": (scoring.export_scored_events, scoring.EXPORT_SCORED_EVENTS_SQL),
+    "compact_archive_shards": (archive_jobs.compact_archive_shards,
+                               archive_jobs.COMPACT_ARCHIVE_SHARDS_SQL),
+    "monthly_scoring_refresh": (users.monthly_scoring_refresh, users.MONTHLY_SCORING_REFRESH_SQL),
+    "streaming_scored_events": (streams.streaming_scored_events,
+                                streams.STREAMING_SCORED_EVENTS_SQL),
+    "streaming_dedup_events": (streams.streaming_dedup_events, streams.STREAMING_DEDUP_EVENTS_SQL),
+    "streaming_user_monthly_scores": (streams.streaming_user_monthly_scores,
+                                      streams.STREAMING_USER_MONTHLY_SCORES_SQL),
+    "streaming_hourly_category_counts": (streams.streaming_hourly_category_counts,
+                                         streams.STREAMING_HOURLY_CATEGORY_COUNTS_SQL),
 }
 
 
