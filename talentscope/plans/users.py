@@ -204,3 +204,16 @@ SELECT username, f.r AS first_repo, f.tier AS first_repo_tier, f.e AS first_even
        f.t AS first_seen, f.m AS first_month, event_count FROM f"""
 
 MONTHLY_SCORING_REFRESH_SQL = USER_MONTHLY_SCORES_SQL
+
+# All-pairs statement of the same result; only suitable for small test tables.
+USER_SIMILARITY_TOPK_SQL = f"""WITH {AI_EVENTS_CTE},
+m AS (SELECT DISTINCT username, repo_name FROM ai
+      WHERE username IS NOT NULL AND NOT lower(username) LIKE '%[bot]'),
+n AS (SELECT username, count(*) AS c FROM m GROUP BY username),
+p AS (SELECT a.username, b.username AS neighbour, count(*) AS shared FROM m a
+      JOIN m b ON a.repo_name = b.repo_name AND a.username <> b.username GROUP BY 1, 2),
+j AS (SELECT p.*, p.shared / (na.c + nb.c - p.shared) AS jaccard FROM p
+      JOIN n na ON na.username = p.username JOIN n nb ON nb.username = p.neighbour)
+SELECT username, CAST(rank AS INTEGER) AS rank, neighbour, shared AS shared_repos, jaccard FROM (
+  SELECT *, row_number() OVER (PARTITION BY username ORDER BY jaccard DESC, shared DESC, neighbour) AS rank
+  FROM j) WHERE rank <= 10"""

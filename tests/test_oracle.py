@@ -90,6 +90,7 @@ CASES = {
     "keyword_first_seen": (scoring.keyword_first_seen, scoring.KEYWORD_FIRST_SEEN_SQL),
     "repo_language_mix": (repositories.repo_language_mix, repositories.REPO_LANGUAGE_MIX_SQL),
     "user_first_ai_repo": (users.user_first_ai_repo, users.USER_FIRST_AI_REPO_SQL),
+    "user_similarity_topk": (users.user_similarity_topk, users.USER_SIMILARITY_TOPK_SQL),
     "ai_event_extract": (scoring.ai_event_extract, scoring.AI_EVENT_EXTRACT_SQL),
     "export_scored_events": (scoring.export_scored_events, scoring.EXPORT_SCORED_EVENTS_SQL),
     "compact_archive_shards": (archive_jobs.compact_archive_shards,
