@@ -41,8 +41,8 @@ def unpack(df: DataFrame, **results: Column) -> DataFrame:
     """The packed columns and ``results``, which replace input columns of the same name."""
     taken = {n.lower() for n in results}
     kept = [c for c in df.schema["row"].dataType.names if c.lower() not in taken]
-    return df.select(*[F.col("row").getField(c).alias(c) for c in kept],
-                     *[c.alias(n) for n, c in results.items()])
+    ready = df.select("row", *[c.alias(n) for n, c in results.items()])
+    return ready.select(*[F.col("row").getField(c).alias(c) for c in kept], *results)
 
 
 def _number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -73,7 +73,7 @@ def hilbert_shards(docs: DataFrame, columns: list[str], id_column: str, size: Co
     numbers = [_as_number(docs, c) for c in columns]
     cuts = docs.agg(*[F.percentile_approx(n, [i / (2**bits - 1) for i in range(1, 2**bits - 1)], 10_000)
                       for n in numbers]).first()
-    bounds = [np.unique(np.array(c or [], float)) for c in cuts]
+    bounds = [np.array(c or [], float) for c in cuts]  # a frequent value takes the room of several ranges
 
     @F.pandas_udf("long")
     def curve(values: pd.DataFrame) -> pd.Series:
