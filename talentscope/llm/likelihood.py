@@ -5,7 +5,7 @@ a text the sum over all ways to cut it.  Pieces never cross a word's start, so t
 words, and each distinct word of the corpus is worked out only once.  Words seen in training are
 pieces of their own, with the share of the text that they make up less a discount; what is taken from
 them goes to the vocabulary's pieces.  The probabilities of these start from the vocabulary's own
-scores and are fitted to all distinct training words, as they have to explain new words.
+scores and are fitted to all words seen once, as these are most like the new words they explain.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from talentscope.llm.common import store
 
@@ -74,13 +75,15 @@ class Lattice:
     @staticmethod
     def forward(edges: list[list[tuple[int, float, str]]]) -> list[float]:
         """Log probability of reaching each place over all ways."""
-        exp, log1p, reach = math.exp, math.log1p, [0.0] + [-math.inf] * len(edges)
+        exp, log, reach = math.exp, math.log, [0.0]
+        terms: list[list[float]] = [[] for _ in range(len(edges) + 1)]
         for i, here in enumerate(edges):
             at = reach[i]
             for j, weight, _ in here:
-                new, old = at + weight, reach[j]
-                high, low = (new, old) if new > old else (old, new)
-                reach[j] = high + log1p(exp(low - high))
+                terms[j].append(at + weight)
+            arriving = terms[i + 1]
+            high = max(arriving)
+            reach.append(high if len(arriving) == 1 else high + log(sum([exp(t - high) for t in arriving])))
         return reach
 
     def log_probability(self, word: str) -> float:
@@ -94,7 +97,7 @@ class Lattice:
         for i in range(len(edges) - 1, -1, -1):
             terms = [weight + rest[j] for j, weight, _ in edges[i]]
             high = max(terms)
-            rest[i] = high + math.log(sum(math.exp(t - high) for t in terms))
+            rest[i] = high if len(terms) == 1 else high + math.log(sum([math.exp(t - high) for t in terms]))
             for (_, _, piece), t in zip(edges[i], terms, strict=True):
                 if (share := reach[i] + t - whole) > -20:
                     totals[piece] = totals.get(piece, 0.0) + math.exp(share)
@@ -126,7 +129,7 @@ def _count_words(batches: Iterator[pa.RecordBatch], most: int = 200_000) -> Iter
 
 
 def _fit(words: DataFrame, pieces: dict[str, float], rounds: int) -> dict[str, float]:
-    """Fit piece probabilities to the distinct training words by expectation and maximisation."""
+    """Fit piece probabilities to the words counted once by expectation and maximisation."""
     def expect(batches: Iterator[pa.RecordBatch], pieces: dict[str, float]) -> Iterator[pa.RecordBatch]:
         lattice, totals = Lattice(pieces), {}
         for batch in batches:
@@ -135,7 +138,7 @@ def _fit(words: DataFrame, pieces: dict[str, float], rounds: int) -> dict[str, f
         yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.string()), pa.array(list(totals.values()), pa.float64())], ["piece", "used"])
 
     for _ in range(rounds):
-        rows = (words.where("count > 0").select("word")
+        rows = (words.where("count = 1").select("word")
                 .mapInArrow(lambda b, p=pieces: expect(b, p), "piece string, used double"))
         # Characters outside the vocabulary are as many as the corpus has scripts; bytes share them.
         used: dict[str, float] = dict.fromkeys(pieces, 0.01)
@@ -201,24 +204,29 @@ def text_likelihood(docs: DataFrame, id_column: str, text_column: str, training:
         """One row with the sums over frequent words for each text, and one for each other word."""
         known, row = shared.value, TaskContext.get().partitionId() << 40
         for batch in batches:
-            out: list[list] = [[] for _ in range(9)]
+            heads, sizes, hashes, times = [], [], [], []
             for id_, text, learned in zip(batch.column("id").to_pylist(), batch.column("text"), batch.column("training").to_pylist(), strict=True):
-                counts, row = Counter(_words(text.as_py())), row + 1
-                n, seen, plain, value = 1 + counts.total(), *end
-                for word, times in counts.items():
-                    if hit := known.get(word):
-                        seen, plain, value = seen + times * hit[0], plain + times * hit[1], value + times * hit[2]
-                    else:
-                        for column, x in zip(out, (row, xxhash.xxh64_intdigest(word) - (1 << 63), times, None, None, None, None, None, None), strict=True):
-                            column.append(x)
-                for column, x in zip(out, (row, row, 0, id_, learned, n, seen, plain, value), strict=True):
-                    column.append(x)
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(out, types, strict=True)], names)
+                counts = Counter(_words(text.as_py()))
+                n, (seen, plain, value) = 1 + counts.total(), end
+                for word in counts.keys() & known.keys():
+                    k, hit = counts[word], known[word]
+                    seen, plain, value = seen + k * hit[0], plain + k * hit[1], value + k * hit[2]
+                others = counts.keys() - known.keys()
+                hashes += [xxhash.xxh64_intdigest(w) - (1 << 63) for w in others]
+                times += [counts[w] for w in others]
+                sizes.append(len(others))
+                heads.append((id_, learned, n, seen, plain, value))
+            rows_ = row + np.arange(len(heads))
+            row += len(heads)
+            columns = [rows_, rows_, np.zeros(len(heads), np.int32), *zip(*heads, strict=True)] if heads else [[]] * 9
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
+            counted = [pa.array(np.repeat(rows_, sizes), types[0]), pa.array(hashes, types[1]), pa.array(times, types[2])]
+            yield pa.RecordBatch.from_arrays([*counted, *[pa.nulls(len(hashes), t) for t in types[3:]]], names)
 
     fields = {"row": "long", "hash": "long", "times": "int", "id": rows.schema["id"].dataType.simpleString(), "training": "boolean",
               "n": "long", "seen": "long", "plain": "double", "value": "double"}
     names = list(fields)
-    id_type = pa.from_numpy_dtype(np.int64) if fields["id"] == "bigint" else None
+    id_type = to_arrow_type(rows.schema["id"].dataType)
     types = [pa.int64(), pa.int64(), pa.int32(), id_type, pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
     parts = rows.mapInArrow(sum_texts, ", ".join(f"{k} {v}" for k, v in fields.items()))
     rare = scored.where(F.col("count") * frequent <= total).select("hash", "count", F.col("value").alias("each"))
