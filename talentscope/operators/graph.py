@@ -67,15 +67,18 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-1
                  .agg(F.sum(F.abs(F.col("r") - F.col("_old")))).collect()[0][0])
         if delta is not None and delta < tol:
             break
+    else:
+        raise RuntimeError(f"scores still change after {max_iter} rounds")
     return ranks.withColumnRenamed("r", "rank_score")
 
 
 def contributor_rank(events: DataFrame) -> DataFrame:
     """User nodes of the weighted user-repository graph with their PageRank and position."""
     ranks = weighted_pagerank(user_repo_weights(events))
+    nodes = ranks.count()  # scores average 1 / nodes, so equal ones are told by their ratio to it
     users = ranks.where(F.col("kind") == USER).select(
         F.col("name").alias("username"), "rank_score",
-        F.round("rank_score", 13).alias("_rounded"))
+        F.round(F.col("rank_score") * nodes, 10).alias("_rounded"))
     ranked = competition_rank_desc(users, "_rounded", "position")
     return ranked.select("username", "rank_score", "position")
 
@@ -117,6 +120,8 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 2
         e = small
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"components still change after {max_rounds} rounds")
     label = e.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("label"))
     return (nodes.select(F.col("node").alias("u")).join(label, "u", "left")
             .select(F.col("u").alias("node"), F.coalesce("label", F.col("u")).alias("label")))

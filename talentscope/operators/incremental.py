@@ -70,7 +70,7 @@ def process_shards(spark: SparkSession, archive_path: str, state_dir: str, shard
     contrib = ev.groupBy("shard", "month", "username", "repo_name").agg(
         F.count(F.lit(1)).alias("event_count"), F.sum("event_score").alias("score"))
     contrib_path = os.path.join(state_dir, "contrib")
-    (contrib.repartition("shard", "month").write.mode("overwrite")
+    (contrib.hint("rebalance", F.col("shard"), F.col("month")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("shard", "month")
      .parquet(contrib_path))
     touched = [r["month"] for r in spark.read.schema(_CONTRIB_SCHEMA).parquet(contrib_path)
@@ -82,7 +82,7 @@ def process_shards(spark: SparkSession, archive_path: str, state_dir: str, shard
             F.sum("score").alias("monthly_score"),
             F.sum("event_count").alias("event_count"),
             F.count_distinct("repo_name").alias("repo_count"))
-        (monthly.repartition("month").write.mode("overwrite")
+        (monthly.hint("rebalance", F.col("month")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("month")
          .parquet(os.path.join(state_dir, "user_monthly")))
     if stop_before_record:

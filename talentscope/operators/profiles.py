@@ -77,7 +77,9 @@ def merge_into_current(table_path: str, batch: DataFrame, buckets: int = 64) ->
     try:
         current = (spark.read.parquet(table_path).where(F.col("_bucket").isin(*touched))
                    .drop("_bucket"))
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise  # anything but a missing or empty folder must not count as an empty table
         current = None
     merged = merge_current_profiles(current, batch).withColumn("_bucket", bucket)
     (merged.repartition("_bucket").write.mode("overwrite")

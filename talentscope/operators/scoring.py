@@ -12,6 +12,8 @@ rollups should start from :func:`enriched_events`, which is unsorted.
 
 from __future__ import annotations
 
+import dataclasses
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,8 +47,12 @@ def filter_literal_keyword(df: DataFrame, keyword: str = "llama.cpp") -> DataFra
 
 
 def filter_keyword_taxonomy(df: DataFrame, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Keep rows whose ``repo_key`` contains any taxonomy keyword (one trie-factored ``rlike``)."""
-    return df.where(K.is_ai_name(F.col("repo_key"), config))
+    """Keep rows whose ``repo_key`` contains a keyword of a technology group (groups 1 to 17).
+
+    The standalone keyword, group 0, is :func:`filter_literal_keyword`'s.
+    """
+    groups = tuple(g for g in config.taxonomy if g.group_id != 0)
+    return df.where(K.is_ai_name(F.col("repo_key"), dataclasses.replace(config, taxonomy=groups)))
 
 
 def event_type_weight(df: DataFrame, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -27,7 +27,7 @@ Approximate neighbours (:func:`minhash_neighbours`)
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talentscope.functions.text import is_bot_login
@@ -123,17 +123,17 @@ def _bucket_pairs(buckets: DataFrame) -> DataFrame:
 
 def minhash_neighbours(memb: DataFrame, min_repos: int = 3, bands: int = 20, rows: int = 3,
                        min_jaccard: float = 0.4, k: int = 10, max_bucket: int = 256,
-                       split_rows: int = 2, max_splits: int = 6) -> DataFrame:
+                       split_rows: int = 4, max_splits: int = 3) -> DataFrame:
     """Approximate neighbours among users with at least ``min_repos`` repositories.
 
     Users with identical repository sets form a class.  For a user, members of one class
     all have the same Jaccard, so only the first ``k`` names of each class (``k + 1`` of
     the user's own class) can enter the user's top ``k``; the rest are never paired.
     LSH then runs over the distinct sets only: a band bucket of at most ``max_bucket``
-    sets pairs all of them, and a larger bucket is split by ``split_rows`` further MinHash
-    rows, up to ``max_splits`` times.  Sets still sharing an oversized bucket after that
-    agree on ``rows + split_rows * max_splits`` MinHash values per band; they are paired
-    with their ``max_bucket`` successors in name order.
+    sets pairs all of them.  The sets of a larger one are dealt to smaller buckets by each of
+    ``split_rows`` further MinHash rows, up to ``max_splits`` times; a pair stays together if it
+    agrees on one of them.  Sets that still share a large bucket after that are alike in most of
+    their repositories and are all paired.
     """
     sets = _sets(memb).where(F.col("_n") >= min_repos)
     keyed = sets.withColumn("_key", F.array_sort("_set"))
@@ -162,19 +162,15 @@ def minhash_neighbours(memb: DataFrame, min_repos: int = 3, bands: int = 20, row
         big = sized.where(F.col("_size") > max_bucket).select("username", "band", "bucket")
         if big.limit(1).count() == 0:
             break
-        # Refine oversized buckets with further MinHash rows for those users only.
+        # A similar pair may differ in one further MinHash row, hardly in all of several, so each
+        # set goes into one smaller bucket for each new row.
         new_seeds = list(range(next_seed, next_seed + split_rows))
         next_seed += split_rows
         extra = _minhash(rep_memb.join(big.select("username").distinct(), "username"), new_seeds)
-        buckets = big.join(extra, "username").select(
-            "username", "band",
-            F.xxhash64("bucket", *[F.col(f"_h{x}") for x in new_seeds]).alias("bucket"))
+        buckets = big.join(extra, "username").select("username", "band", F.explode(F.array(*[
+            F.xxhash64("bucket", F.lit(x), F.col(f"_h{x}")) for x in new_seeds])).alias("bucket"))
     else:
-        w = Window.partitionBy("band", "bucket").orderBy("username")
-        near = buckets.select("username", *[F.lead("username", d).over(w).alias(f"_n{d}")
-                                            for d in range(1, max_bucket + 1)])
-        pair_parts.append(near.select("username", F.explode(F.array_compact(F.array(*[
-            F.col(f"_n{d}") for d in range(1, max_bucket + 1)]))).alias("neighbour")))
+        pair_parts.append(_bucket_pairs(buckets))
 
     rep_pairs = pair_parts[0]
     for part in pair_parts[1:]:

@@ -42,14 +42,20 @@ def parse_raw_lines(lines: DataFrame) -> DataFrame:
     id_text = F.try_variant_get(v, "$.id", "string")
     created = F.try_to_timestamp(ts_text, F.lit(_TS_FORMAT))
     payload = F.variant_get(v, "$.payload", "variant")
+    # The parser ignores what follows the first value.  Closing the line in brackets and in
+    # braces makes any such rest malformed, except for further list elements.
+    line = F.col("line")
+    listed = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
+    alone = (F.try_parse_json(F.concat(F.lit('{"line":'), line, F.lit("}"))).isNotNull()
+             & F.try_variant_get(listed, "$[1]", "variant").isNull())
     parsed = lines.select(
         F.col("file").alias("source_file"), "line_no", "line",
-        F.try_parse_json(F.col("line")).alias("_v"))
+        F.when(listed.isNotNull() & alone, F.try_variant_get(listed, "$[0]", "variant")).alias("_v"))
     reason = (
         F.when(v.isNull() | ~trimmed.startswith("{") | ~trimmed.endswith("}"), "not a JSON object")
         .when(~F.schema_of_variant(v).startswith("OBJECT"), "not a JSON object")
         .when(id_text.isNull() | (F.coalesce(id_kind, F.lit("")) != "STRING")
-              | ~id_text.rlike(r"^[0-9]+$"), "bad id")
+              | ~id_text.rlike(r"^[0-9]+$") | id_text.try_cast("bigint").isNull(), "bad id")
         .when(ts_text.isNull() | (ts_text == ""), "missing created_at")
         .when(~ts_text.rlike(_TS_SHAPE) | created.isNull(), "unparseable created_at")
     )
@@ -76,24 +82,33 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select(*REJECTED_COLUMNS)
 
 
-def ingest_raw_archive(lines: DataFrame, out_path: str) -> None:
-    """Parse once and write accepted and rejected lines in a single pass.
+def delivery_name(lines: DataFrame) -> str:
+    """A name for a set of fetched files that depends on their names only."""
+    files = lines.select("file").distinct().agg(F.count("*"), F.bit_xor(F.xxhash64("file"))).first()
+    return f"{files[0]}-{(files[1] or 0) & (1 << 64) - 1:016x}"
 
-    The output is one Parquet dataset partitioned by ``outcome`` and ``shard``:
+
+def ingest_raw_archive(lines: DataFrame, out_path: str, delivery: str | None = None) -> None:
+    """Parse and write accepted and rejected lines of one delivery in a single pass.
+
+    The output is one Parquet dataset partitioned by ``outcome``, ``shard`` and ``delivery``:
     ``outcome=accepted/shard=yyyyMM`` holds the archive-layout rows and
     ``outcome=quarantine`` the rejected lines with their file, line number, reason and
-    text (the text is kept only for rejects).  Dynamic partition overwrite makes a rerun
-    over the same files replace the same partitions and leave the others untouched.
+    text (the text is kept only for rejects).  A delivery is a set of files fetched together,
+    named by default after these files.  Ingesting it again replaces its own rows; those of all
+    other deliveries stay, in the same months too.  A file belongs into one delivery only.
     """
+    delivery = delivery or delivery_name(lines)
     parsed = parse_raw_lines(lines)
     accepted = F.col("reason").isNull()
     out = parsed.select(
         *[c for c in ACCEPTED_COLUMNS if c != "shard"], "reason",
         F.when(~accepted, F.col("line")).alias("line"),
         F.when(accepted, F.lit("accepted")).otherwise(F.lit("quarantine")).alias("outcome"),
-        F.when(accepted, F.col("shard")).alias("shard"))
-    (out.repartition("outcome", "shard").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("outcome", "shard")
+        F.when(accepted, F.col("shard")).alias("shard"), F.lit(delivery).alias("delivery"))
+    # Rebalancing splits a large month over several tasks and joins small ones.
+    (out.hint("rebalance", F.col("outcome"), F.col("shard")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("outcome", "shard", "delivery")
      .parquet(out_path))
 
 

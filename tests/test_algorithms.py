@@ -187,3 +187,18 @@ def test_watermarked_hours_match_batch_when_nothing_is_late(spark):
     # watermark are simply not emitted.
     assert got and set(got) <= set(want)
     assert all(got[h] == want[h] for h in got)
+
+
+def test_crowded_minhash_buckets_lose_no_neighbours(spark):
+    # Invented users: groups of similar sets whose buckets overflow at once.
+    rng = np.random.default_rng(5)
+    sets = {}
+    for g in range(6):
+        core = [f"g{g}/r{i}" for i in range(12)]
+        for u in range(25):
+            kept = rng.permutation(12)[:10]
+            sets[f"u{g:02d}-{u:02d}"] = {core[i] for i in kept} | {f"own/{g}-{u}"}
+    memb = spark.createDataFrame([(u, r) for u, s in sets.items() for r in s], "username string, repo_name string")
+    got = {(r.username, r.neighbour) for r in similarity.minhash_neighbours(memb, k=200, max_bucket=4).collect()}
+    near = [(a, b) for a, b in itertools.permutations(sets, 2) if len(sets[a] & sets[b]) >= 0.6 * len(sets[a] | sets[b])]
+    assert len(near) > 1000 and sum(p in got for p in near) >= 0.95 * len(near)

@@ -168,4 +168,5 @@ def test_step_operators_compose_like_the_filter(spark):
     literal = {r.repo_name for r in S.filter_literal_keyword(keyed).collect()}
     assert literal == {"acme/llama.cpp", "acme/ollama-llama.cpp"}
     kept = {r.repo_name for r in S.filter_keyword_taxonomy(keyed).collect()}
-    assert kept == {n for n, k, *_ in NAMES if k}
+    assert "acme/llama.cpp" not in kept  # only the standalone keyword admits it
+    assert kept | literal == {n for n, k, *_ in NAMES if k}

@@ -60,3 +60,31 @@ def test_fetched_files_plain_and_gzip(spark):
                        ("2021-02-01-0.json.gz", 2)}
     quarantine = raw_json.read_ingested_outcome(spark, out, "quarantine").collect()
     assert sorted(r.reason for r in quarantine) == ["missing created_at", "not a JSON object"]
+
+
+def test_one_object_and_nothing_else(spark):
+    good = LINES[0][2]
+    lines = [good, " " + good + " ", good + good, good + " junk}", good + "," + good, good + "],[" + good,
+             good + '},"x":{' + good, good + ',"x":' + good, good.replace('"11"', '"12345678901234567890"')]
+    table = spark.createDataFrame([("f", i, t) for i, t in enumerate(lines)], "file string, line_no bigint, line string")
+    reasons = {r.line_no: r.reason for r in raw_json.parse_raw_lines(table).collect()}
+    assert reasons == {0: None, 1: None, **dict.fromkeys(range(2, 8), "not a JSON object"), 8: "bad id"}
+
+
+def test_deliveries_of_one_month_stay_side_by_side(spark):
+    import tempfile
+
+    out = tempfile.mkdtemp(prefix="deliveries-")
+    january, late = LINES[0][2], LINES[0][2].replace('"11"', '"99"')
+
+    def ingest(file, lines):
+        rows = [(file, i, t) for i, t in enumerate(lines)]
+        raw_json.ingest_raw_archive(spark.createDataFrame(rows, "file string, line_no bigint, line string"), out)
+        accepted = raw_json.read_ingested_outcome(spark, out, "accepted").collect()
+        rejected = raw_json.read_ingested_outcome(spark, out, "quarantine").collect()
+        return sorted((r.source_file, r.event_id) for r in accepted), sorted(r.source_file for r in rejected)
+
+    assert ingest("h0", [january, "junk"]) == ([("h0", 11)], ["h0"])
+    both = ([("h0", 11), ("h1", 99)], ["h0", "h1"])
+    assert ingest("h1", [late, "junk"]) == both
+    assert ingest("h1", [late, "junk"]) == both
