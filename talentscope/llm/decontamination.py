@@ -60,11 +60,17 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_column: str = "
     hits = (_seeds(texts.select("id", _word_hashes(F.col("text")).alias("words")), "id", stride, masks)
             .join(known, "seed").select("id", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct())
     hits = store(hits, "benchmark-hits")
-    aligned = (texts.join(hits, texts.id.eqNullSafe(hits.id)).select(hits.id, "item", "shift", "text")
-               .join(items.withColumnRenamed("words", "wanted"), "item")
-               .withColumn("words", _word_hashes(F.col("text"))))
-    same = F.transform("wanted", lambda w, j: (
-        (F.col("shift") + j >= 0) & F.coalesce(w == F.get("words", F.greatest(F.col("shift") + j, F.lit(0))), F.lit(False))).cast("int"))
+    # Written with the words in question only: the comparison below looks at them many times, and
+    # Spark would otherwise fold the splitting of the whole text into every look.
+    start = F.greatest("shift", F.lit(0))
+    aligned = store(texts.join(hits, texts.id.eqNullSafe(hits.id)).select(hits.id, "item", "shift", "text")
+                    .join(items.withColumnRenamed("words", "wanted"), "item")
+                    .select("id", "item", "shift", "wanted",
+                            F.slice(_word_hashes(F.col("text")), start + 1, F.size("wanted")).alias("words")),
+                    "benchmark-passages")
+    place = lambda j: F.col("shift") + j - start
+    same = F.transform("wanted", lambda w, j: F.coalesce(
+        (place(j) >= 0) & (w == F.get("words", F.greatest(place(j), F.lit(0)))), F.lit(False)).cast("int"))
     length = F.least(F.size("wanted"), F.lit(compared))
     best = F.array_max(F.transform(
         F.sequence(F.lit(1), F.size("wanted") - length + 1),
