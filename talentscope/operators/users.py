@@ -164,11 +164,11 @@ def user_sessions(events: DataFrame, gap_seconds: int = 1800,
         F.col("_us") - F.lag("_us").over(w1) <= gap_us, 0).otherwise(1))
     w1c = w1.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ev = ev.withColumn("_local", F.sum("_new").over(w1c))
-    local = ev.groupBy("username", "_chunk", "_local").agg(
+    local_key = ["username", "_chunk", "_local"]
+    by_repo = ev.groupBy(*local_key, "repo_name").agg(
         F.min("_us").alias("_s"), F.max("_us").alias("_e"),
-        F.count(F.lit(1)).alias("_n"), F.sum("event_score").alias("_score"),
-        F.collect_set("repo_name").alias("_repos"),
-    )
+        F.count(F.lit(1)).alias("_n"), F.sum("event_score").alias("_score"))
+    local = by_repo.groupBy(*local_key).agg(F.min("_s").alias("_s"), F.max("_e").alias("_e"))
     w2 = Window.partitionBy("username").orderBy("_s", "_e")
     local = local.withColumn("_new", F.when(
         F.col("_s") - F.max("_e").over(w2.rowsBetween(Window.unboundedPreceding, -1)) <= gap_us,
@@ -176,13 +176,15 @@ def user_sessions(events: DataFrame, gap_seconds: int = 1800,
     local = local.withColumn(
         "session_index",
         F.sum("_new").over(w2.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    return local.groupBy("username", "session_index").agg(
+    # The session number goes back to the repositories' rows, so a session that never ends
+    # is counted by partial aggregates and never held in one row.
+    numbered = by_repo.join(local.select(*local_key, "session_index"), local_key)
+    return numbered.groupBy("username", "session_index").agg(
         F.timestamp_micros(F.min("_s")).alias("session_start"),
         F.timestamp_micros(F.max("_e")).alias("session_end"),
         F.sum("_n").alias("event_count"),
         F.sum("_score").alias("total_score"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("_repos")))).cast("long")
-         .alias("repo_count"),
+        F.countDistinct("repo_name").alias("repo_count"),
     ).select("username", F.col("session_index").cast("long"), "session_start", "session_end",
              F.col("event_count").cast("long"), "total_score", "repo_count")
 

@@ -145,38 +145,39 @@ def latest_rows(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame:
 
 def start_user_monthly_scores(stream: DataFrame, sink: str, checkpoint: str,
                               config: ScoringConfig = DEFAULT_CONFIG, available_now: bool = True):
-    """Stateful per-(user, month) score, events and repository set; late rows update their month."""
+    """Stateful score and events per (user, month, repository); late rows update their month.
+
+    A row for each repository keeps the state of a busy account in many small values;
+    :func:`read_user_monthly_scores` sums them up.
+    """
     ev = (enriched_events(stream, config)
           .where(F.col("username").isNotNull() & F.col("created_at").isNotNull()))
-    agg = ev.groupBy("username", "month").agg(
-        F.sum("event_score").alias("monthly_score"),
-        F.count(F.lit(1)).alias("event_count"),
-        F.collect_set("repo_name").alias("_repos"))
+    agg = ev.groupBy("username", "month", "repo_name").agg(
+        F.sum("event_score").alias("score"), F.count(F.lit(1)).alias("events"))
     return _upsert_batches(agg, sink, checkpoint, available_now)
 
 
 def read_user_monthly_scores(spark: SparkSession, sink: str) -> DataFrame:
-    return latest_rows(spark, sink, ["username", "month"]).select(
-        "username", "month", "monthly_score", "event_count",
-        F.size("_repos").cast("long").alias("repo_count"))
+    return latest_rows(spark, sink, ["username", "month", "repo_name"]).groupBy("username", "month").agg(
+        F.sum("score").alias("monthly_score"), F.sum("events").alias("event_count"),
+        F.count("repo_name").alias("repo_count"))
 
 
 def start_hourly_category_counts(stream: DataFrame, sink: str, checkpoint: str,
                                  config: ScoringConfig = DEFAULT_CONFIG, available_now: bool = True):
-    """Stateful counts per (UTC hour, taxonomy group); every row counts however late."""
+    """Stateful counts per (UTC hour, taxonomy group, user); every row counts however late."""
     tags = repo_category_tags(enriched_events(stream, config), config).where(
         F.col("created_at").isNotNull())
-    agg = tags.groupBy(utc_hour_start(F.col("created_at")).alias("hour_start"), "category_id").agg(
-        F.count(F.lit(1)).alias("event_count"),
-        F.collect_set("username").alias("_users"),
-        F.sum("event_score").alias("total_score"))
+    agg = tags.groupBy(utc_hour_start(F.col("created_at")).alias("hour_start"), "category_id", "username").agg(
+        F.count(F.lit(1)).alias("events"), F.sum("event_score").alias("score"))
     return _upsert_batches(agg, sink, checkpoint, available_now)
 
 
 def read_hourly_category_counts(spark: SparkSession, sink: str) -> DataFrame:
-    return latest_rows(spark, sink, ["hour_start", "category_id"]).select(
-        "hour_start", F.col("category_id").cast("int"), "event_count",
-        F.size("_users").cast("long").alias("user_count"), "total_score")
+    users = latest_rows(spark, sink, ["hour_start", "category_id", "username"])
+    return users.groupBy("hour_start", F.col("category_id").cast("int").alias("category_id")).agg(
+        F.sum("events").alias("event_count"), F.count("username").alias("user_count"),
+        F.sum("score").alias("total_score"))
 
 
 def start_late_event_watermark(stream: DataFrame, sink: str, checkpoint: str,

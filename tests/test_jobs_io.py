@@ -10,6 +10,7 @@ import re
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from talentscope.operators import incremental
@@ -201,3 +202,44 @@ def test_profile_merge_ignores_order_batching_and_repeats(spark):
     a = spark_rows(P.current_profile_view(P.read_current(spark, one)))
     b = spark_rows(P.current_profile_view(P.read_current(spark, many)))
     assert a == b
+
+
+def test_profile_merge_stopped_midway_keeps_every_account(spark, monkeypatch):
+    from talentscope.operators import profiles as P
+
+    profiles = table(spark, data_dir(SF), "profiles")
+    half = F.pmod(F.xxhash64("snapshot_at"), F.lit(2))
+    path, whole = tempfile.mkdtemp(prefix="current-stop-"), tempfile.mkdtemp(prefix="current-whole-")
+    rows = lambda p: spark_rows(P.current_profile_view(P.read_current(spark, p)))
+    P.merge_into_current(path, profiles.where(half == 0), buckets=8)
+    before = rows(path)
+
+    def stop(*_):
+        raise OSError("stopped before the commit")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(P, "_commit", stop)
+        with pytest.raises(OSError):
+            P.merge_into_current(path, profiles.where(half == 1), buckets=8)
+    assert rows(path) == before
+    P.merge_into_current(path, profiles.where(half == 1), buckets=8)
+    P.merge_into_current(whole, profiles, buckets=8)
+    assert rows(path) == rows(whole)
+
+
+def test_sessions_by_hand(spark):
+    """Made-up events: a gap of exactly 30 minutes goes on, one second more starts a new session."""
+    events = spark.sql("""
+        SELECT username, repo_name, CAST(score AS double) AS event_score, CAST(at AS timestamp) AS created_at
+        FROM VALUES ('ann', 'x/a', 1, '2024-01-01 10:40:00'), ('ann', 'x/b', 2, '2024-01-01 11:10:00'),
+                    ('ann', 'x/a', 4, '2024-01-01 11:20:00'), ('ann', 'x/a', 1, '2024-01-01 11:50:01'),
+                    ('ann', 'x/a', 1, '2024-01-01 11:50:01'), ('ann', 'x/c', 9, NULL),
+                    (NULL, 'x/a', 1, '2024-01-01 10:00:00'), ('bob', 'x/a', 3, '2024-01-01 11:00:00')
+        AS t(username, repo_name, score, at)""")
+    got = [(r.username, r.session_index, str(r.session_start)[11:], str(r.session_end)[11:], r.event_count,
+            r.total_score, r.repo_count) for r in
+           U.user_sessions(events).withColumn("session_start", F.col("session_start").cast("string"))
+           .withColumn("session_end", F.col("session_end").cast("string")).collect()]
+    assert sorted(got) == [("ann", 1, "10:40:00", "11:20:00", 3, 7.0, 2),
+                           ("ann", 2, "11:50:01", "11:50:01", 2, 2.0, 1),
+                           ("bob", 1, "11:00:00", "11:00:00", 1, 3.0, 1)]
