@@ -1,73 +1,158 @@
 """Removal of line runs that were seen before, by a suffix array over line ids.
 
-All documents are read as one sequence of line ids.  Prefix doubling ranks the suffixes of this
-sequence: ranks by the first line, then by two lines, by four and so on, each round sorting pairs
-of earlier ranks across the cluster.  Suffixes that agree on their first m lines stand together in
-the array, as an interval with a common prefix of m lines or more; each such interval is a repeated
-run, whose copies after the first are deleted.  Lines that occur once end every run, so only
-repeated lines are ranked.
+Every line starts a suffix of its document, which counts up to the line that completes the wanted
+number of words.  Prefix doubling sorts these suffixes across the cluster: first by their leading
+``PACKED`` lines, then by twice as many in each round, for which it sorts pairs of earlier ranks.
+Suffixes that agree in all their lines then stand together in the array, as an interval whose common
+prefix is a repeated run.  The first of an interval is the earliest copy; the others are deleted.
+Most suffixes soon differ from all others and leave the array, as does any that continues with one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import xxhash
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from talentscope.llm.common import pack, store, unpack
 
-from talentscope.llm.common import WORD, pack, running_totals, store, unpack
+#: Lines that name a suffix before the first doubling.
+PACKED = 4
+KEY = ["rank", "shift", "next"]
 
 
-def _shifted(ranks: DataFrame, by, name: str) -> DataFrame:
-    """Ranks of the suffixes that start ``by`` lines later, under ``name``."""
-    return ranks.select((F.col("at") - by).alias("at"), F.col("rank").alias(name))
+def _suffixes(batches: Iterator[pa.RecordBatch], least_words: int) -> Iterator[pa.RecordBatch]:
+    """A row for each non-blank line: where its suffix stands and ends, and a hash of its first lines.
+
+    ``at`` numbers the lines so that the next line of a document has the next number.
+    """
+    at = TaskContext.get().partitionId() << 40
+    for batch in batches:
+        owners, parts = [], []
+        for row, text in enumerate(batch.column("text")):
+            lines = text.as_py().encode("utf-8", "replace").split(b"\n")
+            words = np.fromiter((len(x.split()) for x in lines), np.int64, len(lines))
+            number = np.flatnonzero(words)
+            n = len(number)
+            ids = np.fromiter((xxhash.xxh64_intdigest(lines[i].strip(b" ")) for i in number), np.uint64, n)
+            sums = np.concatenate([[0], np.cumsum(words[number])])
+            stop, here = np.searchsorted(sums, sums[:-1] + least_words), np.arange(n)
+            whole, span = stop <= n, np.minimum(stop, n) - here
+            names = np.fromiter((xxhash.xxh64_intdigest(ids[i:i + min(s, PACKED)].tobytes())
+                                 for i, s in enumerate(span.tolist())), np.uint64, n)
+            owners.append(np.full(n, row))
+            parts.append((at + here, number, number[here + span - 1], span, whole, names.view(np.int64)))
+            at += n
+        if parts:
+            owner = pa.array(np.concatenate(owners))
+            columns = [pa.array(np.concatenate(c)) for c in zip(*parts, strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column("id").take(owner), batch.column("twin").take(owner), *columns],
+                                             ["id", "twin", "at", "line", "end", "span", "whole", "rank"])
 
 
-def _sequence(rows: DataFrame, least_words: int) -> DataFrame:
-    """Each non-blank line with its place ``at`` in the whole sequence; documents are set apart.
+def _intervals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number sorted suffixes by the first one of equal key; leave out those that equal no other."""
+    part, position, start, previous = TaskContext.get().partitionId(), 0, 0, None
+    first = (0, 0)
+    for batch in batches:
+        n = batch.num_rows
+        if not n:
+            continue
+        keys = np.stack([batch.column(k).to_numpy(zero_copy_only=False).astype(np.int64) for k in KEY])
+        new = np.append(previous is None or (keys[:, 0] != previous).any(), (keys[:, 1:] != keys[:, :-1]).any(axis=0))
+        # The leading suffix of each row's interval in this batch; -1 if the interval began before.
+        lead = np.maximum.accumulate(np.where(new, np.arange(n), -1))
+        own = [batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("twin", "line")]
+        firsts = [np.where(lead < 0, old, c[lead]) for old, c in zip(first, own, strict=True)]
+        starts = np.where(lead < 0, start, position + lead)
+        # The outer rows of a batch may continue in a neighbouring one, so they stay.
+        kept = ~(new & np.append(new[1:], False)) | (starts == 0)
+        more = [np.full(n, part), position + np.arange(n), starts, *firsts]
+        yield pa.RecordBatch.from_arrays([*batch.columns, *[pa.array(c.astype(np.int64)) for c in more]],
+                                         [*batch.schema.names, "part", "position", "start", "first_twin", "first_line"]).filter(pa.array(kept))
+        position, start, previous, first = position + n, int(starts[-1]), keys[:, -1], tuple(int(c[-1]) for c in firsts)
 
-    ``span`` is the number of lines, from this one on, that make up ``least_words``; null at the end.
+
+def _ranked(suffixes: DataFrame) -> DataFrame:
+    """Sort suffixes by their key; ``rank`` then tells intervals of equal keys apart.
+
+    An interval may spread over several tasks.  Its later parts take over rank and first suffix
+    from the part before, for which one row of each partition passes through the driver.
     """
-    lines = (rows.select("id", "tie", "text").distinct()
-             .select("id", "tie", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-             .select("id", "tie", "line", F.xxhash64(F.trim("text")).alias("line_id"),
-                     F.regexp_count("text", F.lit(WORD)).alias("words")).where("words > 0"))
-    placed = running_totals(lines.withColumn("weight", F.col("words").cast("long")), ["id", "tie", "line"], "lines")
-    # Words end the run that starts here at the first line whose total reaches the goal.
-    later = Window.partitionBy("id", "tie").orderBy("before").rangeBetween(Window.currentRow, least_words - 1)
-    placed = placed.withColumn("span", F.count("*").over(later))
-    last = F.max(F.struct("before", "weight")).over(later)
-    reached = last["before"] + last["weight"] - F.col("before") >= least_words
-    first = F.row_number().over(Window.partitionBy("id", "tie").orderBy("before")) == 1
-    gap = placed.withColumn("reached", reached).withColumn("weight", F.when(first, 2).otherwise(1).cast("long"))
-    return gap.select("id", "tie", "line", "line_id", "weight", F.when(F.col("reached"), F.col("span")).alias("span"))
+    order = [*map(F.col, KEY), F.col("id").asc_nulls_last(), F.col("twin").asc(), F.col("line").asc()]
+    added = {c: F.lit(0).cast("long") for c in ("part", "position", "start", "first_twin", "first_line")}
+    found = store(suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
+                  .mapInArrow(_intervals, suffixes.limit(0).withColumns(added).schema), "suffix-array")
+    ends = found.groupBy("part").agg(F.min(F.struct("position", *KEY)).alias("low"),
+                                     F.max(F.struct("position", *KEY, "start", "first_twin", "first_line")).alias("high"))
+    heads, key, open_ = [], None, None
+    for r in sorted(ends.collect(), key=lambda r: r.part):
+        low, high = tuple(r.low[1:]), tuple(r.high[1:4])
+        if low == key:
+            heads.append((r.part, *open_))
+        if low != key or high != low:
+            key, open_ = high, ((r.part << 40) + r.high.start, r.high.first_twin, r.high.first_line)
+    heads = found.sparkSession.createDataFrame(heads, "part long, _rank long, _twin long, _line long")
+    joined = found.join(F.broadcast(heads), "part", "left")
+
+    def headed(name: str, own: Column) -> Column:
+        return F.when((F.col("start") == 0) & F.col(name).isNotNull(), F.col(name)).otherwise(own)
+
+    return joined.select("id", "twin", "at", "line", "end", "span", "whole",
+                         headed("_rank", F.shiftleft("part", 40) + F.col("start")).alias("rank"),
+                         headed("_twin", F.col("first_twin")).alias("first_twin"),
+                         headed("_line", F.col("first_line")).alias("first_line"))
 
 
 def repeated_runs(rows: DataFrame, least_words: int) -> DataFrame:
-    """``(id, tie, line)`` of every line inside a later copy of a run of ``least_words`` or more."""
-    sequence = running_totals(_sequence(rows, least_words), ["id", "tie", "line"], "line-sequence")
-    sequence = sequence.withColumn("at", F.col("before") + F.col("weight"))
-    common = sequence.groupBy("line_id").agg(F.count("*").alias("n")).where("n > 1").select("line_id")
-    suffixes = store(sequence.join(common, "line_id").select("id", "tie", "line", "at", "span", F.col("line_id").alias("rank")),
-                     "repeated-lines")
-    longest = suffixes.agg(F.max("span")).first()[0] or 0
-    ranks, length, found = suffixes.select("at", "rank"), 1, None
-    while length <= longest:
+    """``(id, twin, line, end)`` of each later copy of a run of lines with ``least_words`` words.
+
+    ``rows`` has ``id``, ``text`` and a hash ``twin`` of both; rows equal in these are one document.
+    """
+    schema = rows.select("id", "twin").limit(0).withColumns({
+        "at": F.lit(0).cast("long"), "line": F.lit(0).cast("long"), "end": F.lit(0).cast("long"),
+        "span": F.lit(0).cast("long"), "whole": F.lit(True), "rank": F.lit(0).cast("long")}).schema
+    named = store(rows.select("id", "twin", "text").mapInArrow(lambda b: _suffixes(b, least_words), schema), "suffixes")
+    none = F.lit(0).cast("long")
+    ranked, length = _ranked(named.withColumns({"shift": none, "next": none})), PACKED
+    while (ranked.where("whole").agg(F.max("span")).first()[0] or 0) > length:
         # Two overlapping stretches of this length name the whole prefix of up to twice as many lines.
-        here = suffixes.where((F.col("span") >= length) & (F.col("span") < 2 * length)).drop("rank")
-        ends = ranks.select(F.col("at").alias("end_at"), F.col("rank").alias("end"))
-        named = here.join(ranks, "at").join(ends, F.col("at") + F.col("span") - length == F.col("end_at"))
-        first = named.groupBy("span", "rank", "end").agg(F.min("at").alias("first"), F.count("*").alias("copies")).where("copies > 1")
-        later = named.join(first, ["span", "rank", "end"]).where("at > first").select("id", "tie", "at", "span")
-        found = later if found is None else found.unionByName(later)
-        if 2 * length <= longest:
-            pairs = ranks.join(_shifted(ranks, length, "next"), "at").withColumn("weight", F.lit(1).cast("long"))
-            order = running_totals(pairs, ["rank", "next", "at"], "suffix-order")
-            starts = order.groupBy("rank", "next").agg(F.min("position").alias("start"))
-            ranks = store(order.join(starts, ["rank", "next"]).select("at", F.col("start").alias("rank")), "suffix-ranks")
+        here = ranked.drop("first_twin", "first_line").withColumn("shift", F.greatest(none, F.least(F.col("span") - length, F.lit(length))))
+        later = ranked.select((F.col("at")).alias("_at"), F.col("rank").alias("next"))
+        longer = here.where("shift > 0").join(later, F.col("at") + F.col("shift") == F.col("_at")).drop("_at")
+        ranked = _ranked(here.where("shift = 0").withColumn("next", none).unionByName(longer))
         length *= 2
-    if found is None:
-        return suffixes.select("id", "tie", "line").limit(0)
-    covered = found.select(F.explode(F.sequence("at", F.col("at") + F.col("span") - 1)).alias("at")).distinct()
-    return suffixes.join(covered, "at").select("id", "tie", "line")
+    copy = (F.col("twin") != F.col("first_twin")) | (F.col("line") != F.col("first_line"))
+    return ranked.where(F.col("whole") & copy).select("id", "twin", "line", "end")
+
+
+CUT = T.StructType([T.StructField("text", T.StringType()), T.StructField("removed", T.ArrayType(T.IntegerType()))])
+
+
+@F.pandas_udf(CUT)
+def _without(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
+    """Texts without the non-blank lines of the given runs, and the numbers of these lines."""
+    kept, removed = [], []
+    for text, first, last in zip(texts, starts, ends, strict=True):
+        if text is None:
+            kept.append(None)
+            removed.append([])
+            continue
+        lines = text.split("\n")
+        depth = np.zeros(len(lines) + 1, np.int64)
+        np.add.at(depth, np.asarray(first), 1)
+        np.add.at(depth, np.asarray(last) + 1, -1)
+        gone = {i for i in np.flatnonzero(np.cumsum(depth[:-1])).tolist() if lines[i].encode("utf-8", "replace").split()}
+        kept.append("\n".join(x for i, x in enumerate(lines) if i not in gone))
+        removed.append(sorted(gone))
+    return pd.DataFrame({"text": kept, "removed": removed})
 
 
 def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -77,15 +162,16 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     The first copy, by id and then by a hash of the text, stays; so do shorter repetitions.  Lines
     are compared without outer spaces; blank ones neither end a run nor are deleted.  Returns the
     input columns, ``text_column`` without the deleted lines, and ``removed_lines`` (their numbers
-    from 0, ascending).  Rows equal in id and text count as one document.  Null texts stay null.
+    from 0, ascending).  Rows equal in id and text count as one document; a null id comes last.
+    Null texts stay null.
     """
-    text = F.col(f"`{text_column}`")
-    rows = pack(docs, id=F.col(f"`{id_column}`"), tie=F.xxhash64(text), text=text)
-    known = rows.where("text is not null").select("id", "tie", "text")
-    removed = (repeated_runs(known, least_words).groupBy("id", "tie")
-               .agg(F.array_sort(F.collect_set("line")).alias("removed"))
-               .select(F.col("id").alias("_id"), F.col("tie").alias("_tie"), "removed"))
-    joined = rows.join(removed, F.col("id").eqNullSafe(F.col("_id")) & (F.col("tie") == F.col("_tie")), "left")
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("removed", i)), "\n")
-    return unpack(joined, **{text_column: F.when(F.col("removed").isNull(), F.col("text")).otherwise(kept),
-                             "removed_lines": F.coalesce("removed", F.array().cast("array<int>"))})
+    id_, text = F.col(f"`{id_column}`"), F.col(f"`{text_column}`")
+    rows = pack(docs, id=id_, twin=F.xxhash64(id_, text), text=text)
+    runs = (repeated_runs(rows.where("text is not null"), least_words).groupBy("id", "twin")
+            .agg(F.collect_set(F.struct("line", "end")).alias("runs"))
+            .select(F.col("id").alias("_id"), F.col("twin").alias("_twin"), "runs"))
+    joined = rows.join(runs, F.col("id").eqNullSafe(F.col("_id")) & (F.col("twin") == F.col("_twin")), "left")
+    changed = F.col("runs").isNotNull()
+    cut = joined.withColumn("cut", _without(F.when(changed, F.col("text")), F.col("runs.line"), F.col("runs.end")))
+    return unpack(cut, **{text_column: F.when(changed, F.col("cut.text")).otherwise(F.col("text")),
+                          "removed_lines": F.col("cut.removed")})

@@ -237,6 +237,33 @@ def test_later_copies_of_runs_are_deleted(spark):
     assert got[2].text == "\n".join([texts[2][0], "", "last words"])
 
 
+def test_repeated_runs_match_a_brute_force_search(spark):
+    r = random.Random(5)
+    passages = [[" ".join(r.choices("abcd", k=r.choice([1, 1, 2, 6]))) for _ in range(60)] for _ in range(3)]
+    texts = {}
+    for i in range(80):
+        lines_ = []
+        for _ in range(r.randint(0, 5)):
+            start = r.randint(0, 40)
+            lines_ += r.choice(passages)[start:start + r.randint(1, 30)] + r.choice([[], ["", words(i, 3)]])
+        texts[i] = "\n".join(lines_)
+    seen, want = set(), {}
+    for i, text in texts.items():
+        parts = text.split("\n")
+        full, gone = [n for n, x in enumerate(parts) if x.split()], set()
+        for a in range(len(full)):
+            total = list(itertools.accumulate(len(parts[n].split()) for n in full[a:]))
+            if total[-1] >= 20:
+                run = full[a:a + 1 + next(n for n, t in enumerate(total) if t >= 20)]
+                key = tuple(parts[n] for n in run)
+                gone |= set(run) if key in seen else set()
+                seen.add(key)
+        want[i] = sorted(gone)
+    docs = documents(spark, [(i, t, "en", "s", 0) for i, t in texts.items()]).repartition(5)
+    got = {x.doc_id: x.removed_lines for x in lines.drop_repeated_lines(docs, least_words=20).collect()}
+    assert got == want and any(want.values())
+
+
 def test_replaced_words_do_not_hide_a_passage(spark):
     item = words(50, 40).split()
     changed = [w if i % 9 else "other" for i, w in enumerate(item)]
