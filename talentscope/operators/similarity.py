@@ -1,6 +1,8 @@
 """User similarity by the Jaccard index of the sets of AI repositories they work on.
 
 Exact top-k (:func:`jaccard_top_k`)
+    Users with identical sets form a class, and only one user of each class is paired, so a
+    popular repository counts by the distinct sets of its members.
     Candidate pairs are users sharing a repository.  Pairing every member of a repository
     with every other is quadratic in its popularity, so repositories are split at
     ``heavy_threshold`` members:
@@ -27,7 +29,7 @@ Approximate neighbours (:func:`minhash_neighbours`)
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from talentscope.functions.text import is_bot_login
@@ -35,6 +37,11 @@ from talentscope.operators.ranking import top_k_per_group
 from talentscope.session import checkpoint_root
 
 
+def _best(name: str = "neighbour") -> list[Column]:
+    """Order of neighbours: most similar first."""
+    return [F.col("jaccard").desc(), F.col("shared_repos").desc(), F.col(name).asc()]
+
+
 def human_repo_memberships(events: DataFrame) -> DataFrame:
     """Distinct ``(username, repo_name)`` of non-null, non-bot users."""
     return (events.where(F.col("username").isNotNull() & F.col("repo_name").isNotNull()
@@ -57,15 +64,39 @@ def _score_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                     (shared / (F.col("_nu") + F.col("_nv") - shared)).alias("jaccard"))
 
 
+def _classes(sets: DataFrame) -> DataFrame:
+    """``(username, _cls, _n)``: users with identical sets share the class named by the first of them."""
+    keyed = sets.select("username", "_n", F.md5(F.to_json(F.array_sort("_set"))).alias("_key"))
+    return keyed.join(keyed.groupBy("_key").agg(F.min("username").alias("_cls")), "_key").drop("_key")
+
+
+def _members_top(members: DataFrame, similar: DataFrame, k: int) -> DataFrame:
+    """Each user's ``k`` best neighbours from the similar classes ``(_cls, _other, shared_repos, jaccard)``.
+
+    All members of a class see the same neighbours but for themselves, so ``k + 1`` are chosen for
+    the class before they are joined with its members.
+    """
+    first = top_k_per_group(members, ["_cls"], [F.col("username").asc()], k + 1, rank_col="_pos")
+    own = first.select("_cls", F.col("username").alias("neighbour"), F.col("_n").alias("shared_repos"),
+                       F.lit(1.0).alias("jaccard"))
+    nearest = top_k_per_group(similar, ["_cls"], _best("_other"), k, rank_col="_near").drop("_near")
+    other = nearest.join(first.select(F.col("_cls").alias("_other"), F.col("username").alias("neighbour")), "_other")
+    best = top_k_per_group(own.unionByName(other.drop("_other")), ["_cls"], _best(), k + 1, rank_col="_place")
+    pairs = members.select("username", "_cls").join(best.drop("_place"), "_cls")
+    return _top(pairs.where(F.col("username") != F.col("neighbour")).drop("_cls"), k)
+
+
 def _top(scored: DataFrame, k: int) -> DataFrame:
-    return top_k_per_group(scored, ["username"], [F.col("jaccard").desc(),
-                                                  F.col("shared_repos").desc(),
-                                                  F.col("neighbour").asc()], k)
+    return top_k_per_group(scored, ["username"], _best(), k)
 
 
 def jaccard_top_k(memb: DataFrame, k: int = 10, heavy_threshold: int = 1000) -> DataFrame:
     """Exact ``k`` most similar users of each user: ``(username, rank, neighbour, shared_repos, jaccard)``."""
+    checkpoint_root(memb.sparkSession)
     sets = _sets(memb)
+    members = _classes(sets).checkpoint()
+    reps = members.where(F.col("username") == F.col("_cls")).select("username")
+    memb, sets = memb.join(reps, "username"), sets.join(reps, "username")
     sizes = sets.select("username", "_n")
     pop = memb.groupBy("repo_name").agg(F.count(F.lit(1)).alias("_k"))
     m = memb.join(sizes, "username").join(pop, "repo_name")
@@ -104,7 +135,8 @@ def jaccard_top_k(memb: DataFrame, k: int = 10, heavy_threshold: int = 1000) ->
                     & (F.col("_bound").isNull() | (F.col("_nv") <= F.col("_bound") + 1e-9)))
              .select("username", "neighbour"))
     all_pairs = pairs.unionByName(extra).distinct()
-    final = _top(_score_pairs(all_pairs, sets), k)
+    similar = _score_pairs(all_pairs, sets).withColumnsRenamed({"username": "_cls", "neighbour": "_other"})
+    final = _members_top(members, similar, k)
     return final.select("username", F.col("rank").cast("int"), "neighbour", "shared_repos", "jaccard")
 
 
@@ -126,20 +158,16 @@ def minhash_neighbours(memb: DataFrame, min_repos: int = 3, bands: int = 20, row
                        split_rows: int = 4, max_splits: int = 3) -> DataFrame:
     """Approximate neighbours among users with at least ``min_repos`` repositories.
 
-    Users with identical repository sets form a class.  For a user, members of one class
-    all have the same Jaccard, so only the first ``k`` names of each class (``k + 1`` of
-    the user's own class) can enter the user's top ``k``; the rest are never paired.
-    LSH then runs over the distinct sets only: a band bucket of at most ``max_bucket``
+    Users with identical repository sets form a class, and only classes are paired.  LSH runs over the distinct sets only: a band bucket of at most ``max_bucket``
     sets pairs all of them.  The sets of a larger one are dealt to smaller buckets by each of
     ``split_rows`` further MinHash rows, up to ``max_splits`` times; a pair stays together if it
     agrees on one of them.  Sets that still share a large bucket after that are alike in most of
     their repositories and are all paired.
     """
     sets = _sets(memb).where(F.col("_n") >= min_repos)
-    keyed = sets.withColumn("_key", F.array_sort("_set"))
-    classes = keyed.groupBy("_key").agg(F.min("username").alias("_cls"))
-    members = keyed.join(classes, "_key").select("username", "_cls")
-    reps = classes.select(F.col("_cls").alias("username"))
+    checkpoint_root(memb.sparkSession)
+    members = _classes(sets).checkpoint()
+    reps = members.where(F.col("username") == F.col("_cls")).select("username")
     rep_memb = memb.join(reps, "username")
 
     seeds = list(range(bands * rows))
@@ -149,7 +177,6 @@ def minhash_neighbours(memb: DataFrame, min_repos: int = 3, bands: int = 20, row
                  F.xxhash64(*[F.col(f"_h{b * rows + j}") for j in range(rows)]).alias("bucket"))
         for b in range(bands)])).alias("_b")).select("username", "_b.band", "_b.bucket")
 
-    checkpoint_root(memb.sparkSession)
     pair_parts = []
     next_seed = len(seeds)
     for _ in range(max_splits + 1):
@@ -179,17 +206,6 @@ def minhash_neighbours(memb: DataFrame, min_repos: int = 3, bands: int = 20, row
     rep_sets = sets.join(reps, "username")
     scored = _score_pairs(rep_pairs.unionByName(rep_pairs.select(
         F.col("neighbour").alias("username"), F.col("username").alias("neighbour"))), rep_sets)
-    similar = scored.where(F.col("jaccard") >= min_jaccard).select(
-        F.col("username").alias("_cls"), F.col("neighbour").alias("_other"), "jaccard")
-
-    first = top_k_per_group(members, ["_cls"], [F.col("username").asc()], k + 1, rank_col="_pos")
-    own = (members.join(first.select("_cls", F.col("username").alias("neighbour")), "_cls")
-           .where(F.col("username") != F.col("neighbour"))
-           .select("username", "neighbour", F.lit(1.0).alias("jaccard")))
-    firsts = first.where(F.col("_pos") <= k).select(F.col("_cls").alias("_other"),
-                                                    F.col("username").alias("neighbour"))
-    cross = (members.join(similar, "_cls").join(firsts, "_other")
-             .select("username", "neighbour", "jaccard"))
-    top = top_k_per_group(own.unionByName(cross), ["username"],
-                          [F.col("jaccard").desc(), F.col("neighbour").asc()], k)
+    similar = scored.where(F.col("jaccard") >= min_jaccard).withColumnsRenamed({"username": "_cls", "neighbour": "_other"})
+    top = _members_top(members, similar, k)
     return top.select("username", "neighbour", F.col("jaccard").alias("est_jaccard"))

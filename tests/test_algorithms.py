@@ -202,3 +202,16 @@ def test_crowded_minhash_buckets_lose_no_neighbours(spark):
     got = {(r.username, r.neighbour) for r in similarity.minhash_neighbours(memb, k=200, max_bucket=4).collect()}
     near = [(a, b) for a, b in itertools.permutations(sets, 2) if len(sets[a] & sets[b]) >= 0.6 * len(sets[a] | sets[b])]
     assert len(near) > 1000 and sum(p in got for p in near) >= 0.95 * len(near)
+
+
+def test_similarity_of_many_users_in_few_repositories(spark):
+    """Hundreds of users with the same few sets: every one still gets its ten best neighbours."""
+    groups = {"a": {"r/1", "r/2", "r/3"}, "b": {"r/1", "r/2", "r/4"}, "c": {"r/5"}}
+    users = {f"{g}{i:03d}": repos for g, repos in groups.items() for i in range({"a": 300, "b": 4, "c": 1}[g])}
+    memb = spark.createDataFrame([(u, r) for u, repos in users.items() for r in repos], "username string, repo_name string")
+    got = {(r.username, r["rank"]): (r.neighbour, r.shared_repos, r.jaccard)
+           for r in similarity.jaccard_top_k(memb, heavy_threshold=50).collect()}
+    assert len(got) == 304 * 10
+    assert [got["a000", i][0] for i in (1, 10)] == ["a001", "a010"]
+    assert [got["a299", i][0] for i in (1, 10)] == ["a000", "a009"]
+    assert [got["b001", i] for i in (1, 3, 4, 10)] == [("b000", 3, 1.0), ("b003", 3, 1.0), ("a000", 2, 0.5), ("a006", 2, 0.5)]
