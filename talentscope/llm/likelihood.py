@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -54,21 +54,25 @@ class Lattice:
                     self.prefixes.setdefault(p[:i], None)
                 self.prefixes[p] = weight
 
+    def by_bytes(self, character: str) -> float:
+        return sum(self.pieces.get(f"<0x{b:02X}>", -30.0) for b in character.encode("utf-8", "replace"))
+
     def edges(self, word: str) -> list[list[tuple[int, float, str]]]:
         """For each place the pieces that start there; bytes stand in for characters without one."""
         get, found = self.prefixes.get, []
         for i in range(len(word)):
             here, alone = [], True
             for j in range(i + 1, len(word) + 1):
-                weight = get(word[i:j], 0)
+                piece = word[i:j]
+                weight = get(piece, 0)
                 if weight == 0:
                     break
                 if weight is not None:
-                    here.append((j, weight, word[i:j]))
-                    alone &= j > i + 1
+                    here.append((j, weight, piece))
+                    if j == i + 1:
+                        alone = False
             if alone:
-                parts = word[i].encode("utf-8", "replace")
-                here.append((i + 1, sum(self.pieces.get(f"<0x{b:02X}>", -30.0) for b in parts), word[i]))
+                here.append((i + 1, self.by_bytes(word[i]), word[i]))
             found.append(here)
         return found
 
@@ -87,20 +91,44 @@ class Lattice:
         return reach
 
     def log_probability(self, word: str) -> float:
-        return self.forward(self.edges(START + word))[-1]
+        """Log probability of a word over all ways, found while walking it once."""
+        word = START + word
+        exp, log, get, size = math.exp, math.log, self.prefixes.get, len(word)
+        terms: list[list[float]] = [[] for _ in range(size + 1)]
+        at = 0.0
+        for i in range(size):
+            alone = True
+            for j in range(i + 1, size + 1):
+                weight = get(word[i:j], 0)
+                if weight == 0:
+                    break
+                if weight is not None:
+                    terms[j].append(at + weight)
+                    if j == i + 1:
+                        alone = False
+            if alone:
+                terms[i + 1].append(at + self.by_bytes(word[i]))
+            arriving = terms[i + 1]
+            at = high = max(arriving)
+            if len(arriving) > 1:
+                at += log(sum([exp(t - high) for t in arriving]))
+        return at
 
     def expected(self, word: str, totals: dict[str, float]) -> None:
         """Add to ``totals`` how often each piece is used in the word, over all ways to cut it."""
         edges = self.edges(START + word)
         reach = self.forward(edges)
-        whole, rest = reach[-1], [-math.inf] * len(edges) + [0.0]
+        exp, whole, rest = math.exp, reach[-1], [-math.inf] * len(edges) + [0.0]
         for i in range(len(edges) - 1, -1, -1):
-            terms = [weight + rest[j] for j, weight, _ in edges[i]]
+            here = edges[i]
+            terms = [weight + rest[j] for j, weight, _ in here]
             high = max(terms)
-            rest[i] = high if len(terms) == 1 else high + math.log(sum([math.exp(t - high) for t in terms]))
-            for (_, _, piece), t in zip(edges[i], terms, strict=True):
-                if (share := reach[i] + t - whole) > -20:
-                    totals[piece] = totals.get(piece, 0.0) + math.exp(share)
+            parts = [exp(t - high) for t in terms]
+            rest[i] = high + math.log(sum(parts))
+            if (share := reach[i] + high - whole) > -20:
+                share = exp(share)
+                for (_, _, piece), part in zip(here, parts, strict=True):
+                    totals[piece] = totals.get(piece, 0.0) + share * part
 
 
 def _words(text: str | None) -> list[bytes]:
@@ -128,6 +156,10 @@ def _count_words(batches: Iterator[pa.RecordBatch], most: int = 200_000) -> Iter
     yield emit()
 
 
+def _hashes(words: Collection[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)).view(np.int64)
+
+
 def _fit(words: DataFrame, pieces: dict[str, float], rounds: int) -> dict[str, float]:
     """Fit piece probabilities to the words counted once by expectation and maximisation."""
     def expect(batches: Iterator[pa.RecordBatch], pieces: dict[str, float]) -> Iterator[pa.RecordBatch]:
@@ -191,7 +223,7 @@ def text_likelihood(docs: DataFrame, id_column: str, text_column: str, training:
         for batch in batches:
             names, counts = batch.column("word").to_pylist(), batch.column("count").to_pylist()
             yield pa.RecordBatch.from_arrays(
-                [pa.array([xxhash.xxh64_intdigest(w) - (1 << 63) for w in names], pa.int64()), batch.column("word"),
+                [pa.array(_hashes(names)), batch.column("word"),
                  batch.column("count"), pa.array(map(value, names, counts), pa.float64())],
                 ["hash", "word", "count", "value"])
 
@@ -212,16 +244,17 @@ def text_likelihood(docs: DataFrame, id_column: str, text_column: str, training:
                     k, hit = counts[word], known[word]
                     seen, plain, value = seen + k * hit[0], plain + k * hit[1], value + k * hit[2]
                 others = counts.keys() - known.keys()
-                hashes += [xxhash.xxh64_intdigest(w) - (1 << 63) for w in others]
-                times += [counts[w] for w in others]
+                hashes.append(_hashes(others))
+                times.append(np.fromiter(map(counts.__getitem__, others), np.int32, len(others)))
                 sizes.append(len(others))
                 heads.append((id_, learned, n, seen, plain, value))
             rows_ = row + np.arange(len(heads))
             row += len(heads)
             columns = [rows_, rows_, np.zeros(len(heads), np.int32), *zip(*heads, strict=True)] if heads else [[]] * 9
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
-            counted = [pa.array(np.repeat(rows_, sizes), types[0]), pa.array(hashes, types[1]), pa.array(times, types[2])]
-            yield pa.RecordBatch.from_arrays([*counted, *[pa.nulls(len(hashes), t) for t in types[3:]]], names)
+            if hashes:
+                counted = [np.repeat(rows_, sizes), np.concatenate(hashes), np.concatenate(times)]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, counted), *[pa.nulls(len(counted[0]), t) for t in types[3:]]], names)
 
     fields = {"row": "long", "hash": "long", "times": "int", "id": rows.schema["id"].dataType.simpleString(), "training": "boolean",
               "n": "long", "seen": "long", "plain": "double", "value": "double"}
