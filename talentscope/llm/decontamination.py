@@ -8,13 +8,19 @@ built-in DataFrame functions.
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from talentscope.llm.common import store
 
-#: Which words of a run count (1) and which may differ (0).
-MASKS = ("1101011", "1010111")
+#: Which words of a run count (1) and which may differ (0), with the lengths of the items that a mask
+#: is for.  However a fifth of an item's words is replaced, one of its masks fits between them.
+MASKS = {"1": (1, 1), "11": (2, 2), "111": (3, 3), "1111": (4, 11), "11011": (5, 11), "11101": (5, 11),
+         "10111": (5, 11), "11111": (12, math.inf), "111011": (12, math.inf)}
 
 
 def _word_hashes(text: Column) -> Column:
@@ -23,41 +29,49 @@ def _word_hashes(text: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def _seeds(rows: DataFrame, key: str, stride: int, masks: tuple[str, ...]) -> DataFrame:
-    """``(key, seed, at)``: the masks' hashes at every ``stride``-th word of the arrays ``words``."""
-    last = F.size("words") - max(map(len, masks))
-    places = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(stride)))
+def _seeds(rows: DataFrame, key: str, masks: list[str]) -> DataFrame:
+    """``(key, count, seed, mask, at)``: the masks' hashes at every word of the arrays ``words``.
 
-    def hashes(number: int, mask: str) -> Column:
-        return F.transform(places, lambda i: F.xxhash64(
-            F.lit(number), *[F.get("words", i + k) for k, c in enumerate(mask) if c == "1"]))
+    ``mask`` is the place in ``masks``, ``count`` the number of words.  Masks that reach over the last
+    word hash the words that are left, which equals no hash of a whole mask.
+    """
+    def hashes(mask: str) -> Column:
+        return F.transform("words", lambda _, i: F.xxhash64(
+            F.lit(int(mask, 2)), *[F.get("words", i + k) for k, c in enumerate(mask) if c == "1"]))
 
-    count = (F.floor(last / stride) + 1).cast("int").alias("count")
-    found = rows.select(key, count, F.posexplode(F.concat(*[hashes(i, m) for i, m in enumerate(masks)])))
-    return found.select(key, F.col("col").alias("seed"), (F.col("pos") % F.col("count") * stride).alias("at"))
+    found = rows.select(key, F.size("words").alias("count"), F.posexplode(F.concat(*map(hashes, masks))))
+    return found.select(key, "count", F.col("col").alias("seed"), F.floor(F.col("pos") / F.col("count")).cast("int").alias("mask"),
+                        (F.col("pos") % F.col("count")).alias("at"))
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
                        text_column: str = "text", item_column: str = "item_id", item_text: str = "text",
-                       compared: int = 25, agreement: float = 0.8, stride: int = 2,
-                       masks: tuple[str, ...] = MASKS, broadcast_rows: int = 2_000_000) -> DataFrame:
+                       compared: int = 25, agreement: float = 0.8,
+                       broadcast_rows: int = 2_000_000) -> DataFrame:
     """Pairs of document and benchmark item with a shared passage.
 
     A passage is shared if, word for word, at least ``agreement`` of some ``compared`` consecutive
     words of the item (of all its words, if it has fewer) stand in the same order and distance in
     the document.  Returns ``id_column``, ``item_column``, ``agreement`` (the best share) and
     ``first_word`` (where the item's first word stands or would stand in the document), one row for
-    each pair.  Rows sharing an id count as one document; null texts and items shorter than a mask
-    match nothing.  The masks are tried at every word of the items but at every ``stride``-th word of
-    the documents only, which a run longer than mask and stride cannot escape.
+    each pair.  Rows sharing an id count as one document; null texts and items without words match
+    nothing.  No shared passage is missed; as the masks allow for a fifth of replaced words, an
+    ``agreement`` under 0.8 raises an error.
     """
+    if agreement < 0.8:
+        raise ValueError("agreement must be at least 0.8")
     items = benchmark.select(F.col(f"`{item_column}`").alias("item"), _word_hashes(F.col(f"`{item_text}`")).alias("words"))
     texts = docs.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").alias("text"))
-    known = _seeds(items, "item", 1, masks).distinct().withColumnRenamed("at", "item_at")
-    known = store(known, "benchmark-seeds")
-    if known.count() <= broadcast_rows:  # a row takes some 50 bytes; larger benchmarks are shuffled
+    masks, length = list(MASKS), F.least("count", F.lit(compared))
+    fits = [(F.col("mask") == n) & (length >= least) & (length <= most) & (F.col("at") + len(mask) <= F.col("count"))
+            for n, (mask, (least, most)) in enumerate(MASKS.items())]
+    known = store(_seeds(items, "item", masks).where(reduce(or_, fits))
+                  .select("item", "seed", "mask", F.col("at").alias("item_at")).distinct(), "benchmark-seeds")
+    sizes = {masks[r["mask"]]: r["count"] for r in known.groupBy("mask").count().collect()}
+    known = known.drop("mask")
+    if sum(sizes.values()) <= broadcast_rows:  # a row takes some 50 bytes; larger benchmarks are shuffled
         known = F.broadcast(known)
-    hits = (_seeds(texts.select("id", _word_hashes(F.col("text")).alias("words")), "id", stride, masks)
+    hits = (_seeds(texts.select("id", _word_hashes(F.col("text")).alias("words")), "id", sorted(sizes) or masks[:1])
             .join(known, "seed").select("id", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct())
     hits = store(hits, "benchmark-hits")
     # Written with the words in question only: the comparison below looks at them many times, and

@@ -275,6 +275,25 @@ def test_replaced_words_do_not_hide_a_passage(spark):
         assert sorted((r.doc_id, r.item_id, r.first_word) for r in got) == [(0, 5, 30), (1, 5, 30)]
 
 
+def test_masks_fit_between_all_allowed_replacements():
+    for size in range(1, 26):
+        fits = [sum(1 << at + k for k, c in enumerate(mask) if c == "1") for mask, (least, most) in decontamination.MASKS.items()
+                if least <= size <= most for at in range(size - len(mask) + 1)]
+        for replaced in itertools.combinations(range(size), size // 5):
+            gone = sum(1 << i for i in replaced)
+            assert any(not gone & f for f in fits), (size, replaced)
+
+
+def test_short_passages_are_found_at_every_start(spark):
+    sizes, replaced = (1, 2, 3, 4, 5, 6, 7, 10, 15), {5: [1], 6: [2], 10: [3, 7], 15: [3, 7, 11]}
+    items = {n: [f"{w}{n}" for w in words(200 + n, n).split()] for n in sizes}
+    changed = {n: ["other" if i in replaced.get(n, []) else w for i, w in enumerate(t)] for n, t in items.items()}
+    rows = [(2 * n + odd, f"{words(n, 8 + odd)} {' '.join(t)} {words(300 + n, 9)}", "en", "s", 0) for n, t in changed.items() for odd in (0, 1)]
+    bench = spark.createDataFrame([(n, " ".join(t)) for n, t in items.items()], "item_id long, text string")
+    got = decontamination.benchmark_overlaps(documents(spark, rows), bench).collect()
+    assert sorted((r.doc_id, r.item_id, r.first_word) for r in got) == [(2 * n + odd, n, 8 + odd) for n in sizes for odd in (0, 1)]
+
+
 def test_vector_links_match_all_pairs(spark):
     r = np.random.default_rng(0)
     centres = r.standard_normal((30, 16))
