@@ -5,7 +5,7 @@ a text the sum over all ways to cut it.  Pieces never cross a word's start, so t
 words, and each distinct word of the corpus is worked out only once.  Words seen in training are
 pieces of their own, with the share of the text that they make up less a discount; what is taken from
 them goes to the vocabulary's pieces.  The probabilities of these start from the vocabulary's own
-scores and are fitted to all words seen once, as these are most like the new words they explain.
+scores and are fitted to the distinct words of the training texts, each counted once.
 """
 
 from __future__ import annotations
@@ -161,7 +161,7 @@ def _hashes(words: Collection[bytes]) -> np.ndarray:
 
 
 def _fit(words: DataFrame, pieces: dict[str, float], rounds: int) -> dict[str, float]:
-    """Fit piece probabilities to the words counted once by expectation and maximisation."""
+    """Fit piece probabilities to the distinct training words by expectation and maximisation."""
     def expect(batches: Iterator[pa.RecordBatch], pieces: dict[str, float]) -> Iterator[pa.RecordBatch]:
         lattice, totals = Lattice(pieces), {}
         for batch in batches:
@@ -170,7 +170,7 @@ def _fit(words: DataFrame, pieces: dict[str, float], rounds: int) -> dict[str, f
         yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.string()), pa.array(list(totals.values()), pa.float64())], ["piece", "used"])
 
     for _ in range(rounds):
-        rows = (words.where("count = 1").select("word")
+        rows = (words.where("count > 0").select("word")
                 .mapInArrow(lambda b, p=pieces: expect(b, p), "piece string, used double"))
         # Characters outside the vocabulary are as many as the corpus has scripts; bytes share them.
         used: dict[str, float] = dict.fromkeys(pieces, 0.01)

@@ -227,6 +227,14 @@ def test_likelihood_base_scores(spark):
         assert -1000 < r.score < 0
 
 
+def test_pieces_are_learned_from_repeated_words_too(spark):
+    pieces = {"▁": -1.0, "a": -2.0, "b": -2.0, "c": -2.0}
+    once, twice = ([(w.encode(), n) for w in ("aaab", "aab", "aaa")] for n in (1, 2))
+    fitted = [likelihood._fit(spark.createDataFrame(rows, "word binary, count long"), pieces, 1) for rows in (once, twice)]
+    assert fitted[0] == pytest.approx(fitted[1])
+    assert fitted[1]["a"] > fitted[1]["b"] > fitted[1]["c"]
+
+
 def test_later_copies_of_runs_are_deleted(spark):
     shared = [words(100 + i, 15) for i in range(4)]
     texts = {1: ["start one", *shared, "end"], 2: [words(7, 8), *shared[1:], "", "last words"], 3: [shared[0], "alone"],
