@@ -30,18 +30,16 @@ def _word_hashes(text: Column) -> Column:
 
 
 def _seeds(rows: DataFrame, key: str, masks: list[str]) -> DataFrame:
-    """``(key, count, seed, mask, at)``: the masks' hashes at every word of the arrays ``words``.
+    """``(key, count, at, mask, seed)``: the masks' hashes at every word of the arrays ``words``.
 
     ``mask`` is the place in ``masks``, ``count`` the number of words.  Masks that reach over the last
-    word hash the words that are left, which equals no hash of a whole mask.
+    word hash the words that are left, which equals no hash of a whole mask.  The words are dealt to
+    rows before they are hashed, as Spark compiles expressions over rows but not those over arrays.
     """
-    def hashes(mask: str) -> Column:
-        return F.transform("words", lambda _, i: F.xxhash64(
-            F.lit(int(mask, 2)), *[F.get("words", i + k) for k, c in enumerate(mask) if c == "1"]))
-
-    found = rows.select(key, F.size("words").alias("count"), F.posexplode(F.concat(*map(hashes, masks))))
-    return found.select(key, "count", F.col("col").alias("seed"), F.floor(F.col("pos") / F.col("count")).cast("int").alias("mask"),
-                        (F.col("pos") % F.col("count")).alias("at"))
+    hashes = [F.xxhash64(F.lit(int(mask, 2)), *[F.get("words", F.col("at") + k) for k, c in enumerate(mask) if c == "1"])
+              for mask in masks]
+    placed = rows.select(key, "words", F.posexplode("words").alias("at", "word"))
+    return placed.select(key, F.size("words").alias("count"), "at", F.posexplode(F.array(*hashes)).alias("mask", "seed"))
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
