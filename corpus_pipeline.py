@@ -15,8 +15,10 @@ from talentscope.llm.queries import word_count
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in which a language can be told: those with any letters."""
+    """Documents in which a language can be told: those with any letters, labelled or not."""
     net, names = language.train(docs, "text", "lang", "doc_id")
+    if not names:  # no label to learn from
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.language_of(F.col("text"), net, names)["language"]
     return docs.where(found != language.UNKNOWN)
 
