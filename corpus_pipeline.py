@@ -6,11 +6,11 @@ stage's result under the shared checkpoint folder and starts the next one from t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentscope.llm import decontamination, language, mixing, sharding, simhash
-from talentscope.llm.common import store
+from talentscope.llm.common import pack, store
 from talentscope.llm.queries import word_count
 
 
@@ -29,17 +29,27 @@ def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return grouped.where("first").select(docs.columns)
 
 
+def _key(*columns: str) -> Column:
+    """128 bits that tell rows apart by their contents, as ids can be null or repeated."""
+    return F.struct(F.xxhash64(*columns), F.xxhash64(F.lit(1), *columns))
+
+
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    found = decontamination.benchmark_overlaps(docs, benchmark).select(F.col("doc_id").alias("found")).distinct()
-    return docs.join(found, docs.doc_id.eqNullSafe(found.found), "left_anti")
+    rows = pack(docs, key=_key("text"), text=F.col("text"))  # equal texts hold the same passages
+    found = decontamination.benchmark_overlaps(rows, benchmark, "key").select(F.col("key").alias("found")).distinct()
+    return rows.join(found, rows.key == found.found, "left_anti").select("row.*")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as often as the mix uses them; a document used twice is two rows."""
-    mixed = mixing.mix_sources(docs, F.array("source"), word_count(), "doc_id", mixing.source_targets)
-    return mixed.withColumn("use", F.explode("used_for")).select(docs.columns)
+    """Documents as often as the mix uses them; a document used twice is two rows.
+
+    Each is chosen by its id and text, so documents that share an id don't share their fate.
+    """
+    rows = pack(docs, key=_key("doc_id", "text"))
+    mixed = mixing.mix_sources(rows, F.array("row.source"), word_count("row.text"), "key", mixing.source_targets)
+    return mixed.withColumn("use", F.explode("used_for")).select("row.*")
 
 
 def sharded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

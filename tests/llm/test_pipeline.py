@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import corpus_pipeline
+from talentscope.llm import mixing
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -11,3 +14,22 @@ def test_texts_with_letters_stay_when_no_language_is_labelled(spark):
     texts = ["some words", "été", "", " 12 + 3 ", None, "語"]
     docs = spark.createDataFrame([(i, t, None, "a", 1) for i, t in enumerate(texts)], SCHEMA)
     assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [0, 1, 5]
+
+
+def test_clean_texts_stay_when_they_share_an_id_with_a_benchmark_copy(spark, tmp_path):
+    item = "one two three four five six seven eight nine ten eleven twelve"
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(None, f"so {item} end"), (None, "clean a"), (7, item), (7, "clean b"), (8, "clean c"), (9, None)]
+    docs = spark.createDataFrame([(i, t, "en", "a", 1) for i, t in rows], SCHEMA)
+    got = corpus_pipeline.without_benchmark(spark, docs, str(tmp_path))
+    assert got.columns == docs.columns
+    assert sorted((r.text or "") for r in got.collect()) == ["", "clean a", "clean b", "clean c"]
+
+
+def test_sources_meet_their_targets_when_documents_share_an_id(spark):
+    docs = spark.createDataFrame([(None, f"{s}{i} two three", "en", s, 1) for s in "abc" for i in range(300)], SCHEMA)
+    taken = Counter()
+    for r in corpus_pipeline.mixed_sources(spark, docs, "").collect():
+        taken[r.source] += 3
+    want = mixing.source_targets(dict.fromkeys("abc", 900))
+    assert all(abs(taken[s] - want[s]) <= 6 for s in want)
