@@ -79,3 +79,22 @@ def running_totals(df: DataFrame, order: list[str], name: str) -> DataFrame:
             .withColumns({"position": F.col("position") + F.col("_rows"),
                           "before": F.col("before") + F.col("_total")})
             .drop("part", "_rows", "_total"))
+
+
+def numbered(df: DataFrame, order: list[str], name: str) -> DataFrame:
+    """Sort all rows by ``order`` and write them once; add ``position`` (from 0) and ``part``.
+
+    Rows are dealt to tasks by value ranges and numbered where they are written, so nothing but one
+    count for each range (``part``) passes through the driver.  ``order`` should be a total order up
+    to equal rows.
+    """
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    stored = store(ranged.withColumn("position", F.monotonically_increasing_id()), name)
+    part = F.shiftright("position", 33)  # the id's upper bits number the range, the lower ones its rows
+    offsets, total = [], 0
+    for p, n in sorted(stored.groupBy(part.alias("part")).agg(F.count("*")).collect()):
+        offsets.append((p, total - (p << 33)))
+        total += n
+    shifts = df.sparkSession.createDataFrame(offsets, "part long, _shift long")
+    return (stored.withColumn("part", part).join(F.broadcast(shifts), "part")
+            .withColumn("position", F.col("position") + F.col("_shift")).drop("_shift"))

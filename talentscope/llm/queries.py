@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentscope.llm import (decontamination, embeddings, language, likelihood, lines, mixing,
-                             sharding, simhash, toxicity, urls)
+from talentscope.llm import (decontamination, embeddings, language, likelihood, lines, merkle, mixing,
+                             secrets, sharding, simhash, toxicity, urls, whitening)
 from talentscope.llm.common import WORD
 
 
@@ -118,3 +118,37 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     """Documents without later copies of line runs of 50 words or more."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return lines.drop_repeated_lines(docs, "doc_id", "text", least_words=50)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The four components of greatest variance of every embedding, each of variance one."""
+    return whitening.whiten(_table(spark, folder, "embeddings"), "embedding", ["vec_id"], components=4)
+
+
+def _listed(spans: Column) -> Column:
+    """Spans as text: ``kind:start:end``, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Passwords, keys and other random strings in each document, and how many have a known form."""
+    docs = _table(spark, folder, "documents").select("doc_id", secrets.secrets_of(F.col("text")).alias("found"))
+    of = lambda *kinds: F.filter("found", lambda s: s.kind.isin(*kinds))
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in secrets.KNOWN]
+    return docs.select("doc_id", *counts, F.sha2(_listed(of(*secrets.KNOWN)), 256).alias("base_sha256"), _listed(F.col("found")).alias("spans"))
+
+
+def proven_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Prove every document against the dataset's root after the texts of a third were lower-cased.
+
+    The root a changed document leads to differs, unless its text had no capital letter.
+    """
+    docs = _table(spark, folder, "documents")
+    digest = lambda text: merkle.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+    changed = F.when(_remainder(3) == 0, F.translate("text", urls.CAPITALS, urls.SMALL)).otherwise(F.col("text"))
+    docs = docs.select("doc_id", "lang", digest(F.col("text")).alias("original"), digest(changed).alias("present"))
+    proofs = merkle.merkle_proofs(docs, F.col("original"), F.col("lang"), F.col("doc_id"), ["doc_id", "present"])
+    siblings = F.array_join(F.flatten(F.transform("path", lambda step: step.others)), "")
+    return (proofs.withColumn("folded_root", merkle.fold(F.col("present"), F.col("path")))
+            .select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root",
+                    (F.col("folded_root") == F.col("root")).alias("verified")))
