@@ -8,10 +8,10 @@ strongest one decides a document's score, and the probable words are its offendi
 
 from __future__ import annotations
 
+import itertools
 import math
 import re
 import zlib
-from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -25,7 +25,7 @@ def _features(word: str, size: int) -> list[int]:
     """Hashed spelling features: the word itself and its letter triples, ends marked."""
     marked = f"<{word}>"
     return [zlib.crc32(x.encode("utf-8", "replace")) % size for x in
-            (marked, *{marked[i:i + 3] + "_" for i in range(min(len(marked) - 2, 40))})]
+            (marked, *{marked[i:i + 3] + "_" for i in range(len(marked) - 2)})]
 
 
 class ToxicChain:
@@ -74,24 +74,36 @@ class ToxicChain:
         pairs = (pairs / pairs.sum(0)).transpose(0, 2, 1).reshape(4, -1)[:, :n]
         return toxic, pairs
 
-    def fit(self, texts: list[list[str]], toxic_words: set[str], steps: int = 60, rate: float = 0.3) -> None:
-        """Maximise the likelihood of the tags of labelled words by AdaGrad."""
-        words = [w for t in texts for w in ("", *t)]  # "" parts the documents
-        names, ids = np.unique(np.array(words, object).astype(str), return_inverse=True)
-        tags = np.isin(names, list(toxic_words))[ids].astype(float)
+    def fit(self, names: list[str], texts: list[np.ndarray], bad: np.ndarray, steps: int = 60, rate: float = 0.3,
+            block: int = 1 << 17) -> None:
+        """Maximise the likelihood of the tags of labelled words by AdaGrad.
+
+        ``texts`` hold numbers of ``names``, of which the first is empty and starts every text;
+        ``bad`` marks the toxic ones.  Some ``block`` words are worked off at a time.
+        """
         parts = [_features(w, self.size) if w else [] for w in names]
-        flat, owner = np.concatenate([np.array(p, int) for p in parts]), np.repeat(np.arange(len(parts)), list(map(len, parts)))
-        last = np.concatenate([[0.0], tags[:-1]])
-        gold = np.array([((1 - last) * (1 - tags)).sum(), ((1 - last) * tags).sum(), (last * (1 - tags)).sum(), (last * tags).sum()])
+        flat, owner = np.concatenate([np.array(p, np.int32) for p in parts]), np.repeat(np.arange(len(parts)), list(map(len, parts)))
+        ends = np.cumsum([len(t) for t in texts])
+        blocks = [np.concatenate(texts[a:b]) for a, b in itertools.pairwise(
+            np.unique([0, *np.searchsorted(ends, np.arange(block, ends[-1], block)), len(texts)]))]
+        # How often each pair of tags follows one another, and how often each name is toxic.
+        moved, tagged = np.zeros(4), np.zeros(len(names))
+        for ids in blocks:
+            tags = bad[ids].astype(int)
+            moved += np.bincount(2 * np.concatenate([[0], tags[:-1]]) + tags, minlength=4)
+            tagged += np.bincount(ids, tags, len(names))
         squares = [np.full(self.size, 1e-6), 1e-6, np.full(4, 1e-6)]
         for _ in range(steps):
             by_name = self.level + np.bincount(owner, self.weights[flat], len(parts))
-            by_name[names == ""] = self.FORCED
-            toxic, pairs = self.marginals(by_name[ids])
-            error = np.bincount(ids, tags - toxic, len(parts))
-            error[names == ""] = 0
+            by_name[0] = self.FORCED
+            error, moves = tagged.copy(), moved.copy()
+            for ids in blocks:
+                toxic, pairs = self.marginals(by_name[ids])
+                error -= np.bincount(ids, toxic, len(names))
+                moves -= pairs.sum(1)
+            error[0] = 0
             gradients = [np.bincount(flat, error[owner], self.size) - 0.01 * self.weights, error.sum(),
-                         gold - pairs.sum(1) - 0.01 * self.moves]
+                         moves - 0.01 * self.moves]
             for i, g in enumerate(gradients):
                 squares[i] = squares[i] + g * g
             change = [rate * g / np.sqrt(s) for g, s in zip(gradients, squares, strict=True)]
@@ -113,16 +125,17 @@ class ToxicChain:
         return np.split(self.marginals(odds)[0], ends[:-1])
 
 
-def _labelled_words(texts: list[list[str]], toxic: np.ndarray) -> set[str]:
-    """Words of which most documents are toxic, too many for chance among so many words."""
+def _labelled_words(texts: list[np.ndarray], toxic: np.ndarray, names: int) -> np.ndarray:
+    """Marks words of which most documents are toxic, too many for chance among so many words."""
     base = min(0.5, max(toxic.mean(), 1e-3))
-    every, bad = Counter(), Counter()
+    every, bad = np.zeros(names), np.zeros(names)
     for words, label in zip(texts, toxic, strict=True):
-        every.update(set(words))
-        if label:
-            bad.update(set(words))
-    least = math.log(100 * max(1, len(every))) / math.log(1 / base)
-    return {w for w, n in bad.items() if n >= least and n >= 0.7 * every[w]}
+        once = np.unique(words)
+        every[once] += 1
+        bad[once] += label > 0
+    found = (bad >= math.log(100 * names) / math.log(1 / base)) & (bad >= 0.7 * every)
+    found[0] = False
+    return found
 
 
 def train(docs: DataFrame, labels: DataFrame, text_column: str, id_column: str, toxic: str,
@@ -140,13 +153,15 @@ def train(docs: DataFrame, labels: DataFrame, text_column: str, id_column: str,
     sample = (docs.select(F.col(f"`{id_column}`").alias("id"), F.substring(
         text, (F.pmod(mark, spare) + 1).cast("int"), F.lit(characters)).alias("text"))
         .join(F.broadcast(chosen), "id").orderBy("id", "text").limit(documents).toPandas())
-    chain = ToxicChain()
-    texts = [LETTERS.findall((t or "").lower()) for t in sample.text]
+    chain, numbers = ToxicChain(), {"": 0}
+    texts = [np.array([0, *(numbers.setdefault(w, len(numbers)) for w in LETTERS.findall((t or "").lower()))], np.int32)
+             for t in sample.text]
     label = sample.label.to_numpy(float)
-    if words := _labelled_words(texts, label) if len(texts) else set():
-        chain.fit(texts, words)
     if len(texts):
-        found = np.array([p.max() > 0.5 for p in chain.tag(list(sample.text))])
+        bad = _labelled_words(texts, label, len(numbers))
+        if bad.any():
+            chain.fit(list(numbers), texts, bad)
+        found = np.array([p.max() > 0.5 for at in range(0, len(texts), 256) for p in chain.tag(list(sample.text[at:at + 256]))])
         share = lambda rows: float((label[rows].sum() + label.mean()) / (rows.sum() + 1))
         chain.if_toxic, chain.if_clean = share(found), share(~found)
     chain.known.clear()
