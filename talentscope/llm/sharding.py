@@ -13,11 +13,11 @@ import os
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from talentscope.llm.common import pack, running_totals, unpack
+from talentscope.llm.common import numbered, pack, unpack
 
 
 def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -59,6 +59,30 @@ def _as_number(df: DataFrame, column: str) -> Column:
     return F.conv(F.hex(part), 16, 10).cast("double")
 
 
+def _starts(placed: DataFrame, shards: int) -> list[int]:
+    """Position of each shard's first row; a row belongs to the shard that its middle lies in.
+
+    The weights of whole ranges show in which range a shard starts; only these are added up row by row.
+    """
+    parts = sorted(placed.groupBy("part").agg(F.min("position"), F.sum("weight")).collect())
+    total, before, holders, cut = sum(r[2] for r in parts), 0, {}, 1
+    for part, _, weight in parts:
+        while cut < shards and (before + weight) * shards >= total * cut:
+            holders[cut], cut = (part, before), cut + 1
+        before += weight
+    if not holders:
+        return [0] * shards
+    offset = F.create_map(*[F.lit(x) for h in set(holders.values()) for x in h])
+    earlier = Window.partitionBy("part").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
+    rows = (placed.where(F.col("part").isin([p for p, _ in holders.values()])).select("part", "position", "weight")
+            .withColumn("before", offset[F.col("part")] + F.coalesce(F.sum("weight").over(earlier), F.lit(0))))
+    middle = (F.col("before") * 2 + F.col("weight")) * shards
+    found = rows.agg(*[F.coalesce(F.min(F.when((F.col("part") == p) & (middle >= 2 * total * c), F.col("position"))),
+                                  F.max(F.when(F.col("part") == p, F.col("position"))) + 1)
+                       for c, (p, _) in holders.items()]).first()
+    return [0, *found]
+
+
 def hilbert_shards(docs: DataFrame, columns: list[str], id_column: str, size: Column,
                    shards: int = 8, bits: int = 5) -> DataFrame:
     """Lay ``docs`` along a Hilbert curve over ``columns`` and cut it into ``shards`` runs.
@@ -84,11 +108,8 @@ def hilbert_shards(docs: DataFrame, columns: list[str], id_column: str, size: Co
     rows = pack(docs, curve_index=curve(F.struct(*[n.alias(f"c{i}") for i, n in enumerate(numbers)])),
                 id=F.col(f"`{id_column}`"), tie=F.xxhash64(*[F.col(f"`{c}`") for c in columns]),
                 weight=F.coalesce(size.cast("long"), F.lit(1)))
-    placed = running_totals(rows, ["curve_index", "id", "tie"], "shards")
-    total = placed.agg(F.sum("weight")).first()[0] or 1
-    middle = F.col("before") * 2 + F.col("weight")
-    placed = placed.withColumn("shard", F.least(F.lit(shards - 1), F.floor(
-        middle * F.lit(shards) / F.lit(2 * total))).cast("int"))
-    starts = F.broadcast(placed.groupBy("shard").agg(F.min("position").alias("start")))
-    return unpack(placed.join(starts, "shard"), curve_index=F.col("curve_index"), shard=F.col("shard"),
-                  slot=F.col("position") - F.col("start"))
+    placed = numbered(rows, ["curve_index", "id", "tie"], "shards")
+    starts = F.array(*[F.lit(p).cast("long") for p in _starts(placed, shards)])
+    placed = placed.withColumn("shard", F.size(F.filter(starts, lambda p: p <= F.col("position"))) - 1)
+    return unpack(placed, curve_index=F.col("curve_index"), shard=F.col("shard"),
+                  slot=F.col("position") - F.get(starts, F.col("shard")))
