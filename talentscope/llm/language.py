@@ -93,14 +93,18 @@ class ByteNet:
 
 def train(docs: DataFrame, text_column: str, label_column: str, id_column: str, passages: int = 6000,
           characters: int = 1000, width: int = 256, epochs: int = 6) -> tuple[ByteNet | None, list[str]]:
-    """Fit a network to at most ``passages`` rows with a text and a label, chosen by a hash of the id.
+    """Fit a network to at most ``passages`` rows with a text and a label, chosen by a hash of the row.
 
     One passage of at most ``characters`` is read from each, at a place given by the hash.  Its
     windows are cut to varied lengths, so that short texts are learned too.
     """
-    text, mark = F.col(f"`{text_column}`"), F.xxhash64(F.col(f"`{id_column}`"))
+    text = F.col(f"`{text_column}`")
+    mark = F.xxhash64(F.col(f"`{id_column}`"), text)
     spare = F.greatest(F.length(text) - characters, F.lit(0)) + 1
-    sample = (docs.where(F.col(f"`{label_column}`").isNotNull() & text.rlike(r"\p{L}"))
+    labelled = docs.where(F.col(f"`{label_column}`").isNotNull() & text.rlike(r"\p{L}"))
+    # Only rows below this hash are fetched: a few more than needed, however many there are.
+    share = min(1.0, 1.1 * passages / max(1, labelled.count()))
+    sample = (labelled.where(mark.cast("double") <= (2 * share - 1) * 2.0**63)
               .select(mark.alias("mark"), F.col(f"`{label_column}`").alias("label"),
                       F.substring(text, (F.pmod(mark, spare) + 1).cast("int"), F.lit(characters)).alias("text"))
               .orderBy("mark", "label", "text").limit(passages).toPandas())
