@@ -116,7 +116,8 @@ def mix_sources(docs: DataFrame, sources: Column, size: Column, id_column: str,
                 weight=F.coalesce(size.cast("long"), F.lit(0)),
                 order=F.xxhash64(F.col(f"`{id_column}`"), F.lit(seed)))
     placed = running_totals(rows.select("set", "order", "weight"), ["set", "order"], "mix")
-    names = rows.groupBy("set").agg(F.first("members").alias("members"), F.sum("weight").alias("words"))
+    names = (placed.groupBy("set").agg(F.sum("weight").alias("words"))
+             .withColumn("members", F.from_json("set", "s array<string>")["s"]))
     sets = names.limit(max_sets + 1).collect()
     if len(sets) > max_sets:
         raise ValueError(f"more than {max_sets} different sets of sources")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from talentscope.llm import (decontamination, embeddings, language, likelihood, lines, merkle, mixing,
                              secrets, sharding, simhash, toxicity, urls, whitening)
-from talentscope.llm.common import WORD
+from talentscope.llm.common import WORD, store
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -37,7 +37,7 @@ def word_count(text: str = "text") -> Column:
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a weighted mix of the sources takes."""
-    docs = _table(spark, folder, "documents").select("doc_id", "source", word_count().alias("size"))
+    docs = store(_table(spark, folder, "documents").select("doc_id", "source", word_count().alias("size")), "document-sizes")
     totals = docs.groupBy("source").agg(F.sum("size").alias("source_size")).collect()
     sizes = {r.source: r.source_size for r in totals}
     targets = mixing.source_targets(sizes)

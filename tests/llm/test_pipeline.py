@@ -33,3 +33,29 @@ def test_sources_meet_their_targets_when_documents_share_an_id(spark):
         taken[r.source] += 3
     want = mixing.source_targets(dict.fromkeys("abc", 900))
     assert all(abs(taken[s] - want[s]) <= 6 for s in want)
+
+
+def test_one_near_duplicate_stays_with_its_own_columns(spark):
+    text = "one two three four five six seven eight nine ten"
+    rows = [(3, text, "a"), (1, text.upper(), "b"), (None, text, "c"), (2, "something else altogether here", "d"), (4, None, "e"), (5, "", "f")]
+    docs = spark.createDataFrame([(i, t, f, f, f) for i, t, f in rows], "doc_id long, text string, first string, fingerprint string, row string")
+    got = corpus_pipeline.one_of_each(spark, docs, "")
+    assert got.columns == docs.columns
+    assert sorted(tuple(r)[2:] for r in got.collect()) == [("b",) * 3, ("d",) * 3, ("e",) * 3]
+
+
+def test_stages_take_empty_tables(spark, tmp_path):
+    spark.createDataFrame([(1, "an item of some words")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, spark.createDataFrame([], SCHEMA), str(tmp_path)).collect() == []
+
+
+def test_run_keeps_clean_documents_and_shards_them(spark, tmp_path):
+    item = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda my"
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = [(i, " ".join(f"word{i * j % 97}x{j}" for j in range(20)), "en", "ab"[i % 2], i) for i in range(40)]
+    rows = [*clean, (90, clean[0][1], "en", "a", 1), (91, f"see {item} there", "en", "a", 1), (92, "12 34", "en", "a", 1)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    got = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in got} <= {r[0] for r in clean} and {r["shard"] for r in got} == set(range(8))
+    assert len({r.doc_id for r in got}) >= 35  # the mix may leave some out
