@@ -24,9 +24,12 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the least id."""
-    grouped = simhash.near_duplicates(docs, "doc_id", "text", shingle=3, radius=2)
-    return grouped.where("first").select(docs.columns)
+    """One document of each group of near duplicates: the one with the least id.
+
+    Texts that are null or hold no word form a group like any other.
+    """
+    rows = pack(docs, id=F.col("doc_id"), text=F.col("text"))  # keeps columns that share the result's names
+    return simhash.near_duplicates(rows, "id", "text", shingle=3, radius=2, keep=["row"]).where("first").select("row.*")
 
 
 def _key(*columns: str) -> Column:
@@ -35,7 +38,11 @@ def _key(*columns: str) -> Column:
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no passage of the benchmark."""
+    """Documents that hold no passage of the benchmark; null texts hold none.
+
+    A benchmark item is a passage however short it is, so an item of one word takes every document
+    with that word.
+    """
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
     rows = pack(docs, key=_key("text"), text=F.col("text"))  # equal texts hold the same passages
     found = decontamination.benchmark_overlaps(rows, benchmark, "key").select(F.col("key").alias("found")).distinct()
@@ -53,7 +60,10 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def sharded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with their shard and place, for writing files that can be skipped by metadata."""
+    """Documents with their shard and place, for writing files that can be skipped by metadata.
+
+    Null metadata come first, and a null text weighs one byte.
+    """
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
     return sharding.hilbert_shards(docs, ["source", "lang", "n_chars"], "doc_id", size, shards=8)
 
