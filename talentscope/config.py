@@ -8,7 +8,7 @@ changes code.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 # Inclusive range of archive shards (``yyyyMM``) that the scoring jobs read.
 MONTH_START = "202101"
@@ -174,6 +174,18 @@ class ScoringConfig:
                 if not kw or kw != kw.lower():
                     raise ValueError(f"tier keywords must be non-empty and lower case: {kw!r}")
 
+    def changed(self, remove: tuple[str, ...] = (),
+                add: tuple[tuple[str, int, str | None], ...] = ()) -> ScoringConfig:
+        """This configuration with other filter keywords.
+
+        Each of ``add`` is a keyword, its taxonomy group and the tier it also goes to, if any.
+        Keywords in ``remove`` leave the filter but stay in their tiers.
+        """
+        groups = tuple(replace(g, keywords=tuple(k for k in g.keywords if k not in remove)
+                               + tuple(k for k, group, _ in add if group == g.group_id)) for g in self.taxonomy)
+        tiers = tuple(replace(t, keywords=t.keywords + tuple(k for k, _, tier in add if tier == t.name)) for t in self.tiers)
+        return replace(self, taxonomy=groups, tiers=tiers)
+
     def all_keywords(self) -> tuple[str, ...]:
         """Every filter keyword once, in taxonomy order (group 0 first)."""
         seen: dict[str, None] = {}

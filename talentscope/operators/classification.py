@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from talentscope.config import DEFAULT_CONFIG, ScoringConfig
 from talentscope.functions import keywords as K
+from talentscope.functions.text import is_bot_login
 from talentscope.operators.scoring import score_events
 
 
@@ -133,3 +134,50 @@ def keyword_first_seen(events: DataFrame, config: ScoringConfig = DEFAULT_CONFIG
                 F.sum("_n").alias("first_month_events"),
                 F.count_distinct("repo_name").alias("first_month_repos"),
                 F.sum("_s").alias("first_month_score")))
+
+
+def taxonomy_change_impact(raw: DataFrame, base: ScoringConfig, revised: ScoringConfig, months: tuple[str, str]) -> DataFrame:
+    """Repository names that ``revised`` admits, drops or puts into another tier than ``base``.
+
+    Rows of the shards in ``months`` are summed for each name first, in one pass over the archive, so
+    both configurations are tested on names, not on events.  ``NONE`` is the tier of a dropped name.
+    """
+    configs = {"base": base, "revised": revised}
+    rows = raw.where(F.col("shard").between(*months) & F.col("repo.name").isNotNull())
+    per_user = rows.groupBy(F.col("repo.name").alias("repo_name"), F.col("actor.login").alias("login")).agg(
+        F.count("*").alias("n"), *[F.sum(K.event_weight(F.col("type"), c)).alias(f"{k}_weight") for k, c in configs.items()])
+    names = per_user.groupBy("repo_name").agg(F.sum("n").alias("event_count"), F.count("login").alias("user_count"),
+                                              *[F.sum(f"{k}_weight").alias(f"{k}_weight") for k in configs])
+    key = F.lower("repo_name")
+    for k, c in configs.items():
+        names = names.withColumn(f"{k}_tier", F.when(K.is_ai_name(key, c), K.repo_tier(key, c)).otherwise("NONE"))
+    scores = [F.when(F.col(f"{k}_tier") == "NONE", 0.0).otherwise(
+        F.col(f"{k}_weight") * K.tier_multiplier(F.col(f"{k}_tier"), c)).alias(f"{k}_score") for k, c in configs.items()]
+    return names.where("base_tier <> revised_tier").select(
+        "repo_name", "base_tier", "revised_tier", "event_count", "user_count", *scores)
+
+
+def missing_keyword_candidates(raw: DataFrame, verdicts: DataFrame, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Words of dropped repository names, and how much more AI users are drawn to them than others.
+
+    ``lift`` compares the share of AI users among a word's users with that among all users of dropped
+    names.  Users and repositories are counted as rows of their own for each word, so a frequent word
+    is spread over tasks.
+    """
+    seen = (raw.where(F.col("shard").between(config.month_start, config.month_end) & F.col("repo.name").isNotNull()
+                      & F.col("actor.login").isNotNull() & ~is_bot_login(F.col("actor.login")))
+            .select(F.col("repo.id").alias("repo_id"), F.lower("repo.name").alias("key"), F.col("actor.login").alias("login"))
+            .distinct().withColumn("kept", K.is_ai_name(F.col("key"), config)))
+    fans = seen.groupBy("login").agg(F.max("kept").cast("int").alias("fan"))
+    dropped = seen.where(~F.col("kept"))
+    share = (dropped.select("login").distinct().join(fans, "login").agg(F.avg("fan")).first()[0]) or None
+    words = dropped.withColumn("word", F.explode(F.array_distinct(F.regexp_extract_all(
+        F.regexp_replace("key", "^[^/]*/", ""), F.lit("([a-z0-9]+)"), F.lit(1)))))
+    users = (words.select("word", "login").distinct().join(fans, "login").groupBy("word")
+             .agg(F.count("*").alias("user_count"), F.sum("fan").alias("ai_user_count")))
+    judged = lambda v: F.count_if(F.col("verdict") == v)
+    repos = (words.select("word", "repo_id").distinct().join(verdicts.select("repo_id", "verdict"), "repo_id", "left").groupBy("word")
+             .agg(F.count("repo_id").alias("repo_count"), judged("ai").alias("judged_ai"), judged("not_ai").alias("judged_not_ai")))
+    return users.join(repos, "word").select(
+        "word", "repo_count", "user_count", "ai_user_count",
+        (F.col("ai_user_count") / F.col("user_count") / F.lit(share).cast("double")).alias("lift"), "judged_ai", "judged_not_ai")

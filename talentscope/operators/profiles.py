@@ -8,17 +8,14 @@ key, so the join is one-to-one and never multiplies event-derived rows.
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from talentscope.functions.text import normalize_company, normalize_place
+from talentscope.sources.versions import finished_runs, newest_run, next_run
 
 UNKNOWN = "UNKNOWN"
 BROADCAST_ROW_LIMIT = 1_000_000
-COMMIT_SCHEMA = "bucket int, number long, run string"
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -64,65 +61,19 @@ def merge_current_profiles(current: DataFrame | None, batch: DataFrame) -> DataF
     return b.select("actor_id", *[F.col(f"_b.{c}").alias(c) for c in snap_cols], "snapshot_times")
 
 
-def _live_buckets(spark: SparkSession, table_path: str) -> dict[int, tuple[int, str]]:
-    """For each bucket the number and folder of the merge that last wrote it; empty without a table."""
-    try:
-        commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{table_path}/commits")
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise  # anything but a missing folder must not count as an empty table
-        return {}
-    newest = commits.groupBy("bucket").agg(F.max(F.struct("number", "run")).alias("last"))
-    return {r.bucket: (r.last.number, r.last.run) for r in newest.collect()}
-
-
-def _read_buckets(spark: SparkSession, table_path: str, live: dict[int, tuple[int, str]]) -> DataFrame:
-    by_run: dict[str, list[int]] = {}
-    for bucket, (_, run) in live.items():
-        by_run.setdefault(run, []).append(bucket)
-    rows = (spark.read.option("basePath", f"{table_path}/data")
-            .parquet(*[f"{table_path}/data/run={run}" for run in sorted(by_run)]))
-    wanted = F.lit(False)
-    for run, buckets in sorted(by_run.items()):
-        wanted = wanted | ((F.col("run") == run) & F.col("_bucket").isin(*buckets))
-    return rows.where(wanted).drop("run", "_bucket")
-
-
-def _commit(spark: SparkSession, table_path: str, buckets: list[int], number: int, run: str) -> None:
-    """Make a merge's buckets the current ones: one small file, which appears whole or not at all."""
-    rows = spark.createDataFrame([(b, number, run) for b in buckets], COMMIT_SCHEMA)
-    rows.coalesce(1).write.mode("append").parquet(f"{table_path}/commits")
-
-
-def merge_into_current(table_path: str, batch: DataFrame, buckets: int = 64) -> None:
+def merge_into_current(table_path: str, batch: DataFrame) -> None:
     """Merge a batch of snapshots into the current-profile table stored at ``table_path``.
 
-    The table is split by a hash bucket of ``actor_id``; ``buckets`` must stay the same for a
-    table.  Only the buckets the batch touches are read and merged.  They are written to a folder
-    of this merge and become current by a commit at the end, so a merge that stops midway
-    changes nothing and can be run again.  Replaced versions stay until the table's owner removes
-    them.  One merge may run at a time.
+    The merged table, one row an account, is written to a new folder.  A merge that stops midway
+    changes nothing and can be run again.
     """
     spark = batch.sparkSession
-    bucket = F.pmod(F.xxhash64("actor_id"), F.lit(buckets)).cast("int")
-    batch = batch.where(F.col("actor_id").isNotNull())
-    touched = [r[0] for r in batch.select(bucket).distinct().collect()]
-    if not touched:
-        return
-    live = _live_buckets(spark, table_path)
-    known = {b: live[b] for b in touched if b in live}
-    current = _read_buckets(spark, table_path, known) if known else None
-    merged = merge_current_profiles(current, batch).withColumn("_bucket", bucket)
-    run = f"merge-{uuid.uuid4().hex[:12]}"
-    merged.repartition("_bucket").write.partitionBy("_bucket").parquet(f"{table_path}/data/run={run}")
-    _commit(spark, table_path, touched, 1 + max((n for n, _ in live.values()), default=0), run)
+    current = read_current(spark, table_path) if finished_runs(spark, table_path) else None
+    merge_current_profiles(current, batch).write.parquet(next_run(spark, table_path))
 
 
 def read_current(spark: SparkSession, table_path: str) -> DataFrame:
-    live = _live_buckets(spark, table_path)
-    if not live:
-        raise ValueError(f"no profiles have been merged into {table_path}")
-    return _read_buckets(spark, table_path, live)
+    return spark.read.parquet(newest_run(spark, table_path))
 
 
 def current_profile_view(merged: DataFrame) -> DataFrame:
@@ -225,3 +176,25 @@ def company_talent_summary(users: DataFrame) -> DataFrame:
         *[F.count_if(F.col("user_tier") == t).alias(t.lower())
           for t in ("ELITE", "AGENTIC", "BUILDER", "VIBE", "BASE")],
         F.sum("total_score").alias("total_score"))
+
+
+def talent_moves(profiles: DataFrame, scores: DataFrame, place_names: DataFrame, countries: DataFrame) -> DataFrame:
+    """Flows of people between employers and between countries, read from successive snapshots.
+
+    ``scores`` has ``actor_id`` and ``total_score`` of the accounts that count; those with a snapshot
+    of another type than ``User`` are left out.  Snapshots without a known place are passed over.
+    """
+    people = profiles.groupBy("actor_id").agg(F.bool_and(F.col("account_type") == "User").alias("user")).where("user")
+    snaps = (profiles.select("actor_id", "snapshot_at", "company", "location").dropDuplicates(["actor_id", "snapshot_at"])
+             .join(people.select("actor_id"), "actor_id").join(scores.select("actor_id", "total_score"), "actor_id")
+             .withColumn("snapshot", F.struct("actor_id", "snapshot_at")))
+    located = resolve_locations(snaps.select("snapshot", "location"), place_names, countries, key_col="snapshot")
+    places = (snaps.join(located.select("snapshot", "country"), "snapshot")
+              .select("actor_id", "snapshot_at", "total_score", F.explode(F.create_map(
+                  F.lit("company"), normalize_company(F.col("company")), F.lit("country"), F.col("country"))).alias("kind", "place"))
+              .where((F.col("place") != "") & (F.col("place") != UNKNOWN)))
+    before = F.lag("place").over(Window.partitionBy("actor_id", "kind").orderBy("snapshot_at"))
+    moves = places.withColumn("from_place", before).where("from_place <> place")
+    return (moves.groupBy("kind", "from_place", F.col("place").alias("to_place"), "actor_id")
+            .agg(F.count("*").alias("moves"), F.first("total_score").alias("score")).groupBy("kind", "from_place", "to_place")
+            .agg(F.sum("moves").alias("moves"), F.count("*").alias("movers"), F.sum("score").alias("mover_score")))

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from talentscope.operators import archive_quality as Q
+from talentscope.operators import deliveries as D
 from talentscope.plans.common import archive, table
 from talentscope.session import scratch_path
 from talentscope.sources import raw_json, sinks
@@ -39,6 +41,24 @@ def ingest_fetched_files(spark: SparkSession, json_path: str, out_dir: str) -> D
     return raw_json.read_ingested_outcome(spark, out_dir, "accepted")
 
 
+def archive_delivery_merge(spark: SparkSession, base_dir: str, out_dir: str | None = None, runs: int = 3) -> DataFrame:
+    """The archive with the events of all fetched files, merged in ``runs`` deliveries.
+
+    The files are dealt to the runs by a hash of their name; any other grouping gives the same
+    archive.
+    """
+    out = out_dir or scratch_path(spark, "archive_delivery_merge")
+    events, lines = archive(spark, base_dir), table(spark, base_dir, "raw_lines")
+    for run in range(runs):
+        D.merge_delivery(events, lines.where(F.pmod(F.xxhash64("file"), F.lit(runs)) == run), out)
+    return D.merged_archive(events, out)
+
+
+def archive_fetch_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hours missing from the fetched files."""
+    return D.fetch_gaps(table(spark, base_dir, "raw_lines"))
+
+
 def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
     return Q.late_arrivals(archive(spark, base_dir))
 

@@ -9,6 +9,7 @@ from talentscope.operators import models
 from talentscope.operators import repos as R
 from talentscope.operators import reviews as V
 from talentscope.operators import scoring as S
+from talentscope.operators.people import org_member_overlap as org_overlap
 from talentscope.plans.common import ai_events, archive, table
 from talentscope.plans.scoring import (AI_EVENTS_CTE, AI_EVENTS_RAW_CTE, _keyword_filter,
                                       _multiplier_case, _tier_case, _weight_case)
@@ -39,6 +40,11 @@ def org_talent_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.org_talent_scores(ev)
 
 
+def org_member_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Organizations whose AI repositories share human contributors."""
+    return org_overlap(ai_events(spark, base_dir, extra={"org_id": "org.id", "org_login": "org.login"}))
+
+
 def release_cadence(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.release_cadence(ai_events(spark, base_dir))
 
@@ -157,6 +163,17 @@ SELECT org_id, max({{'h': created_at IS NOT NULL, 't': created_at, 'l': org_logi
        sum(event_score) AS total_score
 FROM ai WHERE org_id IS NOT NULL GROUP BY org_id"""
 
+ORG_MEMBER_OVERLAP_SQL = f"""WITH {AI_EVENTS_RAW_CTE},
+bots AS (SELECT DISTINCT actor_id FROM ai WHERE lower(username) LIKE '%[bot]' AND actor_id IS NOT NULL),
+m AS (SELECT DISTINCT org_id, actor_id FROM ai WHERE org_id IS NOT NULL AND actor_id IS NOT NULL
+      AND coalesce(event_type NOT IN ('WatchEvent', 'ForkEvent'), true) AND actor_id NOT IN (SELECT actor_id FROM bots)),
+o AS (SELECT org_id, max({{'h': created_at IS NOT NULL, 't': created_at, 'l': org_login}}).l AS login FROM ai WHERE org_id IS NOT NULL GROUP BY org_id),
+n AS (SELECT org_id, count(*) AS n FROM m GROUP BY org_id),
+p AS (SELECT a.org_id AS org_a, b.org_id AS org_b, count(*) AS shared FROM m a JOIN m b ON a.actor_id = b.actor_id AND a.org_id < b.org_id GROUP BY 1, 2)
+SELECT org_a, org_b, oa.login AS login_a, ob.login AS login_b, na.n AS contributors_a, nb.n AS contributors_b,
+       shared AS shared_contributors, shared / (na.n + nb.n - shared) AS jaccard, rank() OVER (ORDER BY shared DESC) AS position
+FROM p JOIN o oa ON oa.org_id = org_a JOIN o ob ON ob.org_id = org_b JOIN n na ON na.org_id = org_a JOIN n nb ON nb.org_id = org_b"""
+
 RELEASE_CADENCE_SQL = f"""WITH {AI_EVENTS_CTE},
 r AS (SELECT DISTINCT ON (event_id) * FROM ai WHERE event_type = 'ReleaseEvent' AND created_at IS NOT NULL)
 SELECT repo_name, count(*) AS release_count, min(created_at) AS first_release, max(created_at) AS last_release,

@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from talentscope.config import DEFAULT_CONFIG as cfg
+from talentscope.config import ScoringConfig
 from talentscope.operators import classification as C
 from talentscope.operators import scoring as S
+from talentscope.operators.reviews import review_verdict_latest
 from talentscope.plans.common import ai_events, archive, table
 from talentscope.session import scratch_path
 from talentscope.sources import sinks
@@ -68,6 +70,22 @@ def rescore_by_current_repo_name(spark: SparkSession, base_dir: str) -> DataFram
     return C.rescore_by_current_name(raw, table(spark, base_dir, "repos"))
 
 
+#: Spellings the filter misses, and two keywords that mostly match other projects.
+PROPOSED = cfg.changed(remove=("mochi", "phoenix"), add=(
+    ("transformerlens", 4, "ELITE"), ("llama_index", 2, "BUILDER"), ("open_webui", 12, "VIBE"), ("trulens", 10, None)))
+
+
+def taxonomy_change_impact(spark: SparkSession, base_dir: str, base: ScoringConfig = cfg, revised: ScoringConfig = PROPOSED,
+                           months: tuple[str, str] = ("202101", "202605")) -> DataFrame:
+    """Repository names that changed keywords or tiers would admit, drop or re-tier."""
+    return C.taxonomy_change_impact(archive(spark, base_dir), base, revised, months)
+
+
+def missing_keyword_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words of dropped repository names that draw AI users."""
+    return C.missing_keyword_candidates(archive(spark, base_dir), review_verdict_latest(table(spark, base_dir, "repo_reviews")))
+
+
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB, tables registered as views under their names).  It states the
 # same rules independently of the Spark plan, with plain keyword alternations, and is used
@@ -83,18 +101,18 @@ def _weight_case(column: str) -> str:
     return f"CASE {column} {whens} ELSE {cfg.default_weight} END"
 
 
-def _tier_case(key: str) -> str:
+def _tier_case(key: str, cfg: ScoringConfig = cfg) -> str:
     whens = " ".join(f"WHEN regexp_matches({key}, '{_alternation(t.keywords)}') THEN '{t.name}'"
                      for t in cfg.tiers)
     return f"CASE {whens} ELSE '{cfg.base_tier}' END"
 
 
-def _multiplier_case(tier: str) -> str:
+def _multiplier_case(tier: str, cfg: ScoringConfig = cfg) -> str:
     whens = " ".join(f"WHEN '{t.name}' THEN {t.multiplier}" for t in cfg.tiers)
     return f"CAST(CASE {tier} {whens} ELSE {cfg.base_multiplier} END AS DOUBLE)"
 
 
-def _keyword_filter(key: str) -> str:
+def _keyword_filter(key: str, cfg: ScoringConfig = cfg) -> str:
     return f"regexp_matches({key}, '{_alternation(cfg.all_keywords())}')"
 
 
@@ -193,3 +211,35 @@ WHERE shard BETWEEN '202101' AND '202603' AND {_keyword_filter('lower(repo.name)
 
 EXPORT_SCORED_EVENTS_SQL = f"""WITH {AI_EVENTS_CTE}
 SELECT username, event_type, repo_name, created_at, event_score, shard FROM ai"""
+
+
+def _change_case(config: ScoringConfig) -> str:
+    return f"CASE WHEN {_keyword_filter('lower(repo_name)', config)} THEN {_tier_case('lower(repo_name)', config)} ELSE 'NONE' END"
+
+
+TAXONOMY_CHANGE_IMPACT_SQL = f"""
+WITH n AS (SELECT repo.name AS repo_name, count(*) AS event_count, count(DISTINCT actor.login) AS user_count,
+                  sum({_weight_case('"type"')}) AS weight
+           FROM archive_events WHERE shard BETWEEN '202101' AND '202605' AND repo.name IS NOT NULL GROUP BY 1),
+t AS (SELECT *, {_change_case(cfg)} AS base_tier, {_change_case(PROPOSED)} AS revised_tier FROM n)
+SELECT repo_name, base_tier, revised_tier, event_count, user_count,
+       CASE WHEN base_tier = 'NONE' THEN 0.0 ELSE weight * {_multiplier_case('base_tier')} END AS base_score,
+       CASE WHEN revised_tier = 'NONE' THEN 0.0 ELSE weight * {_multiplier_case('revised_tier')} END AS revised_score
+FROM t WHERE base_tier <> revised_tier"""
+
+MISSING_KEYWORD_CANDIDATES_SQL = f"""
+WITH e AS (SELECT DISTINCT repo.id AS repo_id, lower(repo.name) AS key, actor.login AS login, {_keyword_filter('lower(repo.name)')} AS kept
+           FROM archive_events WHERE shard BETWEEN '202101' AND '202603' AND repo.name IS NOT NULL AND actor.login IS NOT NULL
+             AND NOT lower(actor.login) LIKE '%[bot]'),
+fan AS (SELECT DISTINCT login FROM e WHERE kept),
+d AS (SELECT *, login IN (SELECT login FROM fan) AS ai FROM e WHERE NOT kept),
+w AS (SELECT *, unnest(list_distinct(regexp_extract_all(regexp_replace(key, '^[^/]*/', ''), '[a-z0-9]+'))) AS word FROM d),
+v AS (SELECT repo_id, arg_max(lower(trim(verdict)), {{'t': reviewed_at, 'p': CASE lower(trim(verdict))
+        WHEN 'not_ai' THEN 3 WHEN 'unsure' THEN 2 WHEN 'ai' THEN 1 ELSE 0 END}}) AS verdict FROM repo_reviews GROUP BY repo_id)
+SELECT word, count(DISTINCT w.repo_id) AS repo_count, count(DISTINCT login) AS user_count,
+       count(DISTINCT login) FILTER (WHERE ai) AS ai_user_count,
+       count(DISTINCT login) FILTER (WHERE ai) / count(DISTINCT login)
+         / nullif((SELECT count(DISTINCT login) FILTER (WHERE ai) / count(DISTINCT login) FROM d), 0) AS lift,
+       count(DISTINCT w.repo_id) FILTER (WHERE verdict = 'ai') AS judged_ai,
+       count(DISTINCT w.repo_id) FILTER (WHERE verdict = 'not_ai') AS judged_not_ai
+FROM w LEFT JOIN v USING (repo_id) GROUP BY word"""

@@ -6,14 +6,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from talentscope.config import DEFAULT_CONFIG as cfg
 from talentscope.operators import categories as G
 from talentscope.operators import profiles as P
+from talentscope.operators import talent_tables as M
 from talentscope.operators import users as U
+from talentscope.operators.cube import talent_cube as cube
 from talentscope.operators.ranking import top_k_per_group
+from talentscope.operators.reviews import review_verdict_latest
+from talentscope.plans.archive_jobs import archive_delivery_merge
 from talentscope.plans.common import ai_events, table
-from talentscope.plans.scoring import AI_EVENTS_CTE
+from talentscope.plans.scoring import AI_EVENTS_CTE, _keyword_filter, _multiplier_case, _tier_case, _weight_case
 from talentscope.plans.trends import _PROFILE_CTE, _TAGS_CTE
 from talentscope.session import scratch_path
+from talentscope.sources.versions import publish, read_published
 
 
 def _lookups(spark, base_dir):
@@ -110,8 +116,7 @@ def current_profiles_upsert(spark: SparkSession, base_dir: str, out_dir: str | N
 
     The snapshots are split into ``batches`` deterministic slices by a hash of
     (actor_id, snapshot_at), so batches arrive in no particular time order, and merged one
-    after another into a table bucketed by account; each merge rewrites only the buckets
-    its accounts fall in.
+    after another into a table with one row an account.
     """
     out = out_dir or scratch_path(spark, "current_profiles")
     profiles = table(spark, base_dir, "profiles")
@@ -121,6 +126,37 @@ def current_profiles_upsert(spark: SparkSession, base_dir: str, out_dir: str | N
     return P.current_profile_view(P.read_current(spark, out))
 
 
+def talent_moves(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where people in AI work move: flows between employers and between countries."""
+    profiles, place_names, countries = _lookups(spark, base_dir)
+    return P.talent_moves(profiles, U.user_scores_by_actor(ai_events(spark, base_dir)), place_names, countries)
+
+
+def talent_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """People, events and score for each mix of month, country, tier and group, with subtotals."""
+    ev = ai_events(spark, base_dir)
+    people = P.match_users_to_profiles(U.user_tiers(ev).select("username", "user_tier"), *_lookups(spark, base_dir))
+    return cube(ev, people)
+
+
+def talent_tables_build(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """From fetched files to published tables: talent by month, and its map and dashboard.
+
+    Merges the files into the archive, scores it, and publishes the three tables under ``out_dir``
+    once their totals agree.  Returns the talent table as published.
+    """
+    out = out_dir or scratch_path(spark, "talent_tables")
+    merged = archive_delivery_merge(spark, base_dir, f"{out}/archive", runs=1)
+    profiles, place_names, countries = _lookups(spark, base_dir)
+    verdicts = review_verdict_latest(table(spark, base_dir, "repo_reviews"))
+    talent = M.as_of_month(M.monthly_talent(merged, table(spark, base_dir, "repos"), verdicts, profiles),
+                           profiles, place_names, countries)
+    publish(spark, out, {"talent": lambda _: talent, "map": lambda made: M.talent_map(made["talent"]),
+                         "dashboard": lambda made: M.talent_dashboard(made["talent"])},
+            lambda made: M.check_totals(made["talent"], made["map"], made["dashboard"]), {"talent": "month"})
+    return read_published(spark, out, "talent")
+
+
 # Reference SQL (DuckDB), used by the tests to check the jobs above.
 
 _NORM = "trim(regexp_replace(lower(nfc_normalize({c})), '\\s+', ' ', 'g'))"
@@ -250,3 +286,59 @@ COUNTRY_CATEGORY_MATRIX_SQL = f"""{_with_ai()}, {_primary_ctes()}
 SELECT l.country, p.category_id, any_value(p.category) AS category, count(*) AS user_count,
        sum(p.total_score) AS total_score
 FROM prof p JOIN located l USING (username) GROUP BY l.country, p.category_id"""
+
+
+TALENT_CUBE_SQL = f"""{_with_ai()}, {_TAGS_CTE},
+ev AS (SELECT username, month, event_score, 'ALL' AS category FROM ai WHERE created_at IS NOT NULL
+       UNION ALL SELECT username, month, event_score, category FROM tags WHERE created_at IS NOT NULL)
+SELECT coalesce(ev.month, 'ALL') AS month, coalesce(l.country, 'ALL') AS country, coalesce(l.user_tier, 'ALL') AS user_tier,
+       ev.category, count(DISTINCT ev.username) AS user_count, count(*) AS event_count, sum(ev.event_score) AS total_score
+FROM ev JOIN located l USING (username)
+GROUP BY ev.category, CUBE (ev.month, l.country, l.user_tier)"""
+
+#: The published talent table, over the merged archive as ``merged_events``.
+TALENT_TABLE_SQL = f"""
+WITH scored AS (
+  SELECT e.*, lower(coalesce(r.full_name, e.repo.name)) AS key FROM merged_events e LEFT JOIN repos r ON r.repo_id = e.repo.id
+  WHERE e.shard BETWEEN '{cfg.month_start}' AND '{cfg.month_end}' AND e.actor.id IS NOT NULL AND e.created_at IS NOT NULL),
+verdict AS (SELECT repo_id, arg_max(lower(trim(verdict)), {{'t': reviewed_at, 'p': CASE lower(trim(verdict))
+              WHEN 'not_ai' THEN 3 WHEN 'unsure' THEN 2 WHEN 'ai' THEN 1 ELSE 0 END}}) AS v FROM repo_reviews GROUP BY repo_id),
+bots AS (SELECT actor_id FROM profiles WHERE account_type = 'Bot'
+         UNION SELECT actor.id FROM merged_events WHERE lower(actor.login) LIKE '%[bot]' AND actor.id IS NOT NULL),
+t AS (SELECT actor.id AS actor_id, strftime(make_timestamp(epoch_us(created_at)), '%Y%m') AS month, created_at, actor.login AS login,
+             {_tier_case('key')} AS tier, {_weight_case('"type"')} AS weight
+      FROM scored WHERE {_keyword_filter('key')} AND actor.id NOT IN (SELECT actor_id FROM bots)
+        AND coalesce(repo.id NOT IN (SELECT repo_id FROM verdict WHERE v = 'not_ai'), true)),
+g AS (SELECT actor_id, month, max({{'t': created_at, 'l': login}}) FILTER (WHERE login IS NOT NULL).l AS login,
+             min(list_position(['ELITE', 'AGENTIC', 'BUILDER', 'VIBE', 'BASE'], tier)) AS best,
+             sum(weight * {_multiplier_case('tier')}) AS monthly_score, count(*) AS event_count,
+             strptime(month || '01+00', '%Y%m%d%z') + INTERVAL 1 MONTH AS month_end FROM t GROUP BY actor_id, month),
+s AS (SELECT DISTINCT actor_id, snapshot_at, company, location FROM profiles),
+p AS (SELECT g.actor_id, g.month, coalesce(max({{'t': snapshot_at, 'c': company, 'l': location}}) FILTER (WHERE snapshot_at < month_end),
+             min({{'t': snapshot_at, 'c': company, 'l': location}})) AS s FROM g JOIN s USING (actor_id) GROUP BY g.actor_id, g.month),
+n AS (SELECT actor_id, month, s.c AS company, {_NORM.format(c='s.l')} AS loc FROM p),
+c AS (SELECT actor_id, month, 0 AS pos, loc AS alias FROM n WHERE loc IS NOT NULL
+      UNION ALL SELECT actor_id, month, generate_subscripts(string_split(loc, ','), 1), trim(unnest(string_split(loc, ',')))
+      FROM n WHERE loc IS NOT NULL),
+hit AS (SELECT actor_id, month, arg_min(x.country_code, c.pos) AS cc FROM c JOIN place_names x ON x.alias = c.alias GROUP BY ALL)
+SELECT g.actor_id, g.month, g.login, ['ELITE', 'AGENTIC', 'BUILDER', 'VIBE', 'BASE'][best] AS month_tier, monthly_score,
+       event_count, n.company, coalesce(k.country_name, 'UNKNOWN') AS country
+FROM g LEFT JOIN n USING (actor_id, month) LEFT JOIN hit USING (actor_id, month) LEFT JOIN countries k ON k.country_code = hit.cc"""
+
+TALENT_MOVES_SQL = f"""WITH {AI_EVENTS_CTE},
+us AS (SELECT actor_id, sum(event_score) AS score FROM ai WHERE actor_id IS NOT NULL GROUP BY actor_id),
+s AS (SELECT DISTINCT actor_id, snapshot_at, company, location FROM profiles
+      WHERE actor_id IN (SELECT actor_id FROM profiles GROUP BY actor_id HAVING bool_and(account_type = 'User'))),
+n AS (SELECT *, {_NORM.format(c='location')} AS loc FROM s),
+c AS (SELECT actor_id, snapshot_at, 0 AS pos, loc AS alias FROM n WHERE loc IS NOT NULL
+      UNION ALL SELECT actor_id, snapshot_at, generate_subscripts(string_split(loc, ','), 1), trim(unnest(string_split(loc, ',')))
+      FROM n WHERE loc IS NOT NULL),
+p AS (SELECT actor_id, snapshot_at, 'country' AS kind, k.country_name AS place
+      FROM (SELECT actor_id, snapshot_at, arg_min(x.country_code, c.pos) AS cc FROM c JOIN place_names x ON x.alias = c.alias GROUP BY ALL)
+      JOIN countries k ON k.country_code = cc
+      UNION ALL SELECT actor_id, snapshot_at, 'company', nullif(regexp_replace(regexp_replace(regexp_replace(
+        trim(lower(nfc_normalize(company))), '^@', ''), ' (inc|ltd)\\.?$', ''), '\\s+', '', 'g'), '') FROM s),
+m AS (SELECT *, lag(place) OVER (PARTITION BY actor_id, kind ORDER BY snapshot_at) AS before FROM p WHERE place IS NOT NULL),
+f AS (SELECT kind, before, place, actor_id, count(*) AS n FROM m WHERE before <> place GROUP BY ALL)
+SELECT kind, before AS from_place, place AS to_place, sum(n) AS moves, count(*) AS movers, sum(score) AS mover_score
+FROM f JOIN us USING (actor_id) GROUP BY ALL"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from talentscope.operators import categories, graph, models, similarity
 from talentscope.operators import incremental as I
 from talentscope.operators import users as U
+from talentscope.operators.people import early_adopters as early
 from talentscope.plans.common import ai_events
 from talentscope.plans.scoring import AI_EVENTS_CTE
 from talentscope.session import scratch_path
@@ -37,6 +38,11 @@ def user_repo_contributions(spark: SparkSession, base_dir: str) -> DataFrame:
     return U.user_repo_contributions(ai_events(spark, base_dir))
 
 
+def early_adopters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """People who tend to reach AI repositories before others do."""
+    return early(U.user_repo_contributions(ai_events(spark, base_dir)))
+
+
 def user_score_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return U.user_score_percentiles(U.user_scores(ai_events(spark, base_dir)))
 
@@ -100,6 +106,13 @@ SELECT username, repo_name, count(*) AS event_count, sum(event_score) AS total_s
        max(created_at) AS last_seen
 FROM ai WHERE username IS NOT NULL GROUP BY username, repo_name"""
 
+EARLY_ADOPTERS_SQL = f"""WITH {AI_EVENTS_CTE},
+c AS (SELECT username, repo_name, min(created_at) AS t FROM ai WHERE username IS NOT NULL AND NOT lower(username) LIKE '%[bot]'
+      GROUP BY username, repo_name HAVING min(created_at) IS NOT NULL)
+SELECT a.username, count(DISTINCT a.repo_name) AS repo_count, count(*) AS others, count_if(b.t > a.t) AS followers,
+       count_if(b.t > a.t) / count(*) AS lead_share
+FROM c a JOIN c b ON a.repo_name = b.repo_name AND a.username <> b.username GROUP BY a.username"""
+
 USER_SCORE_PERCENTILES_SQL = f"""WITH {AI_EVENTS_CTE},
 us AS (SELECT username, sum(event_score) AS total_score FROM ai
        WHERE username IS NOT NULL GROUP BY username)

@@ -1,4 +1,4 @@
-"""Validate fetched newline-delimited JSON event lines and shape them into the archive layout.
+"""Validate fetched newline-delimited JSON event lines and keep them by delivery.
 
 Each line is parsed once into a Spark ``VARIANT`` (``try_parse_json``), so malformed text
 yields null instead of failing the job, and every field is then read with typed
@@ -6,14 +6,21 @@ yields null instead of failing the job, and every field is then read with typed
 JSON object whose ``id`` is a string of decimal digits and whose ``created_at`` is an
 ISO-8601 date-time with seconds and a ``Z`` or ``+hh:mm``/``-hh:mm`` offset.  Every other
 line goes to the quarantine with its file, line number and a reason.
+
+A delivery is a set of lines ingested at once.  Each is written to a folder of its own, and a file's
+lines count as its newest delivery has them.  So neither the order of deliveries nor their grouping
+matters, delivering a file again changes nothing, and a corrected file replaces its old lines.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from talentscope.functions.timekeys import utc_month
+from talentscope.sources.archive import ACTOR_TYPE, ARCHIVE_SCHEMA, ORG_TYPE, REPO_TYPE
+from talentscope.sources.versions import finished_runs, next_run
 
 ACCEPTED_COLUMNS = [
     "source_file", "line_no", "event_id", "type", "actor_id", "actor_login", "repo_id",
@@ -25,18 +32,32 @@ ACCEPTED_SCHEMA = ("source_file string, line_no bigint, event_id bigint, type st
                    "payload string, created_at timestamp, shard string")
 
 
+DELIVERED_SCHEMA = T.StructType([
+    T.StructField("source_file", T.StringType()), T.StructField("line_no", T.LongType()), *ARCHIVE_SCHEMA.fields,
+    T.StructField("reason", T.StringType()), T.StructField("line", T.StringType()),
+    T.StructField("outcome", T.StringType()), T.StructField("run", T.StringType())])
+
+
 def read_accepted(spark, path: str):
-    """The accepted table written by the ingest, with ``shard`` kept a string."""
+    """The accepted table written by the streaming ingest, with ``shard`` kept a string."""
     return spark.read.schema(ACCEPTED_SCHEMA).parquet(path).select(*ACCEPTED_COLUMNS)
 
+
 _TS_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2})$"
 _TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ssXXX"
 
 
+def _object(value: Column, name: str, kind: T.StructType) -> Column:
+    """An object's known fields; null if it is missing or no object."""
+    found = F.variant_get(value, f"$.{name}", "variant")
+    fields = [F.try_variant_get(value, f"$.{name}.{f.name}", f.dataType.simpleString()).alias(f.name) for f in kind.fields]
+    return F.when(F.schema_of_variant(found).startswith("OBJECT"), F.struct(*fields))
+
+
 def parse_raw_lines(lines: DataFrame) -> DataFrame:
     """All lines with their parsed fields and a ``reason`` (null when the line is accepted)."""
     v = F.col("_v")
-    trimmed = F.trim(F.col("line"))
+    trimmed = F.btrim(F.col("line"), F.lit(" \t\r\n"))
     ts_text = F.try_variant_get(v, "$.created_at", "string")
     id_kind = F.schema_of_variant(F.variant_get(v, "$.id", "variant"))
     id_text = F.try_variant_get(v, "$.id", "string")
@@ -63,11 +84,9 @@ def parse_raw_lines(lines: DataFrame) -> DataFrame:
         "source_file", "line_no", "line", reason.alias("reason"),
         F.when(reason.isNull(), id_text.try_cast("bigint")).alias("event_id"),
         F.try_variant_get(v, "$.type", "string").alias("type"),
-        F.try_variant_get(v, "$.actor.id", "bigint").alias("actor_id"),
-        F.try_variant_get(v, "$.actor.login", "string").alias("actor_login"),
-        F.try_variant_get(v, "$.repo.id", "bigint").alias("repo_id"),
-        F.try_variant_get(v, "$.repo.name", "string").alias("repo_name"),
-        F.try_variant_get(v, "$.org.login", "string").alias("org_login"),
+        _object(v, "actor", ACTOR_TYPE).alias("actor"), _object(v, "repo", REPO_TYPE).alias("repo"),
+        _object(v, "org", ORG_TYPE).alias("org"),
+        F.try_variant_get(v, "$.public", "boolean").alias("public"),
         F.when(payload.isNotNull() & ~F.is_variant_null(payload), F.to_json(payload)).alias("payload"),
         created.alias("created_at"),
         utc_month(created).alias("shard"),
@@ -75,50 +94,48 @@ def parse_raw_lines(lines: DataFrame) -> DataFrame:
 
 
 def accepted_lines(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reason").isNull()).select(*ACCEPTED_COLUMNS)
+    return parsed.where(F.col("reason").isNull()).select(
+        "source_file", "line_no", "event_id", "type", F.col("actor.id").alias("actor_id"), F.col("actor.login").alias("actor_login"),
+        F.col("repo.id").alias("repo_id"), F.col("repo.name").alias("repo_name"), F.col("org.login").alias("org_login"),
+        "payload", "created_at", "shard")
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select(*REJECTED_COLUMNS)
 
 
-def delivery_name(lines: DataFrame) -> str:
-    """A name for a set of fetched files that depends on their names only."""
-    files = lines.select("file").distinct().agg(F.count("*"), F.bit_xor(F.xxhash64("file"))).first()
-    return f"{files[0]}-{(files[1] or 0) & (1 << 64) - 1:016x}"
+def ingest_raw_archive(lines: DataFrame, path: str) -> None:
+    """Parse the lines of one delivery and add them to the deliveries at ``path``, in a single pass.
 
-
-def ingest_raw_archive(lines: DataFrame, out_path: str, delivery: str | None = None) -> None:
-    """Parse and write accepted and rejected lines of one delivery in a single pass.
-
-    The output is one Parquet dataset partitioned by ``outcome``, ``shard`` and ``delivery``:
-    ``outcome=accepted/shard=yyyyMM`` holds the archive-layout rows and
-    ``outcome=quarantine`` the rejected lines with their file, line number, reason and
-    text (the text is kept only for rejects).  A delivery is a set of files fetched together,
-    named by default after these files.  Ingesting it again replaces its own rows; those of all
-    other deliveries stay, in the same months too.  A file belongs into one delivery only.
+    Accepted lines are written in the archive layout by ``shard``, rejected ones with their reason
+    and text.  A delivery that stops midway does not count and can be repeated.
     """
-    delivery = delivery or delivery_name(lines)
-    parsed = parse_raw_lines(lines)
     accepted = F.col("reason").isNull()
-    out = parsed.select(
-        *[c for c in ACCEPTED_COLUMNS if c != "shard"], "reason",
+    out = parse_raw_lines(lines).select(
+        *[c for c in DELIVERED_SCHEMA.names if c not in ("shard", "line", "outcome", "run")],
         F.when(~accepted, F.col("line")).alias("line"),
         F.when(accepted, F.lit("accepted")).otherwise(F.lit("quarantine")).alias("outcome"),
-        F.when(accepted, F.col("shard")).alias("shard"), F.lit(delivery).alias("delivery"))
+        F.when(accepted, F.col("shard")).alias("shard"))
     # Rebalancing splits a large month over several tasks and joins small ones.
-    (out.hint("rebalance", F.col("outcome"), F.col("shard")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("outcome", "shard", "delivery")
-     .parquet(out_path))
-
-
-def read_ingested_outcome(spark, out_path: str, outcome: str):
-    """``accepted`` rows in the archive layout, or ``quarantine`` rows with reasons."""
-    path = f"{out_path.rstrip('/')}/outcome={outcome}"
-    if outcome == "accepted":
-        return read_accepted(spark, path)
-    schema = ACCEPTED_SCHEMA + ", reason string, line string"
-    return spark.read.schema(schema).parquet(path).select(*REJECTED_COLUMNS)
+    (out.hint("rebalance", F.col("outcome"), F.col("shard")).write.partitionBy("outcome", "shard")
+     .parquet(next_run(lines.sparkSession, path)))
+
+
+def read_delivered(spark: SparkSession, path: str) -> DataFrame:
+    """Every delivered line, parsed, as the newest finished delivery of its file has it."""
+    runs = finished_runs(spark, path)
+    if not runs:
+        return spark.createDataFrame([], DELIVERED_SCHEMA)
+    rows = spark.read.schema(DELIVERED_SCHEMA).option("basePath", path).parquet(*runs)
+    if len(runs) == 1:
+        return rows
+    return rows.join(rows.groupBy("source_file").agg(F.max("run").alias("run")), ["source_file", "run"])
+
+
+def read_ingested_outcome(spark: SparkSession, path: str, outcome: str) -> DataFrame:
+    """``accepted`` lines with flat event fields, or those in ``quarantine`` with their reasons."""
+    rows = read_delivered(spark, path).where(F.col("outcome") == outcome)
+    return accepted_lines(rows) if outcome == "accepted" else rejected_lines(rows)
 
 
 def read_fetched_files(spark, path: str):

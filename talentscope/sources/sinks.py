@@ -11,20 +11,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+TASK_BYTES = 256 << 20
+
+
+def write_tasks(df: DataFrame) -> int:
+    """Tasks for writing ``df``: one for every 256 MB by Spark's own estimate, at least one a core."""
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return max(df.sparkSession.sparkContext.defaultParallelism, min(-(-size // TASK_BYTES), 100_000))
+
 
 def write_sharded(df: DataFrame, path: str, fmt: str = "parquet", order_col: str = "created_at",
-                  max_records_per_file: int = 5_000_000, partitions: int | None = None) -> None:
+                  max_records_per_file: int = 5_000_000, partitions: int | None = None, new: bool = False) -> None:
     """Write ``df`` partitioned by ``shard``, each file ordered by ``order_col``.
 
-    Only the shards present in ``df`` are replaced at ``path``.
+    Only the shards present in ``df`` are replaced at ``path``.  With ``new``, ``path`` must not exist,
+    and Spark marks it when the write is complete.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or write_tasks(df)
     ordered = (df.repartitionByRange(n, F.col("shard"), F.col(order_col).asc_nulls_first())
                  .sortWithinPartitions(F.col("shard"), F.col(order_col).asc_nulls_first()))
-    writer = (ordered.write.mode("overwrite")
-              .option("partitionOverwriteMode", "dynamic")
-              .option("maxRecordsPerFile", max_records_per_file)
-              .partitionBy("shard"))
+    writer = ordered.write if new else ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer = writer.option("maxRecordsPerFile", max_records_per_file).partitionBy("shard")
     if fmt == "parquet":
         writer.parquet(path)
     elif fmt == "csv":

@@ -27,9 +27,9 @@ def test_acceptance_rules(spark):
     parsed = {r.line_no: r for r in raw_json.parse_raw_lines(lines).collect()}
     accepted = {n for n, r in parsed.items() if r.reason is None}
     assert accepted == {1, 2}
-    assert parsed[1].shard == "202101" and parsed[1].actor_login == "u_a"
+    assert parsed[1].shard == "202101" and parsed[1].actor.login == "u_a"
     # The offset is applied before taking the UTC month.
-    assert parsed[2].shard == "202101" and parsed[2].actor_id is None
+    assert parsed[2].shard == "202101" and parsed[2].actor is None
     assert parsed[2].payload == '{"commits":[{"sha":"x"}],"size":2}'
     assert parsed[3].reason == "missing created_at"
     assert parsed[4].reason == "unparseable created_at"

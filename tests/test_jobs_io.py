@@ -19,6 +19,7 @@ from talentscope.plans import archive_jobs, scoring, streams
 from talentscope.plans.common import ai_events, table
 from talentscope.sources import raw_json
 from talentscope.sources.archive import ARCHIVE_SCHEMA
+from talentscope.sources.versions import newest_run
 from tests.conftest import data_dir, normalize_rows, spark_rows
 
 SF = "sf0.01"
@@ -197,33 +198,28 @@ def test_profile_merge_ignores_order_batching_and_repeats(spark):
     many = tempfile.mkdtemp(prefix="current-many-")
     slices = [profiles.where(F.pmod(F.xxhash64("snapshot_at"), F.lit(4)) == i) for i in range(4)]
     for part in reversed(slices):
-        P.merge_into_current(many, part, buckets=8)
-    P.merge_into_current(many, slices[0], buckets=8)  # a repeated batch changes nothing
+        P.merge_into_current(many, part)
+    P.merge_into_current(many, slices[0])  # a repeated batch changes nothing
     a = spark_rows(P.current_profile_view(P.read_current(spark, one)))
     b = spark_rows(P.current_profile_view(P.read_current(spark, many)))
     assert a == b
 
 
-def test_profile_merge_stopped_midway_keeps_every_account(spark, monkeypatch):
+def test_profile_merge_stopped_midway_keeps_every_account(spark):
     from talentscope.operators import profiles as P
 
     profiles = table(spark, data_dir(SF), "profiles")
     half = F.pmod(F.xxhash64("snapshot_at"), F.lit(2))
     path, whole = tempfile.mkdtemp(prefix="current-stop-"), tempfile.mkdtemp(prefix="current-whole-")
     rows = lambda p: spark_rows(P.current_profile_view(P.read_current(spark, p)))
-    P.merge_into_current(path, profiles.where(half == 0), buckets=8)
+    P.merge_into_current(path, profiles.where(half == 0))
     before = rows(path)
 
-    def stop(*_):
-        raise OSError("stopped before the commit")
-
-    with monkeypatch.context() as patch:
-        patch.setattr(P, "_commit", stop)
-        with pytest.raises(OSError):
-            P.merge_into_current(path, profiles.where(half == 1), buckets=8)
+    P.merge_into_current(path, profiles.where(half == 1))
+    os.remove(os.path.join(newest_run(spark, path).removeprefix("file:"), "_SUCCESS"))  # as if stopped before its end
     assert rows(path) == before
-    P.merge_into_current(path, profiles.where(half == 1), buckets=8)
-    P.merge_into_current(whole, profiles, buckets=8)
+    P.merge_into_current(path, profiles.where(half == 1))
+    P.merge_into_current(whole, profiles)
     assert rows(path) == rows(whole)
 
 

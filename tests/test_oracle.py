@@ -90,6 +90,12 @@ CASES = {
     "keyword_first_seen": (scoring.keyword_first_seen, scoring.KEYWORD_FIRST_SEEN_SQL),
     "repo_language_mix": (repositories.repo_language_mix, repositories.REPO_LANGUAGE_MIX_SQL),
     "user_first_ai_repo": (users.user_first_ai_repo, users.USER_FIRST_AI_REPO_SQL),
+    "talent_moves": (talent.talent_moves, talent.TALENT_MOVES_SQL),
+    "taxonomy_change_impact": (scoring.taxonomy_change_impact, scoring.TAXONOMY_CHANGE_IMPACT_SQL),
+    "missing_keyword_candidates": (scoring.missing_keyword_candidates, scoring.MISSING_KEYWORD_CANDIDATES_SQL),
+    "talent_cube": (talent.talent_cube, talent.TALENT_CUBE_SQL),
+    "org_member_overlap": (repositories.org_member_overlap, repositories.ORG_MEMBER_OVERLAP_SQL),
+    "early_adopters": (users.early_adopters, users.EARLY_ADOPTERS_SQL),
     "user_similarity_topk": (users.user_similarity_topk, users.USER_SIMILARITY_TOPK_SQL),
     "ai_event_extract": (scoring.ai_event_extract, scoring.AI_EVENT_EXTRACT_SQL),
     "export_scored_events": (scoring.export_scored_events, scoring.EXPORT_SCORED_EVENTS_SQL),
