@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from talentscope.operators import categories, graph, models, similarity
 from talentscope.operators import incremental as I
 from talentscope.operators import users as U
+from talentscope.operators.profiles import latest_snapshots
 from talentscope.operators.people import early_adopters as early
 from talentscope.plans.common import ai_events
 from talentscope.plans.scoring import AI_EVENTS_CTE
-from talentscope.session import scratch_path
-from talentscope.sources.archive import table_path
+from talentscope.session import checkpoint_root, scratch_path
+from talentscope.sources.archive import read_archive, read_table, table_path
 
 
 def user_scores(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -38,6 +39,13 @@ def user_repo_contributions(spark: SparkSession, base_dir: str) -> DataFrame:
     return U.user_repo_contributions(ai_events(spark, base_dir))
 
 
+def bot_account_detection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts that behave like bots, whatever they call themselves."""
+    checkpoint_root(spark)
+    latest = latest_snapshots(read_table(spark, base_dir, "profiles"))
+    return models.bot_account_detection(read_archive(spark, base_dir), latest)
+
+
 def early_adopters(spark: SparkSession, base_dir: str) -> DataFrame:
     """People who tend to reach AI repositories before others do."""
     return early(U.user_repo_contributions(ai_events(spark, base_dir)))
