@@ -78,16 +78,15 @@ def judge_urls(pages: DataFrame, rules: list[Rule], links: DataFrame, url_column
     allowed otherwise.  Null and malformed urls have empty host and path and link with nothing.
     Rules are tested one by one, so the list should stay within some hundreds.
     """
-    source, target = address_of(F.col("source")), address_of(F.col("target"))
-    edges = (links.where((host_of(F.col("source")) != "") & (host_of(F.col("target")) != ""))
-             .select(source.alias("u"), target.alias("v")).where("u != v").distinct())
-    edges = store(edges, "url-links")
-    nodes = edges.select(F.explode(F.array("u", "v")).alias("node")).distinct()
-    labels = store(connected_components(edges, nodes), "url-groups")
-    as_url = F.concat(F.lit("http:"), F.col("node"))
-    # An address has lost its last slash; a rule on a folder still covers the folder's own address.
-    judged = labels.withColumn("found", matching_rule(host_of(as_url), F.concat(path_of(as_url), F.lit("/")), rules))
-    blocked = judged.where("found.verdict = 'block'").select("label").distinct()
+    end = lambda url: F.struct(address_of(url).alias("node"), F.coalesce(
+        matching_rule(host_of(url), path_of(url), rules)["verdict"] == "block", F.lit(False)).alias("blocked"))
+    edges = store(links.where((host_of(F.col("source")) != "") & (host_of(F.col("target")) != ""))
+                  .select(end(F.col("source")).alias("u"), end(F.col("target")).alias("v")).where("u.node != v.node").distinct(), "url-links")
+    # Rules are tested on the links' own spelling: an address without its last slash may fit none.
+    nodes = edges.select(F.explode(F.array("u", "v")).alias("n")).groupBy("n.node").agg(F.max("n.blocked").alias("blocked"))
+    labels = connected_components(edges.select(F.col("u.node").alias("u"), F.col("v.node").alias("v")), nodes)
+    labels = store(labels.join(nodes, "node"), "url-groups")
+    blocked = labels.where("blocked").select("label").distinct()
     aliases = labels.join(blocked, "label").select(F.col("node").alias("address"), F.col("label").alias("alias_of"))
     url = F.col(f"`{url_column}`")
     rows = pack(pages, host=host_of(url), path=path_of(url), address=address_of(url))

@@ -331,3 +331,28 @@ def test_blocks_reach_aliases_but_not_allowed_pages(spark):
     assert got == {1: ("bad.org", "/x", "bad.org/", "block"), 2: ("mirror.net", "/x", None, "block"), 3: ("far.net", "/y/", None, "block"),
                    4: ("good.org", "/x", "good.org/", "allow"), 5: ("other.net", "/", None, "allow"), 6: ("", "", None, "allow"),
                    7: ("", "", None, "allow"), 8: ("sub.good.org", "", None, "allow")}
+
+
+def similar_vectors(n: int, pairs: int, seed: int = 1) -> np.ndarray:
+    """Unit vectors around one direction, at a mean cosine of 0.9; the last ``pairs`` have a partner at 0.981."""
+    r = np.random.default_rng(seed)
+    unit = lambda x: x / np.linalg.norm(x, axis=1)[:, None]
+    x = unit(np.sqrt(0.9) * np.eye(64)[:1] + np.sqrt(0.1 / 63) * r.standard_normal((n, 64)))
+    apart = r.standard_normal((pairs, 64))
+    apart = unit(apart - (apart * x[:pairs]).sum(1)[:, None] * x[:pairs])
+    return np.concatenate([x, 0.981 * x[:pairs] + np.sqrt(1 - 0.981**2) * apart])
+
+
+def test_links_are_found_among_similar_vectors(spark):
+    x = similar_vectors(12_000, 500)
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    kept = {r.vec_id: r.component_id for r in embeddings.near_vectors(table).collect()}
+    assert sum(kept[12_000 + i] == kept[i] for i in range(500)) >= 495
+
+
+def test_rules_fit_links_as_they_are_spelled(spark):
+    rules, link = [urls.Rule("block", "net", "/es/")], '<link rel="canonical" href="{}">'
+    verdicts = lambda *rows: [r.verdict for r in urls.judge_urls(t := spark.createDataFrame(
+        [(i, *r) for i, r in enumerate(rows)], "page_id long, url string, html string"), rules, urls.declared_links(t)).orderBy("page_id").collect()]
+    assert verdicts(("http://x.net/es", None), ("http://y.org/", link.format("http://x.net/es"))) == ["allow", "allow"]
+    assert verdicts(("http://x.net/es", None), ("http://y.org/", link.format("http://x.net/es/"))) == ["block", "block"]
