@@ -352,7 +352,10 @@ def test_links_are_found_among_similar_vectors(spark):
 
 def test_rules_fit_links_as_they_are_spelled(spark):
     rules, link = [urls.Rule("block", "net", "/es/")], '<link rel="canonical" href="{}">'
-    verdicts = lambda *rows: [r.verdict for r in urls.judge_urls(t := spark.createDataFrame(
-        [(i, *r) for i, r in enumerate(rows)], "page_id long, url string, html string"), rules, urls.declared_links(t)).orderBy("page_id").collect()]
+
+    def verdicts(*rows):
+        pages = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "page_id long, url string, html string")
+        return [r.verdict for r in urls.judge_urls(pages, rules, urls.declared_links(pages)).orderBy("page_id").collect()]
+
     assert verdicts(("http://x.net/es", None), ("http://y.org/", link.format("http://x.net/es"))) == ["allow", "allow"]
     assert verdicts(("http://x.net/es", None), ("http://y.org/", link.format("http://x.net/es/"))) == ["block", "block"]
