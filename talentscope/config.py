@@ -43,23 +43,19 @@ class Tier:
 # Repository tiers in evaluation order: the first tier with a keyword contained in the
 # lower-cased repository name decides the multiplier; tiers never stack.
 TIERS: tuple[Tier, ...] = (
-    # L5-L6: scaling, interpretability, reinforcement learning
     Tier("ELITE", 5.0, (
         "grpo", "prm", "triton-lang", "sae-lens", "unsloth", "vllm", "sglang", "deepseek-r1",
         "transformer-lens", "nnsight", "logit-lens", "activation-patching",
         "sparse-autoencoder", "cuda-mode",
     )),
-    # L4: orchestration and tool protocols
     Tier("AGENTIC", 3.5, (
         "langgraph", "pydantic-ai", "mcp-server", "model-context-protocol", "fastmcp", "mem0",
         "inngest", "crewai", "dspy", "dify", "langflow",
     )),
-    # L3: SDKs and frameworks
     Tier("BUILDER", 2.0, (
         "vercel-ai", "ai-sdk", "langchain", "llamaindex", "huggingface", "trl", "axolotl",
         "llama-factory", "ragas", "deepeval",
     )),
-    # L1-L2: local tools and user interfaces
     Tier("VIBE", 1.5, (
         "cursor", "aider", "bolt-new", "clawbot", "openclaw", "ollama", "open-webui",
         "lm-studio", "lmstudio",
