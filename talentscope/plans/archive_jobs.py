@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from talentscope.operators import archive_quality as Q
 from talentscope.operators import deliveries as D
+from talentscope.operators import erasure
+from talentscope.operators.payloads import payload_formats
 from talentscope.plans.common import archive, table
 from talentscope.session import scratch_path
 from talentscope.sources import raw_json, sinks
@@ -59,6 +61,20 @@ def archive_fetch_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     return D.fetch_gaps(table(spark, base_dir, "raw_lines"))
 
 
+def payload_format_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which fields the payloads of each event type carry, and from when to when."""
+    return payload_formats(archive(spark, base_dir))
+
+
+def personal_data_erasure(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                          ids: tuple[int, ...] = (20417, 33102)) -> DataFrame:
+    """The archive after the accounts ``ids`` were erased from it and from its companion tables."""
+    out, events = out_dir or scratch_path(spark, "personal_data_erasure"), archive(spark, base_dir)
+    companions = {name: table(spark, base_dir, name) for name in ("profiles", "raw_lines", "repos")}
+    erasure.erase_people({"archive_events": events, **companions}, list(ids), out)
+    return erasure.archive_after_erasure(events, out)
+
+
 def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
     return Q.late_arrivals(archive(spark, base_dir))
 

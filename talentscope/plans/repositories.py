@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentscope.operators import models
+from talentscope.operators import attention, models
 from talentscope.operators import repos as R
 from talentscope.operators import reviews as V
 from talentscope.operators import scoring as S
@@ -45,6 +45,17 @@ def org_member_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
     return org_overlap(ai_events(spark, base_dir, extra={"org_id": "org.id", "org_login": "org.login"}))
 
 
+def release_newcomers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Newcomers to AI repositories in the four weeks before and after each release."""
+    return attention.release_newcomers(ai_events(spark, base_dir, extra={"payload": "payload"}))
+
+
+def star_campaigns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """AI repositories with the number of their stars that look bought."""
+    names = R.repo_scores(ai_events(spark, base_dir)).select("repo_id", F.col("latest_name").alias("repo_name"))
+    return attention.star_campaigns(archive(spark, base_dir), names)
+
+
 def release_cadence(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.release_cadence(ai_events(spark, base_dir))
 
@@ -174,6 +185,34 @@ SELECT org_a, org_b, oa.login AS login_a, ob.login AS login_b, na.n AS contribut
        shared AS shared_contributors, shared / (na.n + nb.n - shared) AS jaccard, rank() OVER (ORDER BY shared DESC) AS position
 FROM p JOIN o oa ON oa.org_id = org_a JOIN o ob ON ob.org_id = org_b JOIN n na ON na.org_id = org_a JOIN n nb ON nb.org_id = org_b"""
 
+RELEASE_NEWCOMERS_SQL = f"""WITH {AI_EVENTS_RAW_CTE},
+bots AS (SELECT DISTINCT actor_id FROM ai WHERE lower(username) LIKE '%[bot]' AND actor_id IS NOT NULL),
+a AS (SELECT repo_id, actor_id, min(created_at) AS t FROM ai WHERE actor_id IS NOT NULL AND created_at IS NOT NULL
+      AND actor_id NOT IN (SELECT actor_id FROM bots) GROUP BY 1, 2),
+r AS (SELECT DISTINCT ON (event_id) * FROM ai WHERE event_type = 'ReleaseEvent' AND repo_id IS NOT NULL AND created_at IS NOT NULL)
+SELECT event_id, r.repo_id, any_value(repo_name) AS repo_name, any_value(json_extract_string(TRY_CAST(payload AS JSON), '$.release.tag_name')) AS tag_name,
+       created_at AS released_at,
+       CASE WHEN created_at - INTERVAL 672 HOUR >= TIMESTAMPTZ '2021-01-01 00:00:00+00'
+            THEN count_if(t < created_at AND t >= created_at - INTERVAL 672 HOUR) END AS newcomers_before,
+       CASE WHEN created_at + INTERVAL 672 HOUR <= TIMESTAMPTZ '2026-04-01 00:00:00+00'
+            THEN count_if(t > created_at AND t <= created_at + INTERVAL 672 HOUR) END AS newcomers_after
+FROM r LEFT JOIN a ON a.repo_id = r.repo_id GROUP BY event_id, r.repo_id, created_at"""
+
+STAR_CAMPAIGNS_SQL = f"""WITH {AI_EVENTS_CTE},
+e AS (SELECT actor.id AS a, repo.id AS r, "type" AS k, epoch_us(created_at) AS t FROM archive_events WHERE shard BETWEEN '202101' AND '202603'
+      AND actor.id IS NOT NULL AND repo.id IS NOT NULL AND created_at IS NOT NULL),
+s AS (SELECT a, r, min(t) AS t FROM e WHERE k = 'WatchEvent' GROUP BY 1, 2),
+w AS (SELECT a FROM e GROUP BY a HAVING bool_and(coalesce(k IN ('WatchEvent', 'ForkEvent'), false)) AND min(t // 86400000000) = max(t // 86400000000)),
+m AS (SELECT x.a, y.a AS b, x.r FROM s x JOIN s y ON x.r = y.r AND x.a <> y.a AND abs(x.t - y.t) <= 15 * 86400000000),
+p AS (SELECT a, b FROM m GROUP BY 1, 2 HAVING count(*) >= 2),
+i AS (SELECT DISTINCT a, r FROM m SEMI JOIN p USING (a, b)),
+n AS (SELECT repo_id, coalesce(max({{'t': created_at, 'n': repo_name}}) FILTER (created_at IS NOT NULL).n, max(repo_name)) AS repo_name
+      FROM ai WHERE repo_id IS NOT NULL GROUP BY 1),
+j AS (SELECT s.r, s.a IN (SELECT a FROM w) AS w, i.a IS NOT NULL AS i FROM s LEFT JOIN i ON i.a = s.a AND i.r = s.r)
+SELECT repo_id, repo_name, count(*) AS stars, count_if(w) AS throwaway_stars, count_if(i) AS in_step_stars,
+       count_if(w OR i) AS suspect_stars, count_if(w OR i) / count(*) AS suspect_share
+FROM j JOIN n ON n.repo_id = j.r GROUP BY repo_id, repo_name"""
+
 RELEASE_CADENCE_SQL = f"""WITH {AI_EVENTS_CTE},
 r AS (SELECT DISTINCT ON (event_id) * FROM ai WHERE event_type = 'ReleaseEvent' AND created_at IS NOT NULL)
 SELECT repo_name, count(*) AS release_count, min(created_at) AS first_release, max(created_at) AS last_release,

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from talentscope.operators import categories, graph, models, similarity
+from talentscope.operators import categories, graph, models, search, similarity
 from talentscope.operators import incremental as I
 from talentscope.operators import users as U
 from talentscope.operators.profiles import latest_snapshots
 from talentscope.operators.people import early_adopters as early
 from talentscope.plans.common import ai_events
-from talentscope.plans.scoring import AI_EVENTS_CTE
+from talentscope.plans.scoring import AI_EVENTS_CTE, AI_EVENTS_RAW_CTE
 from talentscope.session import checkpoint_root, scratch_path
 from talentscope.sources.archive import read_archive, read_table, table_path
 
@@ -67,6 +67,14 @@ def rising_users(spark: SparkSession, base_dir: str) -> DataFrame:
     return U.rising_users(U.user_monthly_scores(ai_events(spark, base_dir)))
 
 
+def talent_search(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                  searches: tuple[str, ...] = ("vector search", "speech model", "deploy cloud edge")) -> DataFrame:
+    """Index what people write in AI work, and find those whose words fit each search best."""
+    out = out_dir or scratch_path(spark, "talent_search")
+    search.build_index(ai_events(spark, base_dir, extra={"payload": "payload"}), out)
+    return search.search_people(spark, out, list(searches))
+
+
 # Reference SQL (DuckDB), used by the tests to check the jobs above.
 
 _USER_MONTHLY_CTE = """um AS (
@@ -238,3 +246,20 @@ j AS (SELECT p.*, p.shared / (na.c + nb.c - p.shared) AS jaccard FROM p
 SELECT username, CAST(rank AS INTEGER) AS rank, neighbour, shared AS shared_repos, jaccard FROM (
   SELECT *, row_number() OVER (PARTITION BY username ORDER BY jaccard DESC, shared DESC, neighbour) AS rank
   FROM j) WHERE rank <= 10"""
+
+TALENT_SEARCH_SQL = f"""WITH {AI_EVENTS_RAW_CTE},
+bots AS (SELECT DISTINCT actor_id FROM ai WHERE lower(username) LIKE '%[bot]' AND actor_id IS NOT NULL),
+e AS (SELECT DISTINCT ON (event_id) actor_id, TRY_CAST(payload AS JSON) AS p FROM ai
+      WHERE actor_id IS NOT NULL AND actor_id NOT IN (SELECT actor_id FROM bots)),
+t AS (SELECT actor_id, concat_ws(' ', array_to_string(json_extract_string(p, '$.commits[*].message'), ' '), p->>'$.comment.body', p->>'$.release.name',
+        CASE WHEN p->>'$.action' = 'opened' THEN concat_ws(' ', p->>'$.pull_request.title', p->>'$.issue.title') END) AS text FROM e),
+w AS (SELECT actor_id, unnest(regexp_extract_all(lower(nfc_normalize(text)), '[\\p{{L}}\\p{{M}}\\p{{Nd}}]+')) AS word FROM t),
+f AS (SELECT actor_id, word, count(*) AS f FROM w GROUP BY 1, 2),
+l AS (SELECT actor_id, sum(f) AS l FROM f GROUP BY 1),
+s AS (SELECT search, unnest(string_split(search, ' ')) AS word FROM (VALUES ('vector search'), ('speech model'), ('deploy cloud edge')) v(search)),
+n AS (SELECT word, count(*) AS n FROM f GROUP BY 1), m AS (SELECT count(*) AS c, avg(l) AS m FROM l),
+r AS (SELECT search, actor_id, round(sum(ln(1 + (c - n + 0.5) / (n + 0.5)) * 2.2 * f / (f + 0.3 + 0.9 * l / m)), 6) AS score
+      FROM s JOIN f USING (word) JOIN n USING (word) JOIN l USING (actor_id), m GROUP BY 1, 2),
+g AS (SELECT actor_id, max({{'t': created_at, 'u': username}}) FILTER (username IS NOT NULL AND created_at IS NOT NULL).u AS login FROM ai GROUP BY 1)
+SELECT search, CAST(row_number() OVER (PARTITION BY search ORDER BY score DESC, actor_id) AS INTEGER) AS position, actor_id, login, score
+FROM r JOIN g USING (actor_id) WHERE score > 0 QUALIFY position <= 20"""

@@ -95,6 +95,9 @@ CASES = {
     "missing_keyword_candidates": (scoring.missing_keyword_candidates, scoring.MISSING_KEYWORD_CANDIDATES_SQL),
     "talent_cube": (talent.talent_cube, talent.TALENT_CUBE_SQL),
     "org_member_overlap": (repositories.org_member_overlap, repositories.ORG_MEMBER_OVERLAP_SQL),
+    "release_newcomers": (repositories.release_newcomers, repositories.RELEASE_NEWCOMERS_SQL),
+    "star_campaigns": (repositories.star_campaigns, repositories.STAR_CAMPAIGNS_SQL),
+    "talent_search": (users.talent_search, users.TALENT_SEARCH_SQL),
     "early_adopters": (users.early_adopters, users.EARLY_ADOPTERS_SQL),
     "user_similarity_topk": (users.user_similarity_topk, users.USER_SIMILARITY_TOPK_SQL),
     "ai_event_extract": (scoring.ai_event_extract, scoring.AI_EVENT_EXTRACT_SQL),
