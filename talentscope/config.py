@@ -8,7 +8,8 @@ changes code.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+import json
+from dataclasses import dataclass, fields, replace
 
 # Inclusive range of archive shards (``yyyyMM``) that the scoring jobs read.
 MONTH_START = "202101"
@@ -162,6 +163,9 @@ class ScoringConfig:
     taxonomy: tuple[KeywordGroup, ...] = TAXONOMY
 
     def __post_init__(self):
+        for month in (self.month_start, self.month_end):
+            if len(month) != 6 or not "01" <= month[4:] <= "12" or not month.isdecimal():
+                raise ValueError(f"months must be written yyyyMM: {month!r}")
         for kw in self.all_keywords():
             if not kw or kw != kw.lower():
                 raise ValueError(f"keywords must be non-empty and lower case: {kw!r}")
@@ -170,6 +174,26 @@ class ScoringConfig:
                 if not kw or kw != kw.lower():
                     raise ValueError(f"tier keywords must be non-empty and lower case: {kw!r}")
 
+    @classmethod
+    def from_json(cls, text: str) -> ScoringConfig:
+        """A configuration from a JSON object with any of the fields above; the others keep their defaults.
+
+        ``weights`` is an object of event types, ``tiers`` and ``taxonomy`` are lists of objects.
+        """
+        given = json.loads(text)
+        if unknown := set(given) - {f.name for f in fields(cls)}:
+            raise ValueError(f"unknown settings: {', '.join(sorted(unknown))}")
+        listed = lambda kind, rows: tuple(kind(**r | {"keywords": tuple(r["keywords"])}) for r in rows)
+        read = {"weights": lambda w: tuple(w.items()), "tiers": lambda t: listed(Tier, t),
+                "taxonomy": lambda t: listed(KeywordGroup, t)}
+        return cls(**{k: read[k](v) if k in read else v for k, v in given.items()})
+
+    def last_months(self, count: int, before: int = 0) -> tuple[str, str]:
+        """First and last of the ``count`` months that end ``before`` months before the range does."""
+        end = int(self.month_end[:4]) * 12 + int(self.month_end[4:]) - 1 - before
+        first, last = (f"{m // 12:04d}{m % 12 + 1:02d}" for m in (end - count + 1, end))
+        return first, last
+
     def changed(self, remove: tuple[str, ...] = (),
                 add: tuple[tuple[str, int, str | None], ...] = ()) -> ScoringConfig:
         """This configuration with other filter keywords.

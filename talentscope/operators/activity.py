@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from talentscope.config import DEFAULT_CONFIG, ScoringConfig
 from talentscope.functions.text import is_bot_login
 from talentscope.functions.timekeys import month_index, utc_date, utc_hour, utc_weekday
 
@@ -125,8 +126,9 @@ def approx_user_score_quantiles(monthly: DataFrame, accuracy: int = 10_000) -> D
 
 
 def talent_dashboard_monthly(monthly: DataFrame, tier_by_month: DataFrame,
-                             category_monthly: DataFrame, leaderboard: DataFrame) -> DataFrame:
-    """One row per month: active and new users, events, score, elite users, top group and user."""
+                             category_monthly: DataFrame, leaderboard: DataFrame,
+                             config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+    """One row per month: active and new users, events, score, users of the top tier, top group and user."""
     base = (monthly.join(tier_by_month.select("username", "month", "month_tier", "is_new"),
                          ["username", "month"], "left")
             .groupBy("month").agg(
@@ -134,7 +136,7 @@ def talent_dashboard_monthly(monthly: DataFrame, tier_by_month: DataFrame,
                 F.count_if(F.col("is_new")).alias("new_users"),
                 F.sum("event_count").alias("events"),
                 F.sum("monthly_score").alias("total_score"),
-                F.count_if(F.col("month_tier") == "ELITE").alias("elite_users"),
+                F.count_if(F.col("month_tier") == config.tiers[0].name).alias("elite_users"),
             ))
     top_cat = category_monthly.groupBy("month").agg(
         F.max(F.struct(F.col("total_score"), (-F.col("category_id")).alias("_neg"),

@@ -18,6 +18,7 @@ from talentscope.config import DEFAULT_CONFIG, ScoringConfig
 from talentscope.functions import keywords as K
 from talentscope.functions.text import is_bot_login
 from talentscope.operators.scoring import score_events
+from talentscope.session import checkpoint_root
 
 
 def keyword_dimension(spark: SparkSession, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -56,9 +57,10 @@ def repo_name_classification(raw: DataFrame, config: ScoringConfig = DEFAULT_CON
 
 def keyword_hit_counts(events: DataFrame, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
     """Events, names, users and score admitted by each keyword; keywords without hits included."""
+    checkpoint_root(events.sparkSession)
     per_name_user = events.groupBy("repo_name", "username").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("event_score").alias("_s"))
-    name_kw = (events.select("repo_name").distinct()
+        F.count(F.lit(1)).alias("_n"), F.sum("event_score").alias("_s")).checkpoint()  # read twice
+    name_kw = (per_name_user.select("repo_name").distinct()
                .select("repo_name", F.explode(K.matched_keywords(F.lower(F.col("repo_name")), config))
                        .alias("keyword")))
     hits = per_name_user.join(name_kw, "repo_name").groupBy("keyword").agg(

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from talentscope.config import DEFAULT_CONFIG, ScoringConfig
 from talentscope.functions.text import normalize_company, normalize_place
 from talentscope.sources.versions import finished_runs, newest_run, next_run
 
@@ -164,7 +165,7 @@ def match_users_to_profiles(users: DataFrame, profiles: DataFrame, place_names:
         F.coalesce("region", F.lit(UNKNOWN)).alias("region"))
 
 
-def company_talent_summary(users: DataFrame) -> DataFrame:
+def company_talent_summary(users: DataFrame, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per normalized company: users, users per tier and total score.
 
     ``users`` carries ``username``, ``user_tier``, ``total_score`` and matched ``company``.
@@ -174,7 +175,7 @@ def company_talent_summary(users: DataFrame) -> DataFrame:
     return u.groupBy(F.col("_company").alias("company")).agg(
         F.count(F.lit(1)).alias("user_count"),
         *[F.count_if(F.col("user_tier") == t).alias(t.lower())
-          for t in ("ELITE", "AGENTIC", "BUILDER", "VIBE", "BASE")],
+          for t in config.tier_order()],
         F.sum("total_score").alias("total_score"))
 
 

@@ -46,8 +46,7 @@ def top_repos_monthly(events: DataFrame, k: int = 10) -> DataFrame:
                       "event_count", "user_count")
 
 
-def emerging_repos(events: DataFrame, recent: tuple[str, str] = ("202601", "202603"),
-                   prior: tuple[str, str] = ("202510", "202512"), k: int = 50) -> DataFrame:
+def emerging_repos(events: DataFrame, recent: tuple[str, str], prior: tuple[str, str], k: int = 50) -> DataFrame:
     """Names whose score rose most from the ``prior`` months to the ``recent`` months."""
     ev = events.where(F.col("created_at").isNotNull())
     is_recent = F.col("month").between(*recent)
@@ -108,18 +107,15 @@ def org_talent_scores(events: DataFrame) -> DataFrame:
              "event_count", "bot_events", "total_score")
 
 
-def release_cadence(events: DataFrame, window: tuple[str, str] = (
-        "2026-01-01 00:00:00", "2026-04-01 00:00:00")) -> DataFrame:
-    """Releases per repository name: count, span, mean days between, releases in a window."""
+def release_cadence(events: DataFrame, recent: tuple[str, str]) -> DataFrame:
+    """Releases per repository name: count, span, mean days between, releases in the ``recent`` months."""
     rel = (events.where((F.col("event_type") == "ReleaseEvent") & F.col("created_at").isNotNull())
            .dropDuplicates(["event_id"]))
-    lo = F.to_timestamp(F.lit(window[0] + "+00:00"), "yyyy-MM-dd HH:mm:ssXXX")
-    hi = F.to_timestamp(F.lit(window[1] + "+00:00"), "yyyy-MM-dd HH:mm:ssXXX")
     agg = rel.groupBy("repo_name").agg(
         F.count(F.lit(1)).alias("release_count"),
         F.min("created_at").alias("first_release"),
         F.max("created_at").alias("last_release"),
-        F.count_if((F.col("created_at") >= lo) & (F.col("created_at") < hi)).alias("releases_last_90d"),
+        F.count_if(F.col("month").between(*recent)).alias("releases_last_90d"),
     )
     span_days = (F.unix_micros("last_release") - F.unix_micros("first_release")) / F.lit(86_400e6)
     return agg.select(
@@ -148,8 +144,9 @@ def push_commit_volume(events: DataFrame) -> DataFrame:
     """Pushes, commits and distinct commits per (user, month) from push payloads."""
     push = (events.where((F.col("event_type") == "PushEvent") & F.col("username").isNotNull()
                          & F.col("created_at").isNotNull())
-            .dropDuplicates(["event_id"])
-            .withColumn("_p", F.from_json("payload", _PUSH_PAYLOAD)))
+            # Parsed first, so that copies are dropped by shuffling a few numbers instead of payloads.
+            .select("event_id", "username", "month", "repo_name", F.from_json("payload", _PUSH_PAYLOAD).alias("_p"))
+            .dropDuplicates(["event_id"]))
     return push.groupBy("username", "month").agg(
         F.count(F.lit(1)).alias("pushes"),
         F.coalesce(F.sum("_p.size"), F.lit(0)).cast("long").alias("commits"),
@@ -161,8 +158,8 @@ def push_commit_volume(events: DataFrame) -> DataFrame:
 def merged_pull_requests(events: DataFrame) -> DataFrame:
     """Pull request events, opened, merged and closed-unmerged per user, with merged line counts."""
     pr = (events.where((F.col("event_type") == "PullRequestEvent") & F.col("username").isNotNull())
-          .dropDuplicates(["event_id"])
-          .withColumn("_p", F.from_json("payload", _PR_PAYLOAD)))
+          .select("event_id", "username", F.from_json("payload", _PR_PAYLOAD).alias("_p"))
+          .dropDuplicates(["event_id"]))
     action = F.col("_p.action")
     merged_flag = F.col("_p.pull_request.merged")
     is_merged = (action == "closed") & (merged_flag == F.lit(True))
@@ -203,21 +200,23 @@ def resolve_fork_roots(repos: DataFrame, max_iterations: int = 64) -> DataFrame:
             F.col("n.ptr") != F.col("p.ptr")).limit(1).count()
         ptr = nxt
         if changed == 0:
-            break
-    return ptr.withColumnRenamed("ptr", "root_id")
+            return ptr.withColumnRenamed("ptr", "root_id")
+    raise RuntimeError(f"fork chains did not end within {max_iterations} rounds; do forks name each other as parents?")
 
 
 def fork_root_attribution(events: DataFrame, repos: DataFrame) -> DataFrame:
     """Credit AI activity on forks to the root repository of each fork chain."""
     roots = resolve_fork_roots(repos)
     names = repos.select(F.col("repo_id").alias("root_id"), F.col("full_name").alias("root_name"))
-    ev = (events.join(roots, "repo_id", "left")
-          .withColumn("root_id", F.coalesce(F.col("root_id"), F.col("repo_id"))))
-    agg = ev.groupBy("root_id").agg(
-        F.count_distinct("repo_id").alias("repos_in_tree"),
-        F.count(F.lit(1)).alias("event_count"),
-        F.count_if(F.col("repo_id") != F.col("root_id")).alias("fork_events"),
-        F.sum("event_score").alias("total_score"),
+    # Summed for each repository first, so that a popular one joins as a single row.
+    per_repo = events.groupBy("repo_id").agg(F.count("*").alias("_n"), F.sum("event_score").alias("_score"))
+    per_repo = (per_repo.join(roots, "repo_id", "left")
+                .withColumn("root_id", F.coalesce(F.col("root_id"), F.col("repo_id"))))
+    agg = per_repo.groupBy("root_id").agg(
+        F.count("repo_id").alias("repos_in_tree"),
+        F.sum("_n").alias("event_count"),
+        F.sum(F.when(F.col("repo_id") != F.col("root_id"), F.col("_n")).otherwise(0)).alias("fork_events"),
+        F.sum("_score").alias("total_score"),
     )
     return agg.join(names, "root_id", "left").select(
         "root_id", "root_name", "repos_in_tree", "event_count", "fork_events", "total_score")
@@ -231,11 +230,12 @@ def repo_language_mix(events: DataFrame, repos: DataFrame) -> DataFrame:
     language count under ``UNKNOWN``.
     """
     lang = repos.select("repo_id", F.coalesce("language", F.lit("UNKNOWN")).alias("language"))
-    ev = (events.where(F.col("created_at").isNotNull()).join(lang, "repo_id", "left")
-          .withColumn("language", F.coalesce("language", F.lit("UNKNOWN"))))
-    per = ev.groupBy("month", "language").agg(
-        F.count(F.lit(1)).alias("event_count"),
+    per_user = (events.where(F.col("created_at").isNotNull()).groupBy("month", "repo_id", "username")
+                .agg(F.count("*").alias("_n"), F.sum("event_score").alias("_score")).join(lang, "repo_id", "left")
+                .withColumn("language", F.coalesce("language", F.lit("UNKNOWN"))))
+    per = per_user.groupBy("month", "language").agg(
+        F.sum("_n").alias("event_count"),
         F.count_distinct("username").alias("user_count"),
-        F.sum("event_score").alias("total_score"))
+        F.sum("_score").alias("total_score"))
     w = Window.partitionBy("month")
     return per.withColumn("score_share", F.col("total_score") / F.sum("total_score").over(w))

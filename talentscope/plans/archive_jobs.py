@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from talentscope.config import DEFAULT_CONFIG, ScoringConfig
 from talentscope.operators import archive_quality as Q
 from talentscope.operators import deliveries as D
 from talentscope.operators import erasure
@@ -79,8 +80,8 @@ def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
     return Q.late_arrivals(archive(spark, base_dir))
 
 
-def archive_quality_by_shard(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Q.archive_quality_by_shard(archive(spark, base_dir))
+def archive_quality_by_shard(spark: SparkSession, base_dir: str, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+    return Q.archive_quality_by_shard(archive(spark, base_dir), config=config)
 
 
 def actor_login_history(spark: SparkSession, base_dir: str) -> DataFrame:

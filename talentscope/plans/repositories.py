@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from talentscope.config import DEFAULT_CONFIG, ScoringConfig
 from talentscope.operators import attention, models
 from talentscope.operators import repos as R
 from talentscope.operators import reviews as V
@@ -15,74 +16,75 @@ from talentscope.plans.scoring import (AI_EVENTS_CTE, AI_EVENTS_RAW_CTE, _keywor
                                       _multiplier_case, _tier_case, _weight_case)
 
 
-def repo_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.repo_scores(ai_events(spark, base_dir))
+def repo_scores(spark: SparkSession, base_dir: str, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+    return R.repo_scores(ai_events(spark, base_dir, config), config=config)
 
 
-def top_repos_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.top_repos_monthly(ai_events(spark, base_dir))
+def top_repos_monthly(spark: SparkSession, base_dir: str, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+    return R.top_repos_monthly(ai_events(spark, base_dir, config))
 
 
-def emerging_repos(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.emerging_repos(ai_events(spark, base_dir))
+def emerging_repos(spark: SparkSession, base_dir: str, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+    return R.emerging_repos(ai_events(spark, base_dir, config), config.last_months(3), config.last_months(3, before=3))
 
 
-def repo_star_growth(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.repo_star_growth(ai_events(spark, base_dir))
+def repo_star_growth(spark: SparkSession, base_dir: str, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+    return R.repo_star_growth(ai_events(spark, base_dir, config))
 
 
-def owner_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.owner_scores(ai_events(spark, base_dir))
+def owner_scores(spark: SparkSession, base_dir: str, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+    return R.owner_scores(ai_events(spark, base_dir, config), config=config)
 
 
-def org_talent_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    ev = ai_events(spark, base_dir, extra={"org_id": "org.id", "org_login": "org.login"})
+def org_talent_scores(spark: SparkSession, base_dir: str, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+    ev = ai_events(spark, base_dir, extra={"org_id": "org.id", "org_login": "org.login"}, config=config)
     return R.org_talent_scores(ev)
 
 
-def org_member_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+def org_member_overlap(spark: SparkSession, base_dir: str, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
     """Organizations whose AI repositories share human contributors."""
-    return org_overlap(ai_events(spark, base_dir, extra={"org_id": "org.id", "org_login": "org.login"}))
+    return org_overlap(ai_events(spark, base_dir, extra={"org_id": "org.id", "org_login": "org.login"}, config=config))
 
 
-def release_newcomers(spark: SparkSession, base_dir: str) -> DataFrame:
+def release_newcomers(spark: SparkSession, base_dir: str, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
     """Newcomers to AI repositories in the four weeks before and after each release."""
-    return attention.release_newcomers(ai_events(spark, base_dir, extra={"payload": "payload"}))
+    return attention.release_newcomers(ai_events(spark, base_dir, extra={"payload": "payload"}, config=config), config=config)
 
 
-def star_campaigns(spark: SparkSession, base_dir: str) -> DataFrame:
+def star_campaigns(spark: SparkSession, base_dir: str, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
     """AI repositories with the number of their stars that look bought."""
-    names = R.repo_scores(ai_events(spark, base_dir)).select("repo_id", F.col("latest_name").alias("repo_name"))
-    return attention.star_campaigns(archive(spark, base_dir), names)
+    scores = R.repo_scores(ai_events(spark, base_dir, config), config)
+    names = scores.select("repo_id", F.col("latest_name").alias("repo_name"))
+    return attention.star_campaigns(archive(spark, base_dir), names, config=config)
 
 
-def release_cadence(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.release_cadence(ai_events(spark, base_dir))
+def release_cadence(spark: SparkSession, base_dir: str, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+    return R.release_cadence(ai_events(spark, base_dir, config), config.last_months(3))
 
 
-def push_commit_volume(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.push_commit_volume(ai_events(spark, base_dir, extra={"payload": "payload"}))
+def push_commit_volume(spark: SparkSession, base_dir: str, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+    return R.push_commit_volume(ai_events(spark, base_dir, extra={"payload": "payload"}, config=config))
 
 
-def merged_pull_requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.merged_pull_requests(ai_events(spark, base_dir, extra={"payload": "payload"}))
+def merged_pull_requests(spark: SparkSession, base_dir: str, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+    return R.merged_pull_requests(ai_events(spark, base_dir, extra={"payload": "payload"}, config=config))
 
 
-def fork_root_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.fork_root_attribution(ai_events(spark, base_dir), table(spark, base_dir, "repos"))
+def fork_root_attribution(spark: SparkSession, base_dir: str, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+    return R.fork_root_attribution(ai_events(spark, base_dir, config), table(spark, base_dir, "repos"))
 
 
 def review_verdict_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     return V.review_verdict_latest(table(spark, base_dir, "repo_reviews"))
 
 
-def scored_events_review_filtered(spark: SparkSession, base_dir: str) -> DataFrame:
+def scored_events_review_filtered(spark: SparkSession, base_dir: str, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
     verdicts = V.review_verdict_latest(table(spark, base_dir, "repo_reviews"))
-    kept = V.drop_rejected_repos(ai_events(spark, base_dir), verdicts)
+    kept = V.drop_rejected_repos(ai_events(spark, base_dir, config), verdicts)
     return S.order_by_event_time(kept.select(*S.SCORED_COLUMNS))
 
 
-def filter_review_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+def filter_review_agreement(spark: SparkSession, base_dir: str, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
     raw = archive(spark, base_dir)
     seen = (raw.where(F.col("repo.id").isNotNull())
             .groupBy(F.col("repo.id").alias("repo_id"))
@@ -91,15 +93,15 @@ def filter_review_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
     names = seen.join(repos, "repo_id", "left").select(
         "repo_id", F.coalesce("full_name", "_seen").alias("name"))
     verdicts = V.review_verdict_latest(table(spark, base_dir, "repo_reviews"))
-    return V.filter_review_agreement(names, verdicts)
+    return V.filter_review_agreement(names, verdicts, config=config)
 
 
-def review_queue(spark: SparkSession, base_dir: str) -> DataFrame:
-    return V.review_queue(R.repo_scores(ai_events(spark, base_dir)),
+def review_queue(spark: SparkSession, base_dir: str, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+    return V.review_queue(R.repo_scores(ai_events(spark, base_dir, config), config=config),
                           table(spark, base_dir, "repo_reviews"))
 
 
-def ai_repo_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+def ai_repo_classifier(spark: SparkSession, base_dir: str, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
     """Probability that each repository is about AI, learned from standing review verdicts.
 
     Trained on labelled repositories whose id is not a multiple of 5; those multiples are
@@ -110,7 +112,7 @@ def ai_repo_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
             .groupBy(F.col("repo.id").alias("repo_id"))
             .agg(F.collect_set("repo.name").alias("names")))
     repos = table(spark, base_dir, "repos")
-    feats = models.repo_features(repos, seen)
+    feats = models.repo_features(repos, seen, config=config)
     verdicts = V.review_verdict_latest(table(spark, base_dir, "repo_reviews"))
     labels = (verdicts.where(F.col("verdict").isin("ai", "not_ai"))
               .select("repo_id", (F.col("verdict") == "ai").cast("double").alias("label")))
@@ -300,9 +302,9 @@ SELECT event_id, username, event_type, repo_id, original_name, current_name, cre
 FROM k WHERE {_keyword_filter('key')}"""
 
 
-def repo_language_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+def repo_language_mix(spark: SparkSession, base_dir: str, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
     """Monthly AI activity by main repository language."""
-    return R.repo_language_mix(ai_events(spark, base_dir), table(spark, base_dir, "repos"))
+    return R.repo_language_mix(ai_events(spark, base_dir, config), table(spark, base_dir, "repos"))
 
 
 REPO_LANGUAGE_MIX_SQL = f"""WITH {AI_EVENTS_CTE},

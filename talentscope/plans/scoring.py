@@ -1,7 +1,7 @@
 """Jobs that select, score, extract and export AI events.
 
 Each job takes ``(spark, base_dir)``, where ``base_dir`` holds the input tables, and
-returns a DataFrame.  Jobs that write tables take an optional output folder; without one
+returns a DataFrame.  Jobs that score take a ``config`` with other months, keywords or tiers.  Jobs that write tables take an optional output folder; without one
 they write under the session's shared checkpoint folder and return the table read back.
 """
 
@@ -20,28 +20,28 @@ from talentscope.sources import sinks
 from talentscope.sources.archive import ARCHIVE_COLUMNS, scan_monthly_archive
 
 
-def scored_events(spark: SparkSession, base_dir: str) -> DataFrame:
+def scored_events(spark: SparkSession, base_dir: str, config: ScoringConfig = cfg) -> DataFrame:
     """Every AI event of the configured months with its score, ordered by event time."""
-    return S.scored_events(archive(spark, base_dir))
+    return S.scored_events(archive(spark, base_dir), config=config)
 
 
-def enriched_events(spark: SparkSession, base_dir: str) -> DataFrame:
+def enriched_events(spark: SparkSession, base_dir: str, config: ScoringConfig = cfg) -> DataFrame:
     """AI events with ids and intermediate scoring columns, unsorted."""
-    return ai_events(spark, base_dir)
+    return ai_events(spark, base_dir, config)
 
 
-def ai_event_extract(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def ai_event_extract(spark: SparkSession, base_dir: str, out_dir: str | None = None, config: ScoringConfig = cfg) -> DataFrame:
     """The complete raw rows of AI events, written as a shard-partitioned archive subset."""
     out = out_dir or scratch_path(spark, "ai_event_extract")
-    sinks.write_sharded(S.filter_ai_events(archive(spark, base_dir)), out)
+    sinks.write_sharded(S.filter_ai_events(archive(spark, base_dir), config=config), out)
     return scan_monthly_archive(spark, out).select(*ARCHIVE_COLUMNS)
 
 
 def export_scored_events(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                         fmt: str = "parquet") -> DataFrame:
+                         fmt: str = "parquet", config: ScoringConfig = cfg) -> DataFrame:
     """Scored events written as a shard-partitioned table; reruns replace only their shards."""
     out = out_dir or scratch_path(spark, "export_scored_events")
-    sinks.export_scored_events(ai_events(spark, base_dir), out, fmt)
+    sinks.export_scored_events(ai_events(spark, base_dir, config), out, fmt)
     reader = spark.read.schema(
         "username string, event_type string, repo_name string, created_at timestamp, "
         "event_score double, shard string")
@@ -49,25 +49,25 @@ def export_scored_events(spark: SparkSession, base_dir: str, out_dir: str | None
     return df.select("username", "event_type", "repo_name", "created_at", "event_score", "shard")
 
 
-def repo_name_classification(spark: SparkSession, base_dir: str) -> DataFrame:
+def repo_name_classification(spark: SparkSession, base_dir: str, config: ScoringConfig = cfg) -> DataFrame:
     """Every distinct repository name classified once: kept, tier, multiplier, keywords."""
-    return C.repo_name_classification(archive(spark, base_dir))
+    return C.repo_name_classification(archive(spark, base_dir), config=config)
 
 
-def keyword_hit_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+def keyword_hit_counts(spark: SparkSession, base_dir: str, config: ScoringConfig = cfg) -> DataFrame:
     """Events, repositories, users and score admitted by each keyword."""
-    return C.keyword_hit_counts(ai_events(spark, base_dir))
+    return C.keyword_hit_counts(ai_events(spark, base_dir, config), config=config)
 
 
-def false_positive_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+def false_positive_candidates(spark: SparkSession, base_dir: str, config: ScoringConfig = cfg) -> DataFrame:
     """Kept names whose every keyword hit is embedded in a longer word."""
-    return C.false_positive_candidates(ai_events(spark, base_dir))
+    return C.false_positive_candidates(ai_events(spark, base_dir, config), config=config)
 
 
-def rescore_by_current_repo_name(spark: SparkSession, base_dir: str) -> DataFrame:
+def rescore_by_current_repo_name(spark: SparkSession, base_dir: str, config: ScoringConfig = cfg) -> DataFrame:
     """AI events scored under each repository's current name."""
-    raw = S.filter_month_range(archive(spark, base_dir))
-    return C.rescore_by_current_name(raw, table(spark, base_dir, "repos"))
+    raw = S.filter_month_range(archive(spark, base_dir), config.month_start, config.month_end)
+    return C.rescore_by_current_name(raw, table(spark, base_dir, "repos"), config=config)
 
 
 #: Spellings the filter misses, and two keywords that mostly match other projects.
@@ -81,9 +81,9 @@ def taxonomy_change_impact(spark: SparkSession, base_dir: str, base: ScoringConf
     return C.taxonomy_change_impact(archive(spark, base_dir), base, revised, months)
 
 
-def missing_keyword_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+def missing_keyword_candidates(spark: SparkSession, base_dir: str, config: ScoringConfig = cfg) -> DataFrame:
     """Words of dropped repository names that draw AI users."""
-    return C.missing_keyword_candidates(archive(spark, base_dir), review_verdict_latest(table(spark, base_dir, "repo_reviews")))
+    return C.missing_keyword_candidates(archive(spark, base_dir), review_verdict_latest(table(spark, base_dir, "repo_reviews")), config=config)
 
 
 # ---------------------------------------------------------------------------------------
@@ -191,9 +191,9 @@ SELECT repo_name, list_sort(list_filter({_keyword_list()}, lambda k: contains(re
 FROM n WHERE NOT regexp_matches(repo_key, '(^|[^a-z0-9])({_alternation(sorted(_all_keywords(), key=lambda k: (-len(k), k)))})($|[^a-z0-9])')"""
 
 
-def keyword_first_seen(spark: SparkSession, base_dir: str) -> DataFrame:
+def keyword_first_seen(spark: SparkSession, base_dir: str, config: ScoringConfig = cfg) -> DataFrame:
     """First month each taxonomy keyword admitted AI activity, to date emerging technology."""
-    return C.keyword_first_seen(ai_events(spark, base_dir))
+    return C.keyword_first_seen(ai_events(spark, base_dir, config), config=config)
 
 
 KEYWORD_FIRST_SEEN_SQL = f"""WITH {AI_EVENTS_CTE},

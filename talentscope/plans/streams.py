@@ -12,6 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from talentscope.config import DEFAULT_CONFIG, ScoringConfig
 from talentscope.plans.archive_jobs import DEDUP_ARCHIVE_EVENTS_SQL
 from talentscope.plans.scoring import AI_EVENTS_CTE
 from talentscope.plans.trends import _TAGS_CTE
@@ -31,9 +32,10 @@ def _archive(spark, base_dir):
     return J.archive_stream(spark, table_path(base_dir, "archive_events"))
 
 
-def streaming_scored_events(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def streaming_scored_events(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                            config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
     sink, ckpt = _dirs(spark, "streaming_scored_events", out_dir)
-    J.start_scored_events(_archive(spark, base_dir), sink, ckpt)
+    J.start_scored_events(_archive(spark, base_dir), sink, ckpt, config=config)
     return spark.read.parquet(sink).select(*J.STREAM_SCORED_COLUMNS)
 
 
@@ -44,23 +46,23 @@ def streaming_dedup_events(spark: SparkSession, base_dir: str, out_dir: str | No
 
 
 def streaming_user_monthly_scores(spark: SparkSession, base_dir: str,
-                                  out_dir: str | None = None) -> DataFrame:
+                                  out_dir: str | None = None, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
     sink, ckpt = _dirs(spark, "streaming_user_monthly_scores", out_dir)
-    J.start_user_monthly_scores(_archive(spark, base_dir), sink, ckpt)
+    J.start_user_monthly_scores(_archive(spark, base_dir), sink, ckpt, config=config)
     return J.read_user_monthly_scores(spark, sink)
 
 
 def streaming_hourly_category_counts(spark: SparkSession, base_dir: str,
-                                     out_dir: str | None = None) -> DataFrame:
+                                     out_dir: str | None = None, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
     sink, ckpt = _dirs(spark, "streaming_hourly_category_counts", out_dir)
-    J.start_hourly_category_counts(_archive(spark, base_dir), sink, ckpt)
+    J.start_hourly_category_counts(_archive(spark, base_dir), sink, ckpt, config=config)
     return J.read_hourly_category_counts(spark, sink)
 
 
 def streaming_late_event_watermark(spark: SparkSession, base_dir: str,
-                                   out_dir: str | None = None) -> DataFrame:
+                                   out_dir: str | None = None, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
     sink, ckpt = _dirs(spark, "streaming_late_event_watermark", out_dir)
-    J.start_late_event_watermark(_archive(spark, base_dir), sink, ckpt)
+    J.start_late_event_watermark(_archive(spark, base_dir), sink, ckpt, config=config)
     return spark.read.parquet(sink)
 
 

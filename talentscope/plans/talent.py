@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentscope.config import DEFAULT_CONFIG as cfg
+from talentscope.config import ScoringConfig
 from talentscope.operators import categories as G
 from talentscope.operators import profiles as P
 from talentscope.operators import talent_tables as M
@@ -31,24 +32,24 @@ def location_country_resolution(spark: SparkSession, base_dir: str) -> DataFrame
     return P.location_country_resolution(*_lookups(spark, base_dir))
 
 
-def _located_user_scores(spark, base_dir, ev=None):
-    ev = ev if ev is not None else ai_events(spark, base_dir)
+def _located_user_scores(spark, base_dir, ev=None, config=cfg):
+    ev = ev if ev is not None else ai_events(spark, base_dir, config)
     return P.match_users_to_profiles(U.user_scores(ev), *_lookups(spark, base_dir))
 
 
-def activity_by_location(spark: SparkSession, base_dir: str) -> DataFrame:
-    users = _located_user_scores(spark, base_dir)
+def activity_by_location(spark: SparkSession, base_dir: str, config: ScoringConfig = cfg) -> DataFrame:
+    users = _located_user_scores(spark, base_dir, config=config)
     return users.groupBy("region", "country").agg(
         F.count(F.lit(1)).alias("user_count"), F.sum("total_score").alias("total_score"))
 
 
-def user_profile_enriched(spark: SparkSession, base_dir: str) -> DataFrame:
+def user_profile_enriched(spark: SparkSession, base_dir: str, config: ScoringConfig = cfg) -> DataFrame:
     """One talent record per user: score, tier, main group, matched profile and country."""
-    ev = ai_events(spark, base_dir)
+    ev = ai_events(spark, base_dir, config)
     scores = U.user_scores(ev)
-    tiers = U.user_tiers(ev).select("username", "user_tier")
+    tiers = U.user_tiers(ev, config=config).select("username", "user_tier")
     primary = G.user_primary_category(
-        G.category_user_profile(G.repo_category_tags(ev), scores)
+        G.category_user_profile(G.repo_category_tags(ev, config=config), scores)
     ).select("username", "primary_category")
     base = (scores.select("username", "total_score", "event_count", "active_months")
             .join(tiers, "username", "left").join(primary, "username", "left"))
@@ -58,32 +59,32 @@ def user_profile_enriched(spark: SparkSession, base_dir: str) -> DataFrame:
                     "country", "region")
 
 
-def country_tier_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
-    u = user_profile_enriched(spark, base_dir)
+def country_tier_distribution(spark: SparkSession, base_dir: str, config: ScoringConfig = cfg) -> DataFrame:
+    u = user_profile_enriched(spark, base_dir, config=config)
     return u.groupBy("country", "user_tier").agg(
         F.first("region").alias("region"), F.count(F.lit(1)).alias("user_count"),
         F.sum("total_score").alias("total_score"))
 
 
-def region_monthly_trend(spark: SparkSession, base_dir: str) -> DataFrame:
-    ev = ai_events(spark, base_dir)
-    regions = _located_user_scores(spark, base_dir, ev).select("username", "region")
+def region_monthly_trend(spark: SparkSession, base_dir: str, config: ScoringConfig = cfg) -> DataFrame:
+    ev = ai_events(spark, base_dir, config)
+    regions = _located_user_scores(spark, base_dir, ev, config=config).select("username", "region")
     monthly = U.user_monthly_scores(ev).join(regions, "username", "left")
     return monthly.groupBy("month", "region").agg(
         F.count(F.lit(1)).alias("user_count"), F.sum("monthly_score").alias("monthly_score"),
         F.sum("event_count").alias("event_count"))
 
 
-def top_users_by_country(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
-    u = user_profile_enriched(spark, base_dir).where(F.col("country") != P.UNKNOWN)
+def top_users_by_country(spark: SparkSession, base_dir: str, k: int = 10, config: ScoringConfig = cfg) -> DataFrame:
+    u = user_profile_enriched(spark, base_dir, config=config).where(F.col("country") != P.UNKNOWN)
     top = top_k_per_group(u, ["country"], [F.col("total_score").desc(), F.col("username").asc()], k)
     return top.select("country", F.col("rank").cast("int"), "username", "total_score", "user_tier")
 
 
-def country_category_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
-    ev = ai_events(spark, base_dir)
+def country_category_matrix(spark: SparkSession, base_dir: str, config: ScoringConfig = cfg) -> DataFrame:
+    ev = ai_events(spark, base_dir, config)
     scores = U.user_scores(ev)
-    prof = G.category_user_profile(G.repo_category_tags(ev), scores)
+    prof = G.category_user_profile(G.repo_category_tags(ev, config=config), scores)
     countries = P.match_users_to_profiles(scores.select("username"), *_lookups(spark, base_dir))
     j = prof.join(countries.select("username", "country"), "username", "left")
     return j.groupBy("country", "category_id").agg(
@@ -91,19 +92,20 @@ def country_category_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sum("total_score").alias("total_score"))
 
 
-def hireable_talent_pool(spark: SparkSession, base_dir: str) -> DataFrame:
-    u = user_profile_enriched(spark, base_dir)
-    return u.where(F.col("user_tier").isin("ELITE", "AGENTIC", "BUILDER")
+def hireable_talent_pool(spark: SparkSession, base_dir: str, config: ScoringConfig = cfg, tiers: int = 3) -> DataFrame:
+    """People of the highest ``tiers`` tiers whose profile says hireable."""
+    u = user_profile_enriched(spark, base_dir, config=config)
+    return u.where(F.col("user_tier").isin(*config.tier_order()[:tiers])
                    & (F.col("hireable") == F.lit(True))).select(
         "username", "user_tier", "total_score", "primary_category", "country", "company")
 
 
-def company_talent_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    ev = ai_events(spark, base_dir)
-    users = (U.user_tiers(ev).select("username", "user_tier")
+def company_talent_summary(spark: SparkSession, base_dir: str, config: ScoringConfig = cfg) -> DataFrame:
+    ev = ai_events(spark, base_dir, config)
+    users = (U.user_tiers(ev, config=config).select("username", "user_tier")
              .join(U.user_scores(ev).select("username", "total_score"), "username", "left"))
     matched = P.match_users_to_profiles(users, *_lookups(spark, base_dir))
-    return P.company_talent_summary(matched)
+    return P.company_talent_summary(matched, config)
 
 
 def profile_history_scd2(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -126,20 +128,20 @@ def current_profiles_upsert(spark: SparkSession, base_dir: str, out_dir: str | N
     return P.current_profile_view(P.read_current(spark, out))
 
 
-def talent_moves(spark: SparkSession, base_dir: str) -> DataFrame:
+def talent_moves(spark: SparkSession, base_dir: str, config: ScoringConfig = cfg) -> DataFrame:
     """Where people in AI work move: flows between employers and between countries."""
     profiles, place_names, countries = _lookups(spark, base_dir)
-    return P.talent_moves(profiles, U.user_scores_by_actor(ai_events(spark, base_dir)), place_names, countries)
+    return P.talent_moves(profiles, U.user_scores_by_actor(ai_events(spark, base_dir, config)), place_names, countries)
 
 
-def talent_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+def talent_cube(spark: SparkSession, base_dir: str, config: ScoringConfig = cfg) -> DataFrame:
     """People, events and score for each mix of month, country, tier and group, with subtotals."""
-    ev = ai_events(spark, base_dir)
-    people = P.match_users_to_profiles(U.user_tiers(ev).select("username", "user_tier"), *_lookups(spark, base_dir))
-    return cube(ev, people)
+    ev = ai_events(spark, base_dir, config)
+    people = P.match_users_to_profiles(U.user_tiers(ev, config=config).select("username", "user_tier"), *_lookups(spark, base_dir))
+    return cube(ev, people, config=config)
 
 
-def talent_tables_build(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def talent_tables_build(spark: SparkSession, base_dir: str, out_dir: str | None = None, config: ScoringConfig = cfg) -> DataFrame:
     """From fetched files to published tables: talent by month, and its map and dashboard.
 
     Merges the files into the archive, scores it, and publishes the three tables under ``out_dir``
@@ -149,7 +151,7 @@ def talent_tables_build(spark: SparkSession, base_dir: str, out_dir: str | None
     merged = archive_delivery_merge(spark, base_dir, f"{out}/archive", runs=1)
     profiles, place_names, countries = _lookups(spark, base_dir)
     verdicts = review_verdict_latest(table(spark, base_dir, "repo_reviews"))
-    talent = M.as_of_month(M.monthly_talent(merged, table(spark, base_dir, "repos"), verdicts, profiles),
+    talent = M.as_of_month(M.monthly_talent(merged, table(spark, base_dir, "repos"), verdicts, profiles, config=config),
                            profiles, place_names, countries)
     publish(spark, out, {"talent": lambda _: talent, "map": lambda made: M.talent_map(made["talent"]),
                          "dashboard": lambda made: M.talent_dashboard(made["talent"])},

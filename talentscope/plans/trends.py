@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from talentscope.config import DEFAULT_CONFIG as cfg
+from talentscope.config import ScoringConfig
 from talentscope.operators import activity as A
 from talentscope.operators import categories as G
 from talentscope.operators import tiers as T
@@ -13,101 +14,97 @@ from talentscope.plans.common import ai_events
 from talentscope.plans.scoring import AI_EVENTS_CTE
 
 
-def _tags(spark, base_dir):
-    return G.repo_category_tags(ai_events(spark, base_dir))
-
-
-def repo_category_tags(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _tags(spark, base_dir).select(
+def repo_category_tags(spark: SparkSession, base_dir: str, config: ScoringConfig = cfg) -> DataFrame:
+    return G.repo_category_tags(ai_events(spark, base_dir, config), config).select(
         "event_id", "username", "event_type", "repo_name", "created_at", "event_score",
         "category_id", "category")
 
 
-def category_monthly_activity(spark: SparkSession, base_dir: str) -> DataFrame:
-    return G.category_monthly_activity(_tags(spark, base_dir))
+def category_monthly_activity(spark: SparkSession, base_dir: str, config: ScoringConfig = cfg) -> DataFrame:
+    return G.category_monthly_activity(ai_events(spark, base_dir, config), config)
 
 
-def _profile(spark, base_dir):
-    ev = ai_events(spark, base_dir)
-    return G.category_user_profile(G.repo_category_tags(ev), U.user_scores(ev))
+def _profile(spark, base_dir, config=cfg):
+    ev = ai_events(spark, base_dir, config)
+    return G.category_user_profile(G.repo_category_tags(ev, config=config), U.user_scores(ev))
 
 
-def category_user_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _profile(spark, base_dir)
+def category_user_profile(spark: SparkSession, base_dir: str, config: ScoringConfig = cfg) -> DataFrame:
+    return _profile(spark, base_dir, config=config)
 
 
-def user_primary_category(spark: SparkSession, base_dir: str) -> DataFrame:
-    return G.user_primary_category(_profile(spark, base_dir))
+def user_primary_category(spark: SparkSession, base_dir: str, config: ScoringConfig = cfg) -> DataFrame:
+    return G.user_primary_category(_profile(spark, base_dir, config=config))
 
 
-def category_cooccurrence(spark: SparkSession, base_dir: str) -> DataFrame:
-    return G.category_cooccurrence(_profile(spark, base_dir))
+def category_cooccurrence(spark: SparkSession, base_dir: str, config: ScoringConfig = cfg) -> DataFrame:
+    return G.category_cooccurrence(_profile(spark, base_dir, config=config))
 
 
-def category_growth(spark: SparkSession, base_dir: str) -> DataFrame:
-    return G.category_growth(G.category_monthly_activity(_tags(spark, base_dir)))
+def category_growth(spark: SparkSession, base_dir: str, config: ScoringConfig = cfg) -> DataFrame:
+    return G.category_growth(G.category_monthly_activity(ai_events(spark, base_dir, config), config))
 
 
-def tier_monthly_activity(spark: SparkSession, base_dir: str) -> DataFrame:
-    return T.tier_monthly_activity(ai_events(spark, base_dir))
+def tier_monthly_activity(spark: SparkSession, base_dir: str, config: ScoringConfig = cfg) -> DataFrame:
+    return T.tier_monthly_activity(ai_events(spark, base_dir, config))
 
 
-def event_type_mix_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
-    return T.event_type_mix_monthly(ai_events(spark, base_dir))
+def event_type_mix_monthly(spark: SparkSession, base_dir: str, config: ScoringConfig = cfg) -> DataFrame:
+    return T.event_type_mix_monthly(ai_events(spark, base_dir, config), config=config)
 
 
-def user_tier_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
-    return T.user_tier_by_month(ai_events(spark, base_dir))
+def user_tier_by_month(spark: SparkSession, base_dir: str, config: ScoringConfig = cfg) -> DataFrame:
+    return T.user_tier_by_month(ai_events(spark, base_dir, config), config=config)
 
 
-def monthly_tier_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    ev = ai_events(spark, base_dir)
-    return T.monthly_tier_counts(T.user_tier_by_month(ev), U.user_monthly_scores(ev))
+def monthly_tier_counts(spark: SparkSession, base_dir: str, config: ScoringConfig = cfg) -> DataFrame:
+    ev = ai_events(spark, base_dir, config)
+    return T.monthly_tier_counts(T.user_tier_by_month(ev, config=config), U.user_monthly_scores(ev))
 
 
-def tier_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return T.tier_transitions(T.user_tier_by_month(ai_events(spark, base_dir)))
+def tier_transitions(spark: SparkSession, base_dir: str, config: ScoringConfig = cfg) -> DataFrame:
+    return T.tier_transitions(T.user_tier_by_month(ai_events(spark, base_dir, config), config=config))
 
 
-def daily_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.daily_active_users(ai_events(spark, base_dir))
+def daily_active_users(spark: SparkSession, base_dir: str, config: ScoringConfig = cfg) -> DataFrame:
+    return A.daily_active_users(ai_events(spark, base_dir, config))
 
 
-def rolling_28d_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.rolling_active_users(ai_events(spark, base_dir))
+def rolling_28d_active_users(spark: SparkSession, base_dir: str, config: ScoringConfig = cfg) -> DataFrame:
+    return A.rolling_active_users(ai_events(spark, base_dir, config))
 
 
-def activity_heatmap(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.activity_heatmap(ai_events(spark, base_dir))
+def activity_heatmap(spark: SparkSession, base_dir: str, config: ScoringConfig = cfg) -> DataFrame:
+    return A.activity_heatmap(ai_events(spark, base_dir, config))
 
 
-def bot_activity_share(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.bot_activity_share(ai_events(spark, base_dir))
+def bot_activity_share(spark: SparkSession, base_dir: str, config: ScoringConfig = cfg) -> DataFrame:
+    return A.bot_activity_share(ai_events(spark, base_dir, config))
 
 
-def new_users_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.new_users_monthly(U.user_monthly_scores(ai_events(spark, base_dir)))
+def new_users_monthly(spark: SparkSession, base_dir: str, config: ScoringConfig = cfg) -> DataFrame:
+    return A.new_users_monthly(U.user_monthly_scores(ai_events(spark, base_dir, config)))
 
 
-def cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.cohort_retention(U.user_monthly_scores(ai_events(spark, base_dir)))
+def cohort_retention(spark: SparkSession, base_dir: str, config: ScoringConfig = cfg) -> DataFrame:
+    return A.cohort_retention(U.user_monthly_scores(ai_events(spark, base_dir, config)))
 
 
-def approx_distinct_users_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.approx_distinct_users_monthly(ai_events(spark, base_dir))
+def approx_distinct_users_monthly(spark: SparkSession, base_dir: str, config: ScoringConfig = cfg) -> DataFrame:
+    return A.approx_distinct_users_monthly(ai_events(spark, base_dir, config))
 
 
-def approx_user_score_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.approx_user_score_quantiles(U.user_monthly_scores(ai_events(spark, base_dir)))
+def approx_user_score_quantiles(spark: SparkSession, base_dir: str, config: ScoringConfig = cfg) -> DataFrame:
+    return A.approx_user_score_quantiles(U.user_monthly_scores(ai_events(spark, base_dir, config)))
 
 
-def talent_dashboard_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
-    ev = ai_events(spark, base_dir)
+def talent_dashboard_monthly(spark: SparkSession, base_dir: str, config: ScoringConfig = cfg) -> DataFrame:
+    ev = ai_events(spark, base_dir, config)
     monthly = U.user_monthly_scores(ev)
     return A.talent_dashboard_monthly(
-        monthly, T.user_tier_by_month(ev),
-        G.category_monthly_activity(G.repo_category_tags(ev)),
-        U.monthly_leaderboard(monthly))
+        monthly, T.user_tier_by_month(ev, config=config),
+        G.category_monthly_activity(ev, config),
+        U.monthly_leaderboard(monthly), config)
 
 
 # Reference SQL (DuckDB), used by the tests to check the jobs above.

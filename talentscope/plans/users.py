@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from talentscope.config import DEFAULT_CONFIG, ScoringConfig
 from talentscope.operators import categories, graph, models, search, similarity
 from talentscope.operators import incremental as I
 from talentscope.operators import users as U
@@ -15,28 +17,28 @@ from talentscope.session import checkpoint_root, scratch_path
 from talentscope.sources.archive import read_archive, read_table, table_path
 
 
-def user_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    return U.user_scores(ai_events(spark, base_dir))
+def user_scores(spark: SparkSession, base_dir: str, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+    return U.user_scores(ai_events(spark, base_dir, config))
 
 
-def user_tiers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return U.user_tiers(ai_events(spark, base_dir))
+def user_tiers(spark: SparkSession, base_dir: str, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+    return U.user_tiers(ai_events(spark, base_dir, config), config=config)
 
 
-def user_monthly_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    return U.user_monthly_scores(ai_events(spark, base_dir))
+def user_monthly_scores(spark: SparkSession, base_dir: str, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+    return U.user_monthly_scores(ai_events(spark, base_dir, config))
 
 
-def monthly_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
-    return U.monthly_leaderboard(U.user_monthly_scores(ai_events(spark, base_dir)))
+def monthly_leaderboard(spark: SparkSession, base_dir: str, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+    return U.monthly_leaderboard(U.user_monthly_scores(ai_events(spark, base_dir, config)))
 
 
-def user_scores_by_actor(spark: SparkSession, base_dir: str) -> DataFrame:
-    return U.user_scores_by_actor(ai_events(spark, base_dir))
+def user_scores_by_actor(spark: SparkSession, base_dir: str, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+    return U.user_scores_by_actor(ai_events(spark, base_dir, config))
 
 
-def user_repo_contributions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return U.user_repo_contributions(ai_events(spark, base_dir))
+def user_repo_contributions(spark: SparkSession, base_dir: str, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+    return U.user_repo_contributions(ai_events(spark, base_dir, config))
 
 
 def bot_account_detection(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -46,32 +48,33 @@ def bot_account_detection(spark: SparkSession, base_dir: str) -> DataFrame:
     return models.bot_account_detection(read_archive(spark, base_dir), latest)
 
 
-def early_adopters(spark: SparkSession, base_dir: str) -> DataFrame:
+def early_adopters(spark: SparkSession, base_dir: str, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
     """People who tend to reach AI repositories before others do."""
-    return early(U.user_repo_contributions(ai_events(spark, base_dir)))
+    return early(U.user_repo_contributions(ai_events(spark, base_dir, config)))
 
 
-def user_score_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return U.user_score_percentiles(U.user_scores(ai_events(spark, base_dir)))
+def user_score_percentiles(spark: SparkSession, base_dir: str, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+    return U.user_score_percentiles(U.user_scores(ai_events(spark, base_dir, config)))
 
 
-def user_active_streaks(spark: SparkSession, base_dir: str) -> DataFrame:
-    return U.user_active_streaks(U.user_monthly_scores(ai_events(spark, base_dir)))
+def user_active_streaks(spark: SparkSession, base_dir: str, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+    return U.user_active_streaks(U.user_monthly_scores(ai_events(spark, base_dir, config)))
 
 
-def user_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return U.user_sessions(ai_events(spark, base_dir))
+def user_sessions(spark: SparkSession, base_dir: str, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+    return U.user_sessions(ai_events(spark, base_dir, config))
 
 
-def rising_users(spark: SparkSession, base_dir: str) -> DataFrame:
-    return U.rising_users(U.user_monthly_scores(ai_events(spark, base_dir)))
+def rising_users(spark: SparkSession, base_dir: str, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+    return U.rising_users(U.user_monthly_scores(ai_events(spark, base_dir, config)))
 
 
 def talent_search(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                  searches: tuple[str, ...] = ("vector search", "speech model", "deploy cloud edge")) -> DataFrame:
+                  searches: tuple[str, ...] = ("vector search", "speech model", "deploy cloud edge"),
+                  config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
     """Index what people write in AI work, and find those whose words fit each search best."""
     out = out_dir or scratch_path(spark, "talent_search")
-    search.build_index(ai_events(spark, base_dir, extra={"payload": "payload"}), out)
+    search.build_index(ai_events(spark, base_dir, extra={"payload": "payload"}, config=config), out)
     return search.search_people(spark, out, list(searches))
 
 
@@ -174,7 +177,7 @@ FROM s GROUP BY username, session_index"""
 
 
 def monthly_scoring_refresh(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                            shards_per_run: int = 24) -> DataFrame:
+                            shards_per_run: int = 24, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
     """Incremental monthly scoring, run delivery by delivery until no shard is pending.
 
     Each run picks up to ``shards_per_run`` unprocessed shards in ascending order, as a
@@ -182,47 +185,51 @@ def monthly_scoring_refresh(spark: SparkSession, base_dir: str, out_dir: str | N
     """
     state = out_dir or scratch_path(spark, "monthly_scoring_refresh")
     path = table_path(base_dir, "archive_events")
-    while I.refresh_monthly_scores(spark, path, state, max_shards=shards_per_run):
+    while I.refresh_monthly_scores(spark, path, state, max_shards=shards_per_run, config=config):
         pass
     return I.read_user_monthly(spark, state)
 
 
-def contributor_rank(spark: SparkSession, base_dir: str) -> DataFrame:
+def contributor_rank(spark: SparkSession, base_dir: str, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
     """Users ranked by PageRank in the weighted user-repository graph of AI activity."""
-    return graph.contributor_rank(ai_events(spark, base_dir))
+    return graph.contributor_rank(ai_events(spark, base_dir, config))
 
 
-def repo_communities(spark: SparkSession, base_dir: str) -> DataFrame:
+def repo_communities(spark: SparkSession, base_dir: str, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
     """AI repositories grouped into components linked by shared human contributors."""
-    return graph.repo_communities(ai_events(spark, base_dir))
+    return graph.repo_communities(ai_events(spark, base_dir, config))
 
 
-def user_similarity_topk(spark: SparkSession, base_dir: str) -> DataFrame:
+def user_similarity_topk(spark: SparkSession, base_dir: str, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
     """Each human user's ten most similar users by Jaccard of their AI repository sets."""
-    return similarity.jaccard_top_k(similarity.human_repo_memberships(ai_events(spark, base_dir)))
+    return similarity.jaccard_top_k(similarity.human_repo_memberships(ai_events(spark, base_dir, config)))
 
 
-def similar_users_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+def similar_users_approx(spark: SparkSession, base_dir: str, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
     """MinHash-banded neighbours for users with at least three AI repositories."""
-    return similarity.minhash_neighbours(similarity.human_repo_memberships(ai_events(spark, base_dir)))
+    return similarity.minhash_neighbours(similarity.human_repo_memberships(ai_events(spark, base_dir, config)))
 
 
-def user_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+def user_clusters(spark: SparkSession, base_dir: str, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
     """Engagement personas: k-means over each user's technology-group profile and volume."""
-    ev = ai_events(spark, base_dir)
+    ev = ai_events(spark, base_dir, config)
     scores = U.user_scores(ev)
-    profile = categories.category_user_profile(categories.repo_category_tags(ev), scores)
-    return models.user_personas(profile, scores)
+    profile = categories.category_user_profile(categories.repo_category_tags(ev, config=config), scores)
+    return models.user_personas(profile, scores, config=config)
 
 
-def next_month_activity_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each user's forecast AI score for the month after the data ends."""
-    return models.forecast_next_month(U.user_monthly_scores(ai_events(spark, base_dir)))
+def next_month_activity_forecast(spark: SparkSession, base_dir: str, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Each user's forecast AI score for the month after the data ends.
+
+    Events dated after the configured months are left out, as one would lengthen everyone's history.
+    """
+    monthly = U.user_monthly_scores(ai_events(spark, base_dir, config))
+    return models.forecast_next_month(monthly.where(F.col("month") <= config.month_end))
 
 
-def user_first_ai_repo(spark: SparkSession, base_dir: str) -> DataFrame:
+def user_first_ai_repo(spark: SparkSession, base_dir: str, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
     """Each user's first AI repository, its tier and when they arrived."""
-    return U.user_first_ai_repo(ai_events(spark, base_dir))
+    return U.user_first_ai_repo(ai_events(spark, base_dir, config))
 
 
 USER_FIRST_AI_REPO_SQL = f"""WITH {AI_EVENTS_CTE},
