@@ -9,6 +9,7 @@ so a lost executor recomputes at most a few rounds.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,56 +21,61 @@ USER, REPO = 0, 1
 
 
 def user_repo_weights(events: DataFrame) -> DataFrame:
-    """Edges ``(username, repo_name, w)``: the summed score of a user's rows on a repository."""
+    """Edges ``(username, repo_name, w)``: the summed score of a user's rows on a repository, if positive."""
     return (events.where(F.col("username").isNotNull() & F.col("repo_name").isNotNull())
-            .groupBy("username", "repo_name").agg(F.sum("event_score").alias("w")))
+            .groupBy("username", "repo_name").agg(F.sum("event_score").alias("w")).where("w > 0"))
 
 
 def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-                      max_iter: int = 300, check_every: int = 5) -> DataFrame:
+                      max_iter: int = 150, check_every: int = 4) -> DataFrame:
     """PageRank of an undirected weighted bipartite graph ``(username, repo_name, w)``.
 
     Nodes are ``(kind, name)`` with kind 0 for users and 1 for repositories; each node
     spreads its score over its edges in proportion to their weight.  Iterates to an L1
-    change below ``tol``.  Returns ``(kind, name, rank_score)``; scores sum to 1.
+    change of the users' scores below ``tol``.  Returns ``(kind, name, rank_score)``; scores sum to 1.
+
+    Edges only run between users and repositories, so a round works out the repositories' scores from
+    the users' and then the users' from these new ones.  This takes half the rounds of updating all
+    nodes at once.  The edges stay dealt by the node they start from, so a round shuffles sums only.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
-    und = (edges.select(F.lit(USER).alias("sk"), F.col("username").alias("src"),
-                        F.lit(REPO).alias("dk"), F.col("repo_name").alias("dst"), "w")
-           .unionByName(edges.select(F.lit(REPO).alias("sk"), F.col("repo_name").alias("src"),
-                                     F.lit(USER).alias("dk"), F.col("username").alias("dst"), "w")))
-    out_w = und.groupBy("sk", "src").agg(F.sum("w").alias("_wsum"))
-    und = (und.join(out_w, ["sk", "src"])
-              .select("sk", "src", "dk", "dst", (F.col("w") / F.col("_wsum")).alias("p"))
-              .checkpoint())
-    nodes = out_w.select(F.col("sk").alias("kind"), F.col("src").alias("name")).checkpoint()
-    n = nodes.count()
-    if n == 0:
-        return nodes.withColumn("rank_score", F.lit(0.0))
-    base = (1.0 - damping) / n
-    ranks = nodes.withColumn("r", F.lit(1.0 / n)).checkpoint()
-    # Rounds run in blocks: each block is one linear plan (every round is used exactly
-    # once), checkpointed at its end; convergence compares consecutive block ends.
-    done_rounds = 0
-    while done_rounds < max_iter:
-        block_start = ranks
-        for _ in range(min(check_every, max_iter - done_rounds)):
-            # Every node has an edge of positive weight, so every node receives mass
-            # from a neighbour each round and the aggregate covers all nodes.
-            ranks = (und.join(ranks.withColumnRenamed("kind", "sk").withColumnRenamed("name", "src"),
-                              ["sk", "src"])
-                     .groupBy(F.col("dk").alias("kind"), F.col("dst").alias("name"))
-                     .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("r") * F.col("p"))).alias("r")))
-            done_rounds += 1
-        ranks = ranks.checkpoint()
-        delta = (ranks.join(block_start.withColumnRenamed("r", "_old"), ["kind", "name"])
-                 .agg(F.sum(F.abs(F.col("r") - F.col("_old")))).collect()[0][0])
-        if delta is not None and delta < tol:
+    edges, parts = edges.checkpoint(), int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def shares(source: str, target: str) -> DataFrame:
+        total = edges.groupBy(source).agg(F.sum("w").alias("total"))
+        share = edges.join(total, source).select(source, target, (F.col("w") / F.col("total")).alias("p")).checkpoint()
+        return share.repartition(parts, source).persist(StorageLevel.DISK_ONLY)
+
+    from_users, from_repos = shares("username", "repo_name"), shares("repo_name", "username")
+    users = edges.select("username").distinct()
+    n = users.count() + edges.select("repo_name").distinct().count()
+
+    def passed_on(scores: DataFrame, share: DataFrame, source: str, target: str) -> DataFrame:
+        # Every node has an edge of positive weight, so the sums cover all nodes.
+        received = F.sum(F.col("score") * F.col("p"))
+        return share.join(scores, source).groupBy(target).agg(
+            (F.lit((1.0 - damping) / n) + F.lit(damping) * received).alias("score"))
+
+    scores = users.withColumn("score", F.lit(1.0 / max(n, 1)))
+    for _ in range(0, max_iter, check_every):
+        if n == 0:
+            break
+        before = scores  # the rounds between two checkpoints are one linear plan
+        for _ in range(check_every):
+            scores = passed_on(passed_on(scores, from_users, "username", "repo_name"), from_repos, "repo_name", "username")
+        scores = scores.checkpoint()
+        change = scores.join(before.withColumnRenamed("score", "old"), "username").agg(F.sum(F.abs(F.col("score") - F.col("old"))))
+        if change.first()[0] < tol:
             break
     else:
         raise RuntimeError(f"scores still change after {max_iter} rounds")
-    return ranks.withColumnRenamed("r", "rank_score")
+    repos = scores.limit(0) if n == 0 else passed_on(scores, from_users, "username", "repo_name")
+    node = lambda df, kind: df.toDF("name", "rank_score").select(F.lit(kind).alias("kind"), "name", "rank_score")
+    ranks = node(scores, USER).unionByName(node(repos, REPO)).checkpoint()
+    for share in (from_users, from_repos):
+        share.unpersist()
+    return ranks
 
 
 def contributor_rank(events: DataFrame) -> DataFrame:
