@@ -1,23 +1,15 @@
 """User similarity by the Jaccard index of the sets of AI repositories they work on.
 
 Exact top-k (:func:`jaccard_top_k`)
-    Users with identical sets form a class, and only one user of each class is paired, so a
-    popular repository counts by the distinct sets of its members.
-    Candidate pairs are users sharing a repository.  Pairing every member of a repository
-    with every other is quadratic in its popularity, so repositories are split at
-    ``heavy_threshold`` members:
-
-    * a *light* repository pairs all its members (at most ``threshold**2`` pairs);
-    * a *heavy* repository pairs each member only with its ``k + 1`` members having the
-      smallest repository sets (ties by name), which are the best possible partners
-      among those sharing nothing else.
-
-    Every candidate is scored exactly from both users' full sets.  A user with heavy
-    repositories is then checked: a partner it has not seen shares at most ``h`` heavy
-    repositories (``h`` = the user's heavy count) and has a set at least as large as the
-    ``(k + 1)``-th smallest member, which bounds its Jaccard from above.  Only where that
-    bound could still beat the user's k-th result are the heavy repository's members
-    whose set size admits such a Jaccard added and scored.  The result is exact.
+    Repositories are put in order, the rarest first.  What two users share then begins with one
+    repository and lies in the *tails* of both: their repositories from that one on.  A popular
+    repository has many members but few different tails, and of all users with the same tail only
+    the ``k + 1`` with the smallest sets can be among anybody's best.  So tails are compared, once
+    for each size of set, and the users of a tail get what was found for it.  A pair that also
+    shares a rarer repository is underrated there and gets its true value at that one.
+
+    Tails of a user add up to the square of its repositories, so the few users with very many are
+    compared with everybody they share a repository with instead.
 
 Approximate neighbours (:func:`minhash_neighbours`)
     Users with identical sets are collapsed into classes, and MinHash signatures from
@@ -90,54 +82,66 @@ def _top(scored: DataFrame, k: int) -> DataFrame:
     return top_k_per_group(scored, ["username"], _best(), k)
 
 
+def _compared_with_all(memb: DataFrame, heavy_threshold: int) -> DataFrame:
+    """Similarity of users with more than ``heavy_threshold`` repositories and all others, both ways."""
+    heavy = memb.where(F.col("_n") > heavy_threshold)
+    other = memb.select("repo", F.col("username").alias("neighbour"), F.col("_n").alias("_nv"))
+    pairs = (heavy.join(other, "repo").where(F.col("username") != F.col("neighbour"))
+             .groupBy("username", "neighbour", "_n", "_nv").agg(F.count(F.lit(1)).alias("shared_repos"))
+             .withColumn("jaccard", F.col("shared_repos") / (F.col("_n") + F.col("_nv") - F.col("shared_repos"))))
+    back = pairs.where(F.col("_nv") <= heavy_threshold).select(
+        F.col("neighbour").alias("username"), F.col("username").alias("neighbour"), "shared_repos", "jaccard")
+    return pairs.select(back.columns).unionByName(back)
+
+
+def _nearest_of_tails(tails: DataFrame, k: int, block: int = 500) -> DataFrame:
+    """``(tail, _n, near)``: the ``k + 1`` users most similar to a user of ``_n`` repositories with that tail.
+
+    The tails of one repository are compared in blocks, so that a popular one is spread over tasks.
+    """
+    parts = int(tails.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    first = F.element_at("tail", 1).alias("repo")
+    asked = tails.select(first, "tail", "_n").distinct()
+    known = top_k_per_group(tails, ["tail"], [F.col("_n").asc(), F.col("username").asc()], k + 1, rank_col="_pos").select(
+        first, F.struct("tail", "_n", "username").alias("user"))
+    blocks = lambda df, name: df.groupBy("repo").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias(name))
+    counts = blocks(asked, "_rows").join(blocks(known, "_columns"), "repo")
+    dealt = lambda by, n: F.pmod(F.xxhash64(*by), F.col(n)).cast("int")
+    asked = asked.join(counts, "repo").select("repo", "tail", "_n", dealt(["tail", "_n"], "_rows").alias("_row"))
+    known = (known.join(counts, "repo").withColumn("_column", dealt(["user.username"], "_columns"))
+             .groupBy("repo", "_rows", "_column").agg(F.collect_list("user").alias("users"))
+             .select("repo", "users", F.explode(F.sequence(F.lit(0), F.col("_rows") - 1)).alias("_row")))
+    shared = F.transform("users", lambda u: F.struct(
+        F.size(F.array_intersect(F.col("tail"), u["tail"])).cast("long").alias("s"), u["_n"].alias("n"), u["username"].alias("u")))
+    rated = F.transform(shared, lambda x: F.struct(  # negative, so that the best come first
+        (-x["s"] / (F.col("_n") + x["n"] - x["s"])).alias("jaccard"), (-x["s"]).alias("shared_repos"), x["u"].alias("neighbour")))
+    best = lambda found: F.slice(F.array_sort(found), 1, k + 1)
+    near = (asked.repartition(parts, "repo", "_row").join(known.repartition(parts, "repo", "_row"), ["repo", "_row"])
+            .select("tail", "_n", best(rated).alias("near")))
+    return near.groupBy("tail", "_n").agg(best(F.flatten(F.collect_list("near"))).alias("near"))
+
+
 def jaccard_top_k(memb: DataFrame, k: int = 10, heavy_threshold: int = 1000) -> DataFrame:
-    """Exact ``k`` most similar users of each user: ``(username, rank, neighbour, shared_repos, jaccard)``."""
+    """Exact ``k`` most similar users of each user: ``(username, rank, neighbour, shared_repos, jaccard)``.
+
+    Users with more than ``heavy_threshold`` repositories are compared with everybody.
+    """
     checkpoint_root(memb.sparkSession)
-    sets = _sets(memb)
-    members = _classes(sets).checkpoint()
-    reps = members.where(F.col("username") == F.col("_cls")).select("username")
-    memb, sets = memb.join(reps, "username"), sets.join(reps, "username")
-    sizes = sets.select("username", "_n")
-    pop = memb.groupBy("repo_name").agg(F.count(F.lit(1)).alias("_k"))
-    m = memb.join(sizes, "username").join(pop, "repo_name")
-    light = m.where(F.col("_k") <= heavy_threshold).select("repo_name", "username")
-    heavy = m.where(F.col("_k") > heavy_threshold).select("repo_name", "username", "_n")
-
-    light_pairs = (light.join(light.withColumnRenamed("username", "neighbour"), "repo_name")
-                   .where(F.col("username") != F.col("neighbour")).select("username", "neighbour"))
-    smallest = top_k_per_group(heavy, ["repo_name"], [F.col("_n").asc(), F.col("username").asc()],
-                               k + 1, rank_col="_pos")
-    heavy_pairs = (heavy.select("repo_name", "username")
-                   .join(smallest.select("repo_name", F.col("username").alias("neighbour")), "repo_name")
-                   .where(F.col("username") != F.col("neighbour")).select("username", "neighbour"))
-    pairs = light_pairs.unionByName(heavy_pairs).distinct()
-    top = _top(_score_pairs(pairs, sets), k)
-
-    # Exactness check for users with heavy repositories.
-    last = smallest.where(F.col("_pos") == k + 1).select(
-        "repo_name", F.col("_n").alias("_n_last"), F.col("username").alias("_name_last"))
-    h = heavy.groupBy("username").agg(F.count(F.lit(1)).alias("_h"))
-    kth = top.where(F.col("rank") == k).select(
-        "username", F.col("jaccard").alias("_jk"), F.col("shared_repos").alias("_sk"),
-        F.col("neighbour").alias("_vk"))
-    per = (heavy.select("repo_name", "username", "_n").join(h, "username").join(last, "repo_name")
-           .join(kth, "username", "left"))
-    ub = F.col("_h") / (F.col("_n") + F.col("_n_last") - F.col("_h"))
-    cannot_beat_on_ties = (F.col("_h") == 1) & ((F.col("_sk") > 1) | (F.col("_name_last") >= F.col("_vk")))
-    flagged = per.where(F.col("_jk").isNull() | (ub > F.col("_jk"))
-                        | ((ub == F.col("_jk")) & ~cannot_beat_on_ties))
-    bound = F.when(F.col("_jk").isNull(), F.lit(None)).otherwise(
-        F.col("_h") / F.col("_jk") - F.col("_n") + F.col("_h"))
-    flagged = flagged.select("repo_name", "username", bound.alias("_bound"))
-    extra = (flagged.join(heavy.select("repo_name", F.col("username").alias("neighbour"),
-                                       F.col("_n").alias("_nv")), "repo_name")
-             .where((F.col("username") != F.col("neighbour"))
-                    & (F.col("_bound").isNull() | (F.col("_nv") <= F.col("_bound") + 1e-9)))
-             .select("username", "neighbour"))
-    all_pairs = pairs.unionByName(extra).distinct()
-    similar = _score_pairs(all_pairs, sets).withColumnsRenamed({"username": "_cls", "neighbour": "_other"})
-    final = _members_top(members, similar, k)
-    return final.select("username", F.col("rank").cast("int"), "neighbour", "shared_repos", "jaccard")
+    memb = memb.checkpoint()
+    members = memb.groupBy("repo_name").agg(F.count(F.lit(1)).alias("_k")).where("_k > 1")
+    order = members.orderBy("_k", "repo_name").select("repo_name", F.monotonically_increasing_id().alias("repo")).checkpoint()
+    sizes = memb.groupBy("username").agg(F.count(F.lit(1)).alias("_n"))
+    memb = memb.join(order, "repo_name").join(sizes, "username").select("username", "repo", "_n").checkpoint()
+
+    light = memb.where(F.col("_n") <= heavy_threshold).groupBy("username", "_n").agg(F.array_sort(F.collect_list("repo")).alias("_all"))
+    tails = light.select("username", "_n", F.explode(F.transform(
+        "_all", lambda _, i: F.slice("_all", i + 1, F.size("_all")))).alias("tail")).checkpoint()
+    found = (tails.join(_nearest_of_tails(tails, k), ["tail", "_n"]).select("username", F.explode("near").alias("v"))
+             .select("username", "v.neighbour", (-F.col("v.shared_repos")).alias("shared_repos"), (-F.col("v.jaccard")).alias("jaccard"))
+             .where(F.col("username") != F.col("neighbour")))
+    scored = (found.unionByName(_compared_with_all(memb, heavy_threshold)).repartition("username")
+              .groupBy("username", "neighbour").agg(F.max("shared_repos").alias("shared_repos"), F.max("jaccard").alias("jaccard")))
+    return _top(scored, k).select("username", F.col("rank").cast("int"), "neighbour", "shared_repos", "jaccard")
 
 
 def _minhash(memb: DataFrame, seeds: list[int]) -> DataFrame:

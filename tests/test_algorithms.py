@@ -215,3 +215,12 @@ def test_similarity_of_many_users_in_few_repositories(spark):
     assert [got["a000", i][0] for i in (1, 10)] == ["a001", "a010"]
     assert [got["a299", i][0] for i in (1, 10)] == ["a000", "a009"]
     assert [got["b001", i] for i in (1, 3, 4, 10)] == [("b000", 3, 1.0), ("b003", 3, 1.0), ("a000", 2, 0.5), ("a006", 2, 0.5)]
+
+
+def test_similarity_within_popular_repositories(spark):
+    """Thousands of different sets in the same two repositories: too many to make a row of each pair."""
+    users = [(f"u{i:04d}", {"r/a", "r/b", f"two/{i // 2}", f"own/{i}"}) for i in range(6000)]
+    memb = spark.createDataFrame([(u, r) for u, repos in users for r in repos], "username string, repo_name string")
+    got = {(r.username, r["rank"]): (r.neighbour, r.shared_repos, r.jaccard) for r in similarity.jaccard_top_k(memb).collect()}
+    assert len(got) == 60_000
+    assert got["u2001", 1] == ("u2000", 3, 0.6) and got["u2001", 2] == ("u0000", 2, 1 / 3) and got["u2001", 10] == ("u0008", 2, 1 / 3)
