@@ -14,6 +14,7 @@ from talentscope.operators.people import org_member_overlap as org_overlap
 from talentscope.plans.common import ai_events, archive, table
 from talentscope.plans.scoring import (AI_EVENTS_CTE, AI_EVENTS_RAW_CTE, _keyword_filter,
                                       _multiplier_case, _tier_case, _weight_case)
+from talentscope.session import checkpoint_root
 
 
 def repo_scores(spark: SparkSession, base_dir: str, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -112,7 +113,8 @@ def ai_repo_classifier(spark: SparkSession, base_dir: str, config: ScoringConfig
             .groupBy(F.col("repo.id").alias("repo_id"))
             .agg(F.collect_set("repo.name").alias("names")))
     repos = table(spark, base_dir, "repos")
-    feats = models.repo_features(repos, seen, config=config)
+    checkpoint_root(spark)
+    feats = models.repo_features(repos, seen, config=config).checkpoint()  # read for training and for the result
     verdicts = V.review_verdict_latest(table(spark, base_dir, "repo_reviews"))
     labels = (verdicts.where(F.col("verdict").isin("ai", "not_ai"))
               .select("repo_id", (F.col("verdict") == "ai").cast("double").alias("label")))

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from talentscope.functions import keywords as K
-from talentscope.operators import graph, similarity
+from talentscope.operators import graph, models, similarity
 from talentscope.operators import users as U
 from talentscope.operators.reviews import review_verdict_latest
 from talentscope.plans import repositories, trends
@@ -224,3 +224,20 @@ def test_similarity_within_popular_repositories(spark):
     got = {(r.username, r["rank"]): (r.neighbour, r.shared_repos, r.jaccard) for r in similarity.jaccard_top_k(memb).collect()}
     assert len(got) == 60_000
     assert got["u2001", 1] == ("u2000", 3, 0.6) and got["u2001", 2] == ("u0000", 2, 1 / 3) and got["u2001", 10] == ("u0008", 2, 1 / 3)
+
+
+def _counted(df, column, reads):
+    """``df`` with a column that counts how often its rows are computed."""
+    def read(value):
+        reads.add(1)
+        return value
+    return df.withColumn(column, F.udf(read, df.schema[column].dataType).asNondeterministic()(column))
+
+
+def test_repository_classifier_computes_its_features_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+    repos = spark.createDataFrame([(i, ["n_llm" if i % 2 else "n_shop", f"n_{i % 7}"], *[float(i % 2)] * 6, float(i % 2)) for i in range(200)],
+                                  "repo_id long, tokens array<string>, kw_any double, kw_word double, kw_embedded_only double, "
+                                  "kw_squashed double, kw_described double, tier_level double, label double")
+    model = models.train_repo_classifier(_counted(repos.drop("label"), "tier_level", reads), repos.select("repo_id", "label"))
+    assert reads.value <= 200 and model.transform(repos.drop("label")).where("prediction = repo_id % 2").count() == 200
