@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -71,9 +72,24 @@ def stars_in_step(stars: DataFrame, repos: int = 2, days: int = 15, block: int =
     Only a point alone in its cell has to look at the cells around it, each of which few such points
     share, so the work grows with the points, however popular a repository is.  An account's choices
     are dealt to several tasks if it has more than ``block`` stars.
+
+    Choices grow with a power of an account's stars.  An account with more choices than there are stars
+    on its repositories is compared with the accounts behind those stars instead.
     """
+    checkpoint_root(stars.sparkSession)
+    stars = stars.checkpoint()
     width = days * DAY
-    sizes = stars.groupBy("actor_id").agg(F.count("*").alias("n")).where(F.col("n") >= repos)
+    on_repo = stars.groupBy("repo_id").agg(F.count("*").alias("others"))
+    sizes = (stars.join(on_repo, "repo_id").groupBy("actor_id").agg(F.count("*").alias("n"), F.sum("others").alias("others"))
+             .where(F.col("n") >= repos))
+    choices = math.prod([(F.col("n") - i) / (i + 1) for i in range(repos)], start=F.lit(1.0))
+    sizes = sizes.select("actor_id", "n", (choices > F.col("others")).alias("busy")).checkpoint()
+    busy = stars.join(sizes.where("busy"), "actor_id").select("actor_id", "repo_id", "at")
+    together = (busy.join(stars.toDF("other", "repo_id", "then"), "repo_id")
+                .where((F.col("actor_id") != F.col("other")) & (F.abs(F.col("at") - F.col("then")) <= width))
+                .groupBy("actor_id", "other").agg(F.collect_list("repo_id").alias("repos")).where(F.size("repos") >= repos)
+                .select(F.explode(F.array("actor_id", "other")).alias("actor_id"), "repos"))
+    sizes = sizes.where("NOT busy")
     sized = stars.join(sizes, "actor_id").withColumn("blocks", F.ceil(F.col("n") / block).cast("int"))
     every = sized.select("actor_id", F.col("repo_id").alias("next"), F.col("at").alias("then"),
                          F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
@@ -83,7 +99,6 @@ def stars_in_step(stars: DataFrame, repos: int = 2, days: int = 15, block: int =
                   .where(F.col("next") > F.element_at("repos", -1))
                   .select("actor_id", "blocks", F.array_append("repos", F.col("next")).alias("repos"),
                           F.array_append("ats", F.col("then")).alias("ats")))
-    checkpoint_root(stars.sparkSession)
     cell = F.transform("ats", lambda t: F.floor(t / F.lit(width + 1)))
     points = points.select("actor_id", "repos", "ats", cell.alias("cell")).checkpoint()
     cells = points.groupBy("repos", "cell").agg(F.count("*").alias("n"), F.min("actor_id").alias("actor_id"), F.min("ats").alias("ats"))
@@ -93,7 +108,7 @@ def stars_in_step(stars: DataFrame, repos: int = 2, days: int = 15, block: int =
              .withColumn("cell", F.zip_with("cell", "step", lambda c, s: c + s)).drop("step"))
     near = F.forall(F.zip_with("own", "ats", lambda a, b: F.abs(a - b) <= width), lambda x: x)
     met = alone.join(points.select("repos", "cell", "ats"), ["repos", "cell"]).where(near)
-    return (crowded.select("actor_id", "repos").unionByName(met.select("actor_id", "repos"))
+    return (crowded.select("actor_id", "repos").unionByName(met.select("actor_id", "repos")).unionByName(together)
             .select("actor_id", F.explode("repos").alias("repo_id")).distinct())
 
 

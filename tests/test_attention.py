@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import itertools
+import pathlib
 import random
+import urllib.parse
 
 from pyspark.sql import functions as F
 
@@ -38,6 +40,17 @@ def test_a_popular_repository_gives_no_more_points(spark):
     assert stars_in_step(rows).count() == 40_000
 
 
+def test_an_account_with_very_many_stars_stores_no_choices_of_them(spark):
+    """4000 stars have 8 million choices of two; a few other stars on their repositories are all that matters."""
+    folder = pathlib.Path(urllib.parse.urlparse(spark.sparkContext.getCheckpointDir()).path)
+    stored = lambda: sum(p.stat().st_size for p in folder.rglob("*") if p.is_file())
+    rows = [(0, r, r * DAY) for r in range(4000)] + [(1, 7, 7 * DAY), (1, 8, 9 * DAY), (2, 7, 7 * DAY), (2, 300, 0), (3, 50, 50 * DAY), (3, 60, 60 * DAY)]
+    before = stored()
+    got = stars_in_step(spark.createDataFrame(rows, "actor_id long, repo_id long, at long")).collect()
+    assert {tuple(r) for r in got} == {(0, 7), (0, 8), (0, 50), (0, 60), (1, 7), (1, 8), (3, 50), (3, 60)} and len(got) == 8
+    assert stored() - before < 10_000_000
+
+
 def test_stars_on_a_larger_archive(spark):
     folder = data_dir("sf0.1")
     df = repositories.star_campaigns(spark, folder)
