@@ -31,12 +31,14 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-1
     """PageRank of an undirected weighted bipartite graph ``(username, repo_name, w)``.
 
     Nodes are ``(kind, name)`` with kind 0 for users and 1 for repositories; each node
-    spreads its score over its edges in proportion to their weight.  Iterates to an L1
-    change of the users' scores below ``tol``.  Returns ``(kind, name, rank_score)``; scores sum to 1.
+    spreads its score over its edges in proportion to their weight.  Iterates until the users'
+    scores are within ``tol`` (L1) of the fixed point.  Returns ``(kind, name, rank_score)``; scores sum to 1.
 
     Edges only run between users and repositories, so a round works out the repositories' scores from
     the users' and then the users' from these new ones.  This takes half the rounds of updating all
     nodes at once.  The edges stay dealt by the node they start from, so a round shuffles sums only.
+    As the graph is undirected, such a round shrinks errors by real factors from 0 to ``damping**2``.
+    Chebyshev steps, which also use the scores before the last, then need a third of the rounds.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
@@ -57,19 +59,25 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-1
         return share.join(scores, source).groupBy(target).agg(
             (F.lit((1.0 - damping) / n) + F.lit(damping) * received).alias("score"))
 
-    scores = users.withColumn("score", F.lit(1.0 / max(n, 1)))
-    for _ in range(0, max_iter, check_every):
+    start = F.lit(1.0 / max(n, 1))
+    scores = users.select("username", start.alias("score"), start.alias("older"))
+    largest = damping ** 2
+    step, spread, weight = 2 / (2 - largest), largest / (2 - largest), 1.0
+    for done in range(1, max_iter + 1):
         if n == 0:
             break
-        before = scores  # the rounds between two checkpoints are one linear plan
-        for _ in range(check_every):
-            scores = passed_on(passed_on(scores, from_users, "username", "repo_name"), from_repos, "repo_name", "username")
-        scores = scores.checkpoint()
-        change = scores.join(before.withColumnRenamed("score", "old"), "username").agg(F.sum(F.abs(F.col("score") - F.col("old"))))
-        if change.first()[0] < tol:
+        passed = passed_on(passed_on(scores, from_users, "username", "repo_name"), from_repos, "repo_name", "username")
+        change = F.col("passed") - F.col("score")
+        scores = passed.withColumnRenamed("score", "passed").join(scores, "username").select(
+            "username", (F.lit(weight) * (F.lit(step) * change + F.col("score") - F.col("older")) + F.col("older")).alias("score"),
+            F.col("score").alias("older"), F.abs(change).alias("change")).checkpoint()
+        weight = 1 / (1 - spread ** 2 * (weight / 4 if done > 1 else 1 / 2))
+        # The distance to the fixed point is at most the change of a plain round over 1 - largest.
+        if done % check_every == 0 and scores.agg(F.sum("change")).first()[0] < tol * (1 - largest):
             break
     else:
         raise RuntimeError(f"scores still change after {max_iter} rounds")
+    scores = scores.select("username", "score")
     repos = scores.limit(0) if n == 0 else passed_on(scores, from_users, "username", "repo_name")
     node = lambda df, kind: df.toDF("name", "rank_score").select(F.lit(kind).alias("kind"), "name", "rank_score")
     ranks = node(scores, USER).unionByName(node(repos, REPO)).checkpoint()

@@ -47,6 +47,14 @@ def test_pagerank_matches_power_iteration(spark):
         assert got[u][1] == 1 + sum(ref[v] > ref[u] + 1e-12 for v in users)
 
 
+def test_pagerank_settles_within_forty_rounds(spark):
+    """A long chain of users and repositories, on which scores travel slowly."""
+    edges = spark.createDataFrame([(f"u{i:03d}", f"r{j:03d}", 1.0 + i % 3) for i in range(60) for j in (i, i + 1)],
+                                  "username string, repo_name string, w double")
+    ranks = graph.weighted_pagerank(edges, max_iter=40).collect()
+    assert len(ranks) == 121 and abs(sum(r.rank_score for r in ranks) - 1) < 1e-9
+
+
 def test_components_match_union_find(spark):
     ev = ai_events(spark, data_dir("sf0.01"))
     rows = ev.select("username", "repo_name").distinct().collect()
