@@ -242,6 +242,14 @@ def _counted(df, column, reads):
     return df.withColumn(column, F.udf(read, df.schema[column].dataType).asNondeterministic()(column))
 
 
+def test_personas_compute_their_input_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+    users = [(f"u{i}", i % 5 + 1, 1.0, 10.0 + i) for i in range(60)]
+    df = spark.createDataFrame(users, "username string, category_id int, share double, total_score double")
+    out = models.user_personas(df.select("username", "category_id", "share"), _counted(df.select("username", "total_score"), "total_score", reads))
+    assert out.count() == 60 and reads.value == 60
+
+
 def test_repository_classifier_computes_its_features_once(spark):
     reads = spark.sparkContext.accumulator(0)
     repos = spark.createDataFrame([(i, ["n_llm" if i % 2 else "n_shop", f"n_{i % 7}"], *[float(i % 2)] * 6, float(i % 2)) for i in range(200)],
