@@ -14,7 +14,7 @@ from talentscope.operators import graph, models, similarity
 from talentscope.operators import users as U
 from talentscope.operators.reviews import review_verdict_latest
 from talentscope.plans import repositories, trends
-from talentscope.plans.common import ai_events, table
+from talentscope.plans.common import ai_events, archive, table
 from tests.conftest import data_dir
 
 
@@ -257,3 +257,10 @@ def test_repository_classifier_computes_its_features_once(spark):
                                   "kw_squashed double, kw_described double, tier_level double, label double")
     model = models.train_repo_classifier(_counted(repos.drop("label"), "tier_level", reads), repos.select("repo_id", "label"))
     assert reads.value <= 200 and model.transform(repos.drop("label")).where("prediction = repo_id % 2").count() == 200
+
+
+def test_larger_archives_take_more_tasks_for_account_behaviour(spark):
+    raw = archive(spark, data_dir("sf0.001"))
+    few, many = models.account_behaviour(raw), models.account_behaviour(raw, part_rows=20)
+    assert many.rdd.getNumPartitions() == raw.count() // 20 + 1 > few.rdd.getNumPartitions()
+    assert many.count() == few.count() == raw.select("actor.id").where("id IS NOT NULL").distinct().count()
