@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentscope.llm import decontamination, language, mixing, sharding, simhash
-from talentscope.llm.common import pack, store
+from talentscope.llm.common import pack, send_if_few, store
 from talentscope.llm.queries import word_count
 
 
@@ -23,18 +23,26 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return docs.where(found != language.UNKNOWN)
 
 
+def _hashes(*columns: str) -> tuple[Column, Column]:
+    """128 bits that tell rows apart by their contents, as ids can be null or repeated."""
+    return F.xxhash64(*columns), F.xxhash64(F.lit(1), *columns)
+
+
+def _key(*columns: str) -> Column:
+    return F.struct(*_hashes(*columns))
+
+
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the least id.
 
-    Texts that are null or hold no word form a group like any other.
+    Texts that are null or hold no word form a group like any other.  The groups are worked out on
+    keys, so the documents themselves are moved once and no copy of them is stored.
     """
-    rows = pack(docs, id=F.col("doc_id"), text=F.col("text"))  # keeps columns that share the result's names
-    return simhash.near_duplicates(rows, "id", "text", shingle=3, radius=2, keep=["row"]).where("first").select("row.*")
-
-
-def _key(*columns: str) -> Column:
-    """128 bits that tell rows apart by their contents, as ids can be null or repeated."""
-    return F.struct(F.xxhash64(*columns), F.xxhash64(F.lit(1), *columns))
+    low, high = _hashes("doc_id", "text")
+    key = ["low", "high"]  # plain numbers, so the join below uses the shuffle that drops equal documents
+    rows = pack(docs, low=low, high=high, id=F.col("doc_id"), text=F.col("text"))
+    found = simhash.near_duplicates(rows, "id", "text", shingle=3, radius=2, keep=key).where("first")
+    return rows.select(*key, "row").dropDuplicates(key).join(found.select(*key), key, "left_semi").select("row.*")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,6 +54,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
     rows = pack(docs, key=_key("text"), text=F.col("text"))  # equal texts hold the same passages
     found = decontamination.benchmark_overlaps(rows, benchmark, "key").select(F.col("key").alias("found")).distinct()
+    found = send_if_few(store(found, "benchmark-keys"))
     return rows.join(found, rows.key == found.found, "left_anti").select("row.*")
 
 

@@ -20,6 +20,9 @@ from talentscope.session import scratch_path
 #: Bytes that separate words: space, tab, line feed, vertical tab, form feed, return.
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: Rows of keys and numbers that executors may all hold; each takes some 50 to 100 bytes.
+BROADCAST_ROWS = 2_000_000
+
 
 def store(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` under the cluster's shared checkpoint folder and read it back.
@@ -31,6 +34,15 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def send_if_few(df: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
+    """The stored keys ``df``, sent to every executor if they are few.
+
+    A table of long texts that is joined with them then stays where it lies; beyond ``most`` rows
+    Spark chooses the join.
+    """
+    return F.broadcast(df) if df.count() <= most else df
+
+
 def pack(df: DataFrame, **columns: Column) -> DataFrame:
     """One struct ``row`` with every column of ``df``, and working columns beside it."""
     return df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"),

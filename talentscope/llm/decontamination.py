@@ -15,7 +15,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from talentscope.llm.common import store
+from talentscope.llm.common import BROADCAST_ROWS, send_if_few, store
 
 #: Which words of a run count (1) and which may differ (0), with the lengths of the items that a mask
 #: is for.  However a fifth of an item's words is replaced, one of its masks fits between them.
@@ -45,7 +45,7 @@ def _seeds(rows: DataFrame, key: str, masks: list[str]) -> DataFrame:
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
                        text_column: str = "text", item_column: str = "item_id", item_text: str = "text",
                        compared: int = 25, agreement: float = 0.8,
-                       broadcast_rows: int = 2_000_000) -> DataFrame:
+                       broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Pairs of document and benchmark item with a shared passage.
 
     A passage is shared if, word for word, at least ``agreement`` of some ``compared`` consecutive
@@ -71,7 +71,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_column: str = "
         known = F.broadcast(known)
     hits = (_seeds(texts.select("id", _word_hashes(F.col("text")).alias("words")), "id", sorted(sizes) or masks[:1])
             .join(known, "seed").select("id", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct())
-    hits = store(hits, "benchmark-hits")
+    hits = send_if_few(store(hits, "benchmark-hits"), broadcast_rows)
     # Written with the words in question only: the comparison below looks at them many times, and
     # Spark would otherwise fold the splitting of the whole text into every look.
     start = F.greatest("shift", F.lit(0))

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import corpus_pipeline
 from talentscope.llm import mixing
+from talentscope.session import checkpoint_root
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -44,6 +48,35 @@ def test_one_near_duplicate_stays_with_its_own_columns(spark):
     assert sorted(tuple(r)[2:] for r in got.collect()) == [("b",) * 3, ("d",) * 3, ("e",) * 3]
 
 
+def test_one_of_equal_documents_stays(spark):
+    rows = [(i, t, "en", "a", 1) for i, t in [(1, "some words"), (None, "other words here"), (None, None), (2, "some words")]] * 3
+    got = corpus_pipeline.one_of_each(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert sorted((r.doc_id or 0, r.text or "") for r in got.collect()) == [(0, ""), (0, "other words here"), (1, "some words")]
+
+
+def test_near_duplicates_are_dropped_without_storing_texts(spark):
+    folder, made = Path(urlparse(checkpoint_root(spark)).path), random.Random(5)
+    rows = [(i, " ".join(made.randbytes(8).hex() for _ in range(5000)), "en", "a", 1) for i in range(50)]
+    before = set(folder.rglob("*.parquet"))
+    assert corpus_pipeline.one_of_each(spark, spark.createDataFrame(rows, SCHEMA), "").count() == 50
+    stored = sum(f.stat().st_size for f in folder.rglob("*.parquet") if f.is_file() and f not in before)
+    assert 0 < stored < sum(len(r[1]) for r in rows) / 10
+
+
+def test_documents_are_not_shuffled_to_drop_a_few(spark, tmp_path, capsys):
+    spark.createDataFrame([(1, "an item of some words")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, "see an item of some words", "en", "a", 1), (2, "clean", "en", "a", 1)], SCHEMA)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the few were too many for Spark's own choice
+    try:
+        got = corpus_pipeline.without_benchmark(spark, docs, str(tmp_path))
+        got.explain()
+        assert "hashpartitioning" not in capsys.readouterr().out
+        assert [r.doc_id for r in got.collect()] == [2]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_stages_take_empty_tables(spark, tmp_path):
     spark.createDataFrame([(1, "an item of some words")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     for _, stage in corpus_pipeline.STAGES:
